@@ -1,0 +1,338 @@
+"""Jobs over a folder of trip tables.
+
+Each job takes a SparkSession and the folder holding the tables
+(``<root>/<name>.parquet``), builds its plan from the library and returns the
+result as a DataFrame. Jobs that store tables write them under the folder
+named by ``spark.checkpoint.dir`` and return what they read back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farebox import operators as ops
+from farebox.functions import duration_hours, register_payment_label_function
+from farebox.plans import cleaning, facts, marts, revenue, staging, zones
+from farebox.quality import (
+    QualityTest,
+    accepted_values_failures,
+    missing_columns,
+    not_null_failures,
+    not_strictly_positive,
+    relationship_failures,
+    run_suite,
+    unique_failures,
+)
+from farebox.sources import read_table
+
+# ---------------------------------------------------------------- inputs
+
+
+def _green(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "green_trips")
+
+
+def _yellow(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "yellow_trips")
+
+
+def _fhv(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "fhv_trips")
+
+
+def _zones_raw(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "taxi_zones")
+
+
+# ---------------------------------------------------------------- staging and core models
+
+
+def stage_green_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Staged green trips, published as the view ``stg_green_tripdata``."""
+    df = staging.stage_green(_green(spark, root))
+    df.createOrReplaceTempView("stg_green_tripdata")
+    return df
+
+
+def stage_yellow_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Staged yellow trips, published as the view ``stg_yellow_tripdata``."""
+    df = staging.stage_yellow(_yellow(spark, root))
+    df.createOrReplaceTempView("stg_yellow_tripdata")
+    return df
+
+
+def stage_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Staged for-hire trips of 2019, published as the view ``stg_fhv_tripdata``."""
+    df = staging.stage_fhv(_fhv(spark, root))
+    df.createOrReplaceTempView("stg_fhv_tripdata")
+    return df
+
+
+def staging_test_run(spark: SparkSession, root: str, n: int = 100, test_run: bool = True) -> DataFrame:
+    """Staged green trips capped at ``n`` rows when test-run mode is on."""
+    return staging.cap_rows(staging.stage_green(_green(spark, root)), n, enabled=test_run)
+
+
+def zone_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension built from the lookup."""
+    return zones.zone_dimension(_zones_raw(spark, root))
+
+
+def trip_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Green and yellow trips with pickup and dropoff zones."""
+    return facts.trip_facts(
+        staging.stage_green(_green(spark, root)),
+        staging.stage_yellow(_yellow(spark, root)),
+        zones.zone_dimension(_zones_raw(spark, root)),
+    )
+
+
+def fhv_facts(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips of 2019 with pickup and dropoff zones."""
+    return facts.fhv_facts(staging.stage_fhv(_fhv(spark, root)), zones.zone_dimension(_zones_raw(spark, root)))
+
+
+def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue per pickup zone name and service (the flagship mart)."""
+    return marts.monthly_zone_revenue(trip_facts(spark, root))
+
+
+def fact_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and month: fact and mart trip counts and totals, and whether they agree."""
+    f = trip_facts(spark, root)
+    return marts.fact_mart_reconciliation(f, marts.monthly_zone_revenue(f))
+
+
+def monthly_trips_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup month for the green, yellow and for-hire fact tables."""
+    return marts.monthly_trips_by_service(trip_facts(spark, root), fhv_facts(spark, root))
+
+
+# ---------------------------------------------------------------- revenue
+
+
+def _hourly(spark: SparkSession, root: str, service: str) -> DataFrame:
+    if service == "green":
+        return revenue.hourly_zone_revenue(_green(spark, root), "lpep_pickup_datetime")
+    if service == "yellow":
+        return revenue.hourly_zone_revenue(_yellow(spark, root), "tpep_pickup_datetime")
+    raise ValueError(f"unknown service {service!r}")
+
+
+def hourly_zone_revenue(spark: SparkSession, root: str, service: str = "green") -> DataFrame:
+    """Whole-unit revenue and trip count per pickup location and hour for one service."""
+    return _hourly(spark, root, service)
+
+
+def hourly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Green and yellow hourly revenue side by side where both have the zone-hour."""
+    return revenue.hourly_service_revenue(_hourly(spark, root, "green"), _hourly(spark, root, "yellow"))
+
+
+# ---------------------------------------------------------------- zone lookups over for-hire trips
+
+
+def seed_load(spark: SparkSession, root: str) -> DataFrame:
+    """The zone lookup typed, with a numeric key."""
+    return zones.load_zone_seed(_zones_raw(spark, root))
+
+
+def zone_pickup_counts(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire pickups per zone name; the lookup key is text compared as an integer."""
+    z = _zones_raw(spark, root).select(
+        F.col("LocationID").try_cast("bigint").alias("locationid"), F.col("Zone").alias("zone")
+    )
+    trips = _fhv(spark, root).select(F.col("PUlocationID").cast("bigint").alias("pu"))
+    joined = trips.join(ops.bounded_broadcast(z), F.col("pu") == F.col("locationid"), "inner")
+    return joined.groupBy("zone").agg(F.count(F.lit(1)).alias("pick_up_freq"))
+
+
+def least_frequent_zones(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The ``k`` zones with the fewest for-hire pickups, ranked from 1."""
+    counts = zone_pickup_counts(spark, root)
+    order = [F.col("pick_up_freq").asc(), F.col("zone").asc_nulls_first()]
+    return ops.ranked_top_k(counts, order, k).select("rank", "zone", "pick_up_freq")
+
+
+# ---------------------------------------------------------------- counts and distincts
+
+
+def count_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Number of green trip records as loaded."""
+    return ops.count_rows(_green(spark, root))
+
+
+def zero_fare_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of green trip records with a fare of exactly zero."""
+    return ops.count_where(_green(spark, root), F.col("fare_amount") == F.lit(0.0))
+
+
+def count_distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct non-NULL green pickup location ids."""
+    return ops.distinct_count(_green(spark, root), "PULocationID")
+
+
+def approx_distinct_pickup_locations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct green pickup location ids, in one pass."""
+    return ops.approx_distinct_count(_green(spark, root), "PULocationID", rsd)
+
+
+def pickup_locations_in_date_range(
+    spark: SparkSession, root: str, first: str = "2019-06-01", last: str = "2019-06-30"
+) -> DataFrame:
+    """Distinct green pickup locations with a pickup date in [first, last]."""
+    d = F.to_date("lpep_pickup_datetime")
+    kept = _green(spark, root).where(d.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    return ops.distinct_values(kept, ["PULocationID"])
+
+
+def clean_green_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned green trips (positive passengers and distance, renamed ids, pickup date)."""
+    return cleaning.clean_green(_green(spark, root))
+
+
+def distinct_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor ids present among cleaned green trips."""
+    return ops.distinct_values(cleaning.clean_green(_green(spark, root)), ["vendor_id"])
+
+
+def check_positive_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """Whether cleaned green trips carry ``vendor_id``, and how many rows break positivity."""
+    cleaned = cleaning.clean_green(_green(spark, root))
+    has_vendor = not missing_columns(cleaned, ["vendor_id"])
+    bad = not_strictly_positive(cleaned, ["passenger_count", "trip_distance"])
+    return bad.agg(F.count(F.lit(1)).alias("bad_rows")).select(
+        F.lit(has_vendor).alias("has_vendor_id"), "bad_rows"
+    )
+
+
+def trips_on_day(spark: SparkSession, root: str, day: str = "2019-10-15") -> DataFrame:
+    """For-hire trips picked up on one calendar day (a half-open range, pushed to the scan)."""
+    lo = F.lit(day).cast("date").cast("timestamp_ntz")
+    hi = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
+    t = F.col("pickup_datetime")
+    return ops.count_where(_fhv(spark, root).where((t >= lo) & (t < hi)), F.lit(True), "num_taxi_trips")
+
+
+def longest_trip(spark: SparkSession, root: str) -> DataFrame:
+    """The longest for-hire trip, in hours."""
+    return _fhv(spark, root).agg(F.max(duration_hours("pickup_datetime", "dropOff_datetime")).alias("longest_trip"))
+
+
+# ---------------------------------------------------------------- staging checks
+
+
+def check_not_null_vendor(spark: SparkSession, root: str) -> DataFrame:
+    """Raw green and yellow rows without a vendor."""
+    cols = ["PULocationID", "DOLocationID", "total_amount"]
+    g = not_null_failures(_green(spark, root), "VendorID").select(
+        F.lit("green").alias("service"), F.col("lpep_pickup_datetime").alias("pickup_datetime"), *cols
+    )
+    y = not_null_failures(_yellow(spark, root), "VendorID").select(
+        F.lit("yellow").alias("service"), F.col("tpep_pickup_datetime").alias("pickup_datetime"), *cols
+    )
+    return g.unionByName(y)
+
+
+def check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
+    """Trip keys held by more than one trip fact row, identified by vendor and pickup time."""
+    return unique_failures(trip_facts(spark, root), ["vendorid", "pickup_datetime"])
+
+
+# Accepted payment codes per staged service.
+ACCEPTED_PAYMENT_CODES = {"green": [0, 1, 2, 3, 4, 5], "yellow": [1, 2, 3, 4, 5]}
+
+
+def _staged_services(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "green": staging.stage_green(_green(spark, root)),
+        "yellow": staging.stage_yellow(_yellow(spark, root)),
+    }
+
+
+def check_payment_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment codes outside each service's accepted values, with row counts."""
+    parts = [
+        accepted_values_failures(df, "payment_type", ACCEPTED_PAYMENT_CODES[svc]).select(
+            F.lit(svc).alias("service"), "payment_type", "n"
+        )
+        for svc, df in _staged_services(spark, root).items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Staged location ids with no row in the zone lookup, per service and column."""
+    seed = zones.load_zone_seed(_zones_raw(spark, root))
+    parts = []
+    for svc, df in _staged_services(spark, root).items():
+        for column in ("pickup_locationid", "dropoff_locationid"):
+            bad = relationship_failures(df.select(column), column, seed, "locationid")
+            parts.append(
+                bad.groupBy(F.col(column).alias("locationid"))
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(svc).alias("service"), F.lit(column).alias("column_name"), "locationid", "n")
+            )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
+    """The staging suite: key uniqueness and presence, zone relationships, payment codes."""
+    seed = zones.load_zone_seed(_zones_raw(spark, root))
+    tests = []
+    for svc, df in _staged_services(spark, root).items():
+        tests += [
+            QualityTest(svc, "unique", "tripid", unique_failures(df, ["tripid"]), "warn"),
+            QualityTest(svc, "not_null", "tripid", not_null_failures(df, "tripid"), "warn"),
+            QualityTest(
+                svc,
+                "relationships",
+                "pickup_locationid",
+                relationship_failures(df, "pickup_locationid", seed, "locationid"),
+                "warn",
+            ),
+            QualityTest(
+                svc,
+                "relationships",
+                "dropoff_locationid",
+                relationship_failures(df, "dropoff_locationid", seed, "locationid"),
+                "error" if svc == "green" else "warn",
+            ),
+            QualityTest(
+                svc,
+                "accepted_values",
+                "payment_type",
+                accepted_values_failures(df, "payment_type", ACCEPTED_PAYMENT_CODES[svc]),
+                "warn",
+            ),
+        ]
+    return tests
+
+
+def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each staging test's failure count, severity and status.
+
+    Pass the report to :func:`farebox.quality.enforce` to stop a run on an
+    'error' failure after every result has been logged.
+    """
+    return run_suite(spark, staging_tests(spark, root))
+
+
+# ---------------------------------------------------------------- payment labels
+
+
+def payment_type_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw payment code over green and yellow trips, its label and trip count.
+
+    The label is registered as the SQL function ``payment_type_description`` and
+    the plan calls it by name; Spark inlines SQL functions, so it stays in codegen.
+    """
+    fn = register_payment_label_function(spark)
+    codes = _green(spark, root).select("payment_type").unionByName(_yellow(spark, root).select("payment_type"))
+    counted = codes.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
+    label = F.call_function(fn, F.col("payment_type"))
+    return counted.select("payment_type", label.alias("payment_type_description"), "trips")
