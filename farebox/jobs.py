@@ -8,6 +8,9 @@ named by ``spark.checkpoint.dir`` and return what they read back.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from farebox import operators as ops
 from farebox.functions import duration_hours, register_payment_label_function
 from farebox.plans import cleaning, facts, marts, revenue, staging, zones
 from farebox.quality import (
+    QualityError,
     QualityTest,
     accepted_values_failures,
     missing_columns,
@@ -24,7 +28,15 @@ from farebox.quality import (
     run_suite,
     unique_failures,
 )
-from farebox.sources import read_table
+from farebox.schemas import FHV_TRIPS, GREEN_TRIPS
+from farebox.session import ensure_database, run_dir
+from farebox.sinks import files as file_sinks
+from farebox.sinks import people, tables
+from farebox.sinks.jdbc import write_jdbc
+from farebox.sinks.landing import land_deliveries
+from farebox.sources import delivered, read_table
+
+log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- inputs
 
@@ -188,8 +200,14 @@ def pickup_locations_in_date_range(
 
 
 def clean_green_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned green trips (positive passengers and distance, renamed ids, pickup date)."""
-    return cleaning.clean_green(_green(spark, root))
+    """Cleaned green trips (positive passengers and distance, renamed ids, pickup date).
+
+    The result is asserted before it is returned: it must carry ``vendor_id``
+    and only strictly positive counts and distances; the vendor ids are logged.
+    """
+    cleaned = cleaning.clean_green(_green(spark, root))
+    assert_clean(cleaned)
+    return cleaned
 
 
 def distinct_vendors(spark: SparkSession, root: str) -> DataFrame:
@@ -336,3 +354,325 @@ def payment_type_labels(spark: SparkSession, root: str) -> DataFrame:
     counted = codes.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
     label = F.call_function(fn, F.col("payment_type"))
     return counted.select("payment_type", label.alias("payment_type_description"), "trips")
+
+
+# ---------------------------------------------------------------- cleaning checks and custom steps
+
+_CLEAN_REQUIRED = ["vendor_id"]
+
+
+def assert_clean(df: DataFrame) -> list:
+    """Stop unless ``df`` has ``vendor_id`` and only strictly positive passengers and distances.
+
+    Returns the distinct vendor ids seen (a handful of values), which are logged.
+    """
+    missing = missing_columns(df, _CLEAN_REQUIRED)
+    if missing:
+        raise QualityError(f"cleaned trips lack columns {missing}")
+    bad = not_strictly_positive(df, ["passenger_count", "trip_distance"]).limit(1).count()
+    if bad:
+        raise QualityError("cleaned trips hold non-positive passenger counts or distances")
+    vendors = [r[0] for r in df.select("vendor_id").distinct().collect()]
+    log.info("vendor ids seen: %s", sorted(vendors, key=lambda v: (v is None, v)))
+    return vendors
+
+
+def apply_with_checks(df: DataFrame, step, checks) -> DataFrame:
+    """Apply a user's table-to-table ``step``, then run the user's ``checks`` on its output.
+
+    Each check takes the output and returns its failing rows; any failing row
+    stops the run before the output is used.
+    """
+    out = df.transform(step)
+    for check in checks:
+        failing = check(out)
+        if failing.limit(1).count():
+            raise QualityError(f"check {getattr(check, '__name__', check)!r} failed on the step's output")
+    return out
+
+
+def custom_transform_with_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Clean green trips as a user-supplied step, checked for positivity and the renamed key."""
+
+    def has_vendor_id(out: DataFrame) -> DataFrame:
+        if missing_columns(out, _CLEAN_REQUIRED):
+            raise QualityError("the step's output lacks vendor_id")
+        return out.limit(0)
+
+    def positive(out: DataFrame) -> DataFrame:
+        return not_strictly_positive(out, ["passenger_count", "trip_distance"])
+
+    return apply_with_checks(_green(spark, root), cleaning.clean_green, [has_vendor_id, positive])
+
+
+# ---------------------------------------------------------------- delivered CSV lines
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trip_csv_lines")
+
+
+GREEN_MONTHS = ("2019-10", "2019-11", "2019-12")
+
+
+def green_csv_months(spark: SparkSession, root: str, months: tuple[str, ...] = GREEN_MONTHS) -> DataFrame:
+    """Green CSV files of ``months`` (earliest deliveries) as one typed table, bound by header name."""
+    lines = delivered.earliest_deliveries(delivered.service_lines(_lines(spark, root), "green", months))
+    return delivered.typed_rows(delivered.parse_delivered_lines(lines, GREEN_TRIPS), GREEN_TRIPS)
+
+
+def csv_bad_rows_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Validate every delivered data line; store good lines typed and failing lines in quarantine.
+
+    Returns the quarantine table read back.
+    """
+    out = run_dir(spark, "csv-validation")
+    lines = delivered.earliest_deliveries(_lines(spark, root))
+    quarantine = None
+    for service, schema in (("green", GREEN_TRIPS), ("fhv", FHV_TRIPS)):
+        parsed = delivered.parse_delivered_lines(delivered.service_lines(lines, service), schema)
+        delivered.valid_rows(parsed, schema).write.mode("errorifexists").parquet(f"{out}/{service}_trips")
+        bad = delivered.quarantined(parsed)
+        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def _valid_green_lines(spark: SparkSession, root: str, months: tuple[str, ...] | None) -> DataFrame:
+    lines = delivered.earliest_deliveries(delivered.service_lines(_lines(spark, root), "green", months))
+    return delivered.valid_rows(delivered.parse_delivered_lines(lines, GREEN_TRIPS), GREEN_TRIPS)
+
+
+def csv_to_database(
+    spark: SparkSession, root: str, jdbc_url: str | None = None, table: str = "green_taxi_data"
+) -> DataFrame:
+    """Green CSV rows, lower-cased, as one run appends them to a database table.
+
+    Lines that fail validation are left out. With ``jdbc_url`` the rows are
+    appended to ``table`` in batches of 100,000 (created on first use).
+    """
+    rows = ops.lowercase_columns(_valid_green_lines(spark, root, None))
+    if jdbc_url:
+        write_jdbc(rows, jdbc_url, table, mode="append")
+    return rows
+
+
+def green_etl_fan_out(
+    spark: SparkSession,
+    root: str,
+    months: tuple[str, ...] = GREEN_MONTHS,
+    jdbc_url: str | None = None,
+    table: str = "green_taxi",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Load green CSV months, clean and check once, then export to up to three sinks.
+
+    The cleaned rows are checkpointed once to the shared folder, so the checks
+    and every sink read them without recomputing the load. Checks run before
+    any write; a failure writes nothing. Sinks: the database ``table`` (replaced,
+    when ``jdbc_url`` is given), one Parquet file, and a folder partitioned by
+    ``lpep_pickup_date`` in which only touched dates are replaced. Returns the
+    partitioned folder read back.
+    """
+    out_dir = out_dir or run_dir(spark, "green-etl")
+    cleaned = cleaning.clean_green(_valid_green_lines(spark, root, months)).checkpoint(eager=True)
+    assert_clean(cleaned)
+    if jdbc_url:
+        write_jdbc(cleaned, jdbc_url, table, mode="overwrite")
+    file_sinks.write_single_file(cleaned, f"{out_dir}/single")
+    file_sinks.write_partitioned(cleaned, f"{out_dir}/by_date", ["lpep_pickup_date"], replace="touched")
+    return spark.read.parquet(f"{out_dir}/by_date")
+
+
+def land_monthly_files_once(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Land each delivered file once; later deliveries of a landed file are refused."""
+    landing = landing or run_dir(spark, "landing")
+    return land_deliveries(spark, _lines(spark, root), landing)
+
+
+# ---------------------------------------------------------------- partitioned layouts
+
+
+def _clean_green_folder(spark: SparkSession, root: str, path: str) -> None:
+    file_sinks.write_partitioned(cleaning.clean_green(_green(spark, root)), path, ["lpep_pickup_date"], replace="all")
+
+
+def rewrite_pickup_days(
+    spark: SparkSession, root: str, first: str = "2019-07-01", last: str = "2019-07-07"
+) -> DataFrame:
+    """Write cleaned green trips by pickup date, then rewrite the days in [first, last] only."""
+    path = f"{run_dir(spark, 'green-by-date')}/trips"
+    _clean_green_folder(spark, root, path)
+    d = F.col("lpep_pickup_date")
+    days = cleaning.clean_green(_green(spark, root)).where(
+        d.between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    )
+    file_sinks.write_partitioned(days, path, ["lpep_pickup_date"], replace="touched")
+    return spark.read.parquet(path)
+
+
+def guarded_partition_scan(
+    spark: SparkSession, root: str, first: str | None = "2019-06-01", last: str | None = "2019-06-30"
+) -> DataFrame:
+    """Cleaned green trips by pickup date, read only with both date bounds given."""
+    path = f"{run_dir(spark, 'green-by-date')}/trips"
+    _clean_green_folder(spark, root, path)
+    return file_sinks.guarded_read(spark, path, "lpep_pickup_date", first, last)
+
+
+def partition_by_pickup_day(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips stored with one partition per pickup date."""
+    path = f"{run_dir(spark, 'yellow-by-day')}/trips"
+    df = _yellow(spark, root).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    file_sinks.write_partitioned(df, path, ["pickup_date"], replace="all")
+    return spark.read.parquet(path)
+
+
+def partition_by_location_range(
+    spark: SparkSession, root: str, lo: int = 0, hi: int = 270, step: int = 10
+) -> DataFrame:
+    """Yellow trips stored by fixed-width pickup location ranges; NULL and out-of-range ids apart."""
+    path = f"{run_dir(spark, 'yellow-by-location')}/trips"
+    df = _yellow(spark, root).withColumn("location_bucket", file_sinks.range_bucket("PULocationID", lo, hi, step))
+    file_sinks.write_partitioned(df, path, ["location_bucket"], replace="all")
+    return spark.read.parquet(path)
+
+
+DATABASE = "farebox"
+
+
+def _load_date_table(spark: SparkSession, root: str) -> str:
+    name = f"{ensure_database(spark, DATABASE)}.trip_lines_{uuid.uuid4().hex[:8]}"
+    lines = _lines(spark, root).withColumn("load_date", F.to_date("arrived_at"))
+    load_partitions(lines, name, "load_date")
+    return name
+
+
+def load_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """Load ``df`` into table ``name`` partitioned by ``partition_by``; each loaded value's partition is replaced."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.hint("rebalance", partition_by).write.format("parquet").partitionBy(partition_by).saveAsTable(name)
+    else:
+        cols = spark.table(name).columns
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            df.select(*cols).hint("rebalance", partition_by).write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    return spark.table(name)
+
+
+def partition_by_load_date(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines stored with one partition per load date (the arrival's date)."""
+    return spark.table(_load_date_table(spark, root))
+
+
+def expire_old_partitions(
+    spark: SparkSession, root: str, days: int = 3, as_of: str = "2020-01-14"
+) -> DataFrame:
+    """The load-date table after dropping partitions older than ``as_of - days``."""
+    name = _load_date_table(spark, root)
+    tables.expire_partitions(spark, name, "load_date", as_of, days)
+    return spark.table(name)
+
+
+# ---------------------------------------------------------------- catalog tables
+
+
+def table_replace(spark: SparkSession, root: str, name: str = "green_trips_table") -> DataFrame:
+    """Green trips copied into a managed table, replacing any earlier one of that name."""
+    return tables.replace_table(_green(spark, root), f"{ensure_database(spark, DATABASE)}.{name}")
+
+
+def table_partition_cluster(spark: SparkSession, root: str, name: str = "green_trips_by_date") -> DataFrame:
+    """Green trips in a managed table partitioned by pickup date, ordered by pickup location."""
+    df = _green(spark, root).withColumn("pickup_date", F.to_date("lpep_pickup_datetime"))
+    return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "pickup_date", "PULocationID")
+
+
+def external_table_parquet(spark: SparkSession, root: str, name: str = "green_trips_external") -> DataFrame:
+    """The green trip Parquet files named as an unmanaged table; nothing is copied."""
+    from farebox.sources import table_path
+
+    return tables.external_table(spark, f"{ensure_database(spark, DATABASE)}.{name}", table_path(root, "green_trips"))
+
+
+def layout_comparison(
+    spark: SparkSession, root: str, first: str = "2019-06-01", last: str = "2019-06-30"
+) -> DataFrame:
+    """Distinct pickup locations in a date range, counted on the plain and the date-partitioned copy.
+
+    The partitioned read filters the partition column, so only folders of
+    dates in the range are listed and read; the plain read scans every file.
+    """
+    plain = table_replace(spark, root)
+    partitioned = table_partition_cluster(spark, root)
+    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
+    n_plain = plain.where(F.to_date("lpep_pickup_datetime").between(lo, hi)).select("PULocationID").distinct()
+    n_part = partitioned.where(F.col("pickup_date").between(lo, hi)).select("PULocationID").distinct()
+    return n_plain.agg(F.count(F.lit(1)).alias("n_locations")).select(F.lit("plain").alias("layout"), "n_locations").unionByName(
+        n_part.agg(F.count(F.lit(1)).alias("n_locations")).select(F.lit("partitioned").alias("layout"), "n_locations")
+    )
+
+
+RAW_TABLES = ("green_trips", "yellow_trips", "fhv_trips", "taxi_zones", "trip_csv_lines", "person_batches")
+
+
+def list_namespace_tables(spark: SparkSession, root: str, namespace: str = "trips_raw") -> DataFrame:
+    """Register the raw tables in a namespace, list it, and read each table by name.
+
+    One row per table: namespace, table name and row count (counts come from
+    Parquet footers, so no table is scanned in full).
+    """
+    from farebox.sources import table_path
+
+    ensure_database(spark, namespace)
+    for t in RAW_TABLES:
+        tables.external_table(spark, f"{namespace}.{t}", table_path(root, t))
+    listed = tables.namespace_tables(spark, namespace).select("tableName").collect()
+    counts = [(namespace, r["tableName"], spark.table(f"{namespace}.{r['tableName']}").count()) for r in listed]
+    return spark.createDataFrame(counts, "namespace string, table_name string, rows bigint")
+
+
+# ---------------------------------------------------------------- person batches
+
+
+def _persons(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "person_batches")
+
+
+def _batch_numbers(persons: DataFrame) -> list[int]:
+    return [r[0] for r in persons.select("batch").distinct().orderBy("batch").collect()]
+
+
+def people_append_evolve(spark: SparkSession, root: str) -> DataFrame:
+    """Person batches appended in order to a named table whose schema grows with new columns."""
+    persons = _persons(spark, root)
+    name = f"{ensure_database(spark, DATABASE)}.people_{uuid.uuid4().hex[:8]}"
+    optional = [c for c in persons.columns if c not in ("id", "batch", "loaded_at")]
+    for b in _batch_numbers(persons):
+        batch = people.drop_all_null_columns(persons.where(F.col("batch") == b), optional)
+        people.append_batch(spark, name, batch)
+    return spark.table(name).select(*persons.columns)
+
+
+# Within one batch, the latest load wins, then the smallest remaining fields.
+PEOPLE_ORDER = [
+    F.col("loaded_at").desc_nulls_last(),
+    F.col("name").asc_nulls_first(),
+    F.col("age").asc_nulls_first(),
+    F.col("city").asc_nulls_first(),
+    F.col("occupation").asc_nulls_first(),
+]
+
+
+def people_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Person batches merged in order by id into a named table; a record replaces the stored one."""
+    persons = _persons(spark, root)
+    name = f"{ensure_database(spark, DATABASE)}.people_merged_{uuid.uuid4().hex[:8]}"
+    versions = run_dir(spark, "people-merged")
+    for b in _batch_numbers(persons):
+        people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", PEOPLE_ORDER, versions)
+    return spark.table(name).select(*persons.columns)
