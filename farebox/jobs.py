@@ -34,7 +34,7 @@ from farebox.sinks import files as file_sinks
 from farebox.sinks import people, tables
 from farebox.sinks.jdbc import write_jdbc
 from farebox.sinks.landing import land_deliveries
-from farebox.sources import delivered, read_table
+from farebox.sources import csv, delivered, read_table
 
 log = logging.getLogger(__name__)
 
@@ -535,7 +535,8 @@ def partition_by_location_range(
     path = f"{run_dir(spark, 'yellow-by-location')}/trips"
     df = _yellow(spark, root).withColumn("location_bucket", file_sinks.range_bucket("PULocationID", lo, hi, step))
     file_sinks.write_partitioned(df, path, ["location_bucket"], replace="all")
-    return spark.read.parquet(path)
+    # Folder names carry no type; the bucket is read back as the bigint it was written as.
+    return spark.read.parquet(path).withColumn("location_bucket", F.col("location_bucket").cast("bigint"))
 
 
 DATABASE = "farebox"
@@ -658,14 +659,15 @@ def people_append_evolve(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name).select(*persons.columns)
 
 
-# Within one batch, the latest load wins, then the smallest remaining fields.
-PEOPLE_ORDER = [
-    F.col("loaded_at").desc_nulls_last(),
-    F.col("name").asc_nulls_first(),
-    F.col("age").asc_nulls_first(),
-    F.col("city").asc_nulls_first(),
-    F.col("occupation").asc_nulls_first(),
-]
+def people_order() -> list:
+    """Within one batch, the latest load wins, then the smallest remaining fields, NULLs first."""
+    return [
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("name").asc_nulls_first(),
+        F.col("age").asc_nulls_first(),
+        F.col("city").asc_nulls_first(),
+        F.col("occupation").asc_nulls_first(),
+    ]
 
 
 def people_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -674,5 +676,44 @@ def people_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     name = f"{ensure_database(spark, DATABASE)}.people_merged_{uuid.uuid4().hex[:8]}"
     versions = run_dir(spark, "people-merged")
     for b in _batch_numbers(persons):
-        people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", PEOPLE_ORDER, versions)
+        people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", people_order(), versions)
     return spark.table(name).select(*persons.columns)
+
+
+# ---------------------------------------------------------------- CSV files on storage
+
+# Options of CSV files as delivered: a header line, no quoting, permissive parsing.
+CSV_TABLE_OPTIONS = {"header": "true", "inferSchema": "true", "quote": "\u0000", "mode": "PERMISSIVE"}
+
+
+def scan_csv_inferred(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Headed CSV files (plain or gzip) under ``csv_dir`` with inferred column types."""
+    return csv.read_csv_inferred(spark, csv_dir)
+
+
+def scan_fhv_csv_typed(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """For-hire CSV files read with the declared schema; unparseable cells are NULL."""
+    return csv.read_csv_typed(spark, csv_dir, FHV_TRIPS).select(*FHV_TRIPS.fieldNames())
+
+
+def scan_fhv_csv_strings(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """For-hire CSV files with every column as text."""
+    return csv.read_csv_strings(spark, csv_dir, FHV_TRIPS.fieldNames())
+
+
+def fhv_csv_table(spark: SparkSession, csv_dir: str, name: str = "fhv_trips_csv") -> DataFrame:
+    """The for-hire CSV files named as an unmanaged catalog table, types inferred from the data."""
+    table = f"{ensure_database(spark, DATABASE)}.{name}"
+    return tables.external_table(spark, table, csv_dir, "csv", CSV_TABLE_OPTIONS, partitioned=True)
+
+
+def fhv_csv_to_even_parquet(spark: SparkSession, csv_dir: str, out_dir: str, files: int = 6) -> DataFrame:
+    """Rewrite the for-hire CSV files as ``files`` even Parquet files, replacing earlier output.
+
+    Logs the number of rows read and returns the written folder read back.
+    """
+    typed = scan_fhv_csv_typed(spark, csv_dir)
+    file_sinks.write_even_files(typed, out_dir, files)
+    written = spark.read.parquet(out_dir)
+    log.info("rewrote %d for-hire rows into %d files", written.count(), files)
+    return written

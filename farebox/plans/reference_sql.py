@@ -279,3 +279,158 @@ PAYMENT_TYPE_LABELS_SQL = f"""
 SELECT payment_type, {_PAYMENT_LABEL} AS payment_type_description, count(*) AS trips
 FROM (SELECT payment_type FROM green_trips UNION ALL SELECT payment_type FROM yellow_trips)
 GROUP BY payment_type"""
+
+
+# ---------------------------------------------------------------- delivered CSV lines
+
+_INT_RE = "[+-]?[0-9]+"
+_DOUBLE_RE = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_TS_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+
+# Declared text types of the green and for-hire CSV columns, in output order.
+GREEN_CSV_TYPES = [
+    ("VendorID", "bigint"), ("lpep_pickup_datetime", "timestamp"), ("lpep_dropoff_datetime", "timestamp"),
+    ("store_and_fwd_flag", "string"), ("RatecodeID", "bigint"), ("PULocationID", "bigint"),
+    ("DOLocationID", "bigint"), ("passenger_count", "bigint"), ("trip_distance", "double"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("ehail_fee", "double"), ("improvement_surcharge", "double"),
+    ("total_amount", "double"), ("payment_type", "bigint"), ("trip_type", "bigint"),
+    ("congestion_surcharge", "double"),
+]
+FHV_CSV_TYPES = [
+    ("dispatching_base_num", "string"), ("pickup_datetime", "timestamp"), ("dropOff_datetime", "timestamp"),
+    ("PUlocationID", "int"), ("DOlocationID", "int"), ("SR_Flag", "string"), ("Affiliated_base_number", "string"),
+]
+
+
+def _typed(text: str, kind: str) -> str:
+    if kind == "bigint":
+        return f"CASE WHEN regexp_full_match({text}, '{_INT_RE}') THEN TRY_CAST({text} AS BIGINT) END"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({text}, '{_INT_RE}') THEN TRY_CAST({text} AS INTEGER) END"
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({text}, '{_DOUBLE_RE}') THEN TRY_CAST({text} AS DOUBLE) END"
+    if kind == "timestamp":
+        return f"CASE WHEN regexp_full_match({text}, '{_TS_RE}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
+    return text
+
+
+def _parsed_lines(service: str, types, months: list[str] | None = None, by_name: bool = True) -> str:
+    month_filter = ""
+    if months:
+        month_filter = " AND substr(file_name, length('" + service + "_tripdata_') + 1, 7) IN (" + ", ".join(
+            f"'{m}'" for m in months
+        ) + ")"
+    texts, typed, bad = [], [], []
+    for i, (name, kind) in enumerate(types):
+        idx = f"list_position(header, '{name}')" if by_name else str(i + 1)
+        texts.append(f"nullif(fields[{idx}], '') AS t{i}")
+        typed.append(f"{_typed(f't{i}', kind)} AS {name}")
+        if kind != "string":
+            bad.append(f"(t{i} IS NOT NULL AND {_typed(f't{i}', kind)} IS NULL)")
+    any_bad = " OR ".join(bad) if bad else "false"
+    return f"""
+WITH l AS (
+  SELECT * FROM trip_csv_lines WHERE file_name LIKE '{service}\\_tripdata\\_%' ESCAPE '\\'{month_filter}
+), e AS (
+  SELECT l.* FROM l JOIN (SELECT file_name, min(arrived_at) AS arrived_at FROM l GROUP BY 1) f
+    ON l.file_name = f.file_name AND l.arrived_at = f.arrived_at
+), h AS (
+  SELECT file_name, arrived_at, string_split(line, ',') AS header FROM e WHERE line_no = 1
+), d AS (
+  SELECT e.file_name, e.line_no, e.line, string_split(e.line, ',') AS fields, h.header
+  FROM e JOIN h ON e.file_name = h.file_name AND e.arrived_at = h.arrived_at
+  WHERE e.line_no > 1 AND e.line <> ''
+), t AS (
+  SELECT file_name, line_no, line, len(fields) <> len(header) AS short, {", ".join(texts)} FROM d
+)
+SELECT file_name, line_no, line,
+       CASE WHEN short THEN 'field_count' WHEN {any_bad} THEN 'bad_value' END AS reason,
+       {", ".join(typed)}
+FROM t"""
+
+
+def _cols(types) -> str:
+    return ", ".join(n for n, _ in types)
+
+
+GREEN_CSV_MONTHS_SQL = f"SELECT {_cols(GREEN_CSV_TYPES)} FROM ({_parsed_lines('green', GREEN_CSV_TYPES, ['2019-10', '2019-11', '2019-12'])})"
+
+CSV_BAD_ROWS_QUARANTINE_SQL = f"""
+SELECT file_name, line_no, line, reason FROM ({_parsed_lines('green', GREEN_CSV_TYPES)}) WHERE reason IS NOT NULL
+UNION ALL
+SELECT file_name, line_no, line, reason FROM ({_parsed_lines('fhv', FHV_CSV_TYPES)}) WHERE reason IS NOT NULL"""
+
+CSV_TO_DATABASE_SQL = (
+    "SELECT "
+    + ", ".join(f"{n} AS {n.lower()}" for n, _ in GREEN_CSV_TYPES)
+    + f" FROM ({_parsed_lines('green', GREEN_CSV_TYPES)}) WHERE reason IS NULL"
+)
+
+
+def _clean_over(source: str) -> str:
+    return f"""
+SELECT VendorID AS vendor_id, lpep_pickup_datetime, lpep_dropoff_datetime, store_and_fwd_flag,
+       RatecodeID AS rate_code_id, PULocationID AS pu_location_id, DOLocationID AS do_location_id,
+       passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+       improvement_surcharge, total_amount, payment_type, trip_type, congestion_surcharge,
+       CAST(lpep_pickup_datetime AS DATE) AS lpep_pickup_date
+FROM ({source})
+WHERE passenger_count > 0 AND trip_distance > 0 AND NOT {_is_nan('trip_distance')}"""
+
+
+GREEN_ETL_FAN_OUT_SQL = _clean_over(
+    f"SELECT * FROM ({_parsed_lines('green', GREEN_CSV_TYPES, ['2019-10', '2019-11', '2019-12'])}) WHERE reason IS NULL"
+)
+INCREMENTAL_GREEN_INGEST_SQL = _clean_over(_parsed_lines("green", GREEN_CSV_TYPES))
+
+CSV_SCAN_TYPED_SQL = f"SELECT {_cols(FHV_CSV_TYPES)} FROM ({_parsed_lines('fhv', FHV_CSV_TYPES, by_name=False)})"
+CSV_SCAN_STRINGS_SQL = f"SELECT {_cols(FHV_CSV_TYPES)} FROM ({_parsed_lines('fhv', [(n, 'string') for n, _ in FHV_CSV_TYPES], by_name=False)})"
+
+LAND_MONTHLY_FILES_ONCE_SQL = """
+SELECT file_name, arrived_at, row_number() OVER (PARTITION BY file_name ORDER BY arrived_at) = 1 AS landed,
+       count(*) AS lines
+FROM trip_csv_lines GROUP BY file_name, arrived_at"""
+
+PARTITION_BY_LOAD_DATE_SQL = """
+SELECT file_name, line_no, line, arrived_at, CAST(arrived_at AS DATE) AS load_date FROM trip_csv_lines"""
+
+EXPIRE_OLD_PARTITIONS_SQL = f"""
+SELECT * FROM ({PARTITION_BY_LOAD_DATE_SQL}) WHERE load_date >= DATE '2020-01-14' - INTERVAL 3 DAY"""
+
+# ---------------------------------------------------------------- layouts and tables
+
+REWRITE_PICKUP_DAYS_SQL = CLEAN_GREEN_TRIPS_SQL
+GUARDED_PARTITION_SCAN_SQL = f"""
+SELECT * FROM ({CLEAN_GREEN_TRIPS_SQL}) WHERE lpep_pickup_date BETWEEN DATE '2019-06-01' AND DATE '2019-06-30'"""
+PARTITION_BY_PICKUP_DAY_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips"
+PARTITION_BY_LOCATION_RANGE_SQL = """
+SELECT *, CAST(CASE WHEN PULocationID >= 0 AND PULocationID < 270
+                    THEN 0 + 10 * floor((PULocationID - 0) / 10) END AS BIGINT) AS location_bucket
+FROM yellow_trips"""
+TABLE_REPLACE_SQL = "SELECT * FROM green_trips"
+EXTERNAL_TABLE_PARQUET_SQL = "SELECT * FROM green_trips"
+TABLE_PARTITION_CLUSTER_SQL = "SELECT *, CAST(lpep_pickup_datetime AS DATE) AS pickup_date FROM green_trips"
+LAYOUT_COMPARISON_SQL = f"""
+SELECT 'plain' AS layout, count(*) AS n_locations FROM ({PICKUP_LOCATIONS_IN_DATE_RANGE_SQL})
+UNION ALL
+SELECT 'partitioned', count(*) FROM ({PICKUP_LOCATIONS_IN_DATE_RANGE_SQL})"""
+LIST_NAMESPACE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT 'trips_raw' AS namespace, '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("green_trips", "yellow_trips", "fhv_trips", "taxi_zones", "trip_csv_lines", "person_batches")
+)
+CUSTOM_TRANSFORM_WITH_CHECKS_SQL = CLEAN_GREEN_TRIPS_SQL
+
+# ---------------------------------------------------------------- person batches
+
+PEOPLE_APPEND_EVOLVE_SQL = "SELECT id, name, age, city, occupation, batch, loaded_at FROM person_batches"
+PEOPLE_MERGE_UPSERT_SQL = """
+SELECT id, name, age, city, occupation, batch, loaded_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY id
+    ORDER BY batch DESC, loaded_at DESC, name ASC NULLS FIRST, age ASC NULLS FIRST,
+             city ASC NULLS FIRST, occupation ASC NULLS FIRST) AS rn
+  FROM person_batches
+) WHERE rn = 1"""
+
+STREAMING_HOURLY_ZONE_REVENUE_SQL = HOURLY_YELLOW_REVENUE_SQL
