@@ -33,6 +33,14 @@ def drop_all_null_columns(batch: DataFrame, candidates: Sequence[str]) -> DataFr
     return batch.drop(*[c for c in candidates if counts[c] == 0])
 
 
+def _add_new_columns(spark: SparkSession, name: str, batch: DataFrame) -> None:
+    present = {c.lower() for c in spark.table(name).columns}
+    new = [f for f in batch.schema.fields if f.name not in present]
+    if new:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+
+
 def append_batch(spark: SparkSession, name: str, batch: DataFrame) -> DataFrame:
     """Append ``batch`` to table ``name``, creating it on first use.
 
@@ -43,11 +51,7 @@ def append_batch(spark: SparkSession, name: str, batch: DataFrame) -> DataFrame:
     if not _table_exists(spark, name):
         batch.write.format("parquet").saveAsTable(name)
         return spark.table(name)
-    present = {c.lower() for c in spark.table(name).columns}
-    new = [f for f in batch.schema.fields if f.name not in present]
-    if new:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+    _add_new_columns(spark, name, batch)
     table_cols = spark.table(name).columns
     aligned = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).alias(c) for c in table_cols])
     aligned = aligned.select(*[F.col(c).cast(spark.table(name).schema[c].dataType) for c in table_cols])
@@ -81,6 +85,7 @@ def merge_batch(
     incoming = latest_per_key(batch, key, order)
     target = f"{location_root.rstrip('/')}/{name.replace('.', '_')}-v{uuid.uuid4().hex[:12]}"
     if _table_exists(spark, name):
+        _add_new_columns(spark, name, incoming)
         current = spark.table(name)
         keys = bounded_broadcast(incoming.select(key))
         kept = current.join(keys, key, "left_anti")
