@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox import operators as ops
 from farebox.functions import duration_hours, register_payment_label_function
-from farebox.plans import cleaning, facts, marts, revenue, staging, zones
+from farebox.plans import bases, cleaning, facts, marts, revenue, staging, zones
 from farebox.quality import (
     QualityError,
     QualityTest,
@@ -121,6 +121,16 @@ def monthly_trips_by_service(spark: SparkSession, root: str) -> DataFrame:
     return marts.monthly_trips_by_service(trip_facts(spark, root), fhv_facts(spark, root))
 
 
+def monthly_revenue_by_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Fares, totals and trips per pickup borough, month and service."""
+    return marts.monthly_revenue_by_borough(trip_facts(spark, root))
+
+
+def fhv_base_affiliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per dispatching base: trips, unaffiliated trips, other-base trips and spelling variants."""
+    return bases.base_affiliation(_fhv(spark, root))
+
+
 # ---------------------------------------------------------------- revenue
 
 

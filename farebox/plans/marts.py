@@ -86,3 +86,20 @@ def monthly_trips_by_service(trip_facts: DataFrame, fhv_facts: DataFrame) -> Dat
     return stacked.groupBy("service_type", month_start("pickup_datetime").alias("trip_month")).agg(
         F.count(F.lit(1)).alias("trips")
     )
+
+
+def monthly_revenue_by_borough(facts: DataFrame) -> DataFrame:
+    """Fares, totals and trips per pickup borough, calendar month and service.
+
+    A coarser mart than the zone one for borough-level reporting; sums are
+    exact decimals, so rolling the zone mart up gives the same figures.
+    """
+    return facts.groupBy(
+        F.col("pickup_borough").alias("revenue_borough"),
+        month_start("pickup_datetime").alias("revenue_month"),
+        F.col("service_type"),
+    ).agg(
+        F.sum("fare_amount").alias("revenue_monthly_fare"),
+        F.sum("total_amount").alias("revenue_monthly_total_amount"),
+        F.count("tripid").alias("total_monthly_trips"),
+    )

@@ -434,3 +434,20 @@ SELECT id, name, age, city, occupation, batch, loaded_at FROM (
 ) WHERE rn = 1"""
 
 STREAMING_HOURLY_ZONE_REVENUE_SQL = HOURLY_YELLOW_REVENUE_SQL
+
+MONTHLY_REVENUE_BY_BOROUGH_SQL = f"""
+SELECT pickup_borough AS revenue_borough, date_trunc('month', pickup_datetime) AS revenue_month, service_type,
+       sum(fare_amount) AS revenue_monthly_fare, sum(total_amount) AS revenue_monthly_total_amount,
+       count(tripid) AS total_monthly_trips
+FROM ({TRIP_FACTS_SQL})
+GROUP BY 1, 2, 3"""
+
+FHV_BASE_AFFILIATION_SQL = """
+SELECT dispatching_base_num, count(*) AS trips,
+       count(*) FILTER (WHERE Affiliated_base_number IS NULL) AS unaffiliated,
+       count(*) FILTER (WHERE Affiliated_base_number IS NOT NULL
+                        AND upper(trim(Affiliated_base_number)) <> upper(trim(dispatching_base_num))) AS other_base,
+       count(*) FILTER (WHERE Affiliated_base_number IS NOT NULL AND Affiliated_base_number <> dispatching_base_num
+                        AND upper(trim(Affiliated_base_number)) = upper(trim(dispatching_base_num))) AS needs_normalising
+FROM fhv_trips
+GROUP BY dispatching_base_num"""

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import bounded_broadcast, keep_first_per_key, lowercase_columns
+from farebox.operators import keep_first_per_key, lowercase_columns
+from farebox.operators.joins import DEFAULT_BROADCAST_ROWS
 
 
 class NullKeyError(ValueError):
@@ -80,14 +81,21 @@ def merge_batch(
     the same batch gives the same table.
     """
     batch = lowercase_columns(batch)
-    if batch.where(F.col(key).isNull()).limit(1).count() > 0:
+    # One pass answers both questions: are there NULL keys, and is the batch
+    # small enough to broadcast its keys against the stored table?
+    stats = batch.agg(
+        F.count_if(F.col(key).isNull()).alias("null_keys"), F.count(F.lit(1)).alias("rows")
+    ).first()
+    if stats["null_keys"]:
         raise NullKeyError(f"batch for {name} holds rows without {key}")
     incoming = latest_per_key(batch, key, order)
     target = f"{location_root.rstrip('/')}/{name.replace('.', '_')}-v{uuid.uuid4().hex[:12]}"
     if _table_exists(spark, name):
         _add_new_columns(spark, name, incoming)
         current = spark.table(name)
-        keys = bounded_broadcast(incoming.select(key))
+        keys = incoming.select(key)
+        if stats["rows"] <= DEFAULT_BROADCAST_ROWS:
+            keys = F.broadcast(keys)
         kept = current.join(keys, key, "left_anti")
         merged = kept.unionByName(incoming, allowMissingColumns=True)
         cols = list(dict.fromkeys(current.columns + incoming.columns))

@@ -37,6 +37,8 @@ CASES = {
     "check_zone_relationships": ref.CHECK_ZONE_RELATIONSHIPS_SQL,
     "staging_quality_report": ref.STAGING_QUALITY_REPORT_SQL,
     "payment_type_labels": ref.PAYMENT_TYPE_LABELS_SQL,
+    "monthly_revenue_by_borough": ref.MONTHLY_REVENUE_BY_BOROUGH_SQL,
+    "fhv_base_affiliation": ref.FHV_BASE_AFFILIATION_SQL,
 }
 
 
