@@ -43,3 +43,30 @@ def ensure_database(spark: SparkSession, name: str) -> str:
         location = run_dir(spark, f"db-{name}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+# Target bytes per shuffle partition and per input split on large runs.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def tune_for_input(spark: SparkSession, input_bytes: int, max_partitions: int = 100_000) -> dict[str, str]:
+    """Size shuffles and scans for an input of ``input_bytes`` and return the settings applied.
+
+    Starts with about one shuffle partition per 128 MB of input (at least 200)
+    and lets adaptive execution coalesce small partitions and split skewed
+    ones at runtime, so one hot key does not leave a single task with a third
+    of the data. Scans split files into 128 MB pieces.
+    """
+    partitions = max(200, min(max_partitions, input_bytes // TARGET_PARTITION_BYTES + 1))
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

@@ -177,3 +177,17 @@ def test_bounded_broadcast_falls_back_for_large_sides(spark):
     big = spark.range(100)
     assert "broadcast" not in bounded_broadcast(big, max_rows=10)._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" in bounded_broadcast(big, max_rows=1000)._jdf.queryExecution().logical().toString().lower()
+
+
+def test_tune_for_input_scales_shuffle_partitions(spark):
+    from farebox.session import tune_for_input
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        small = tune_for_input(spark, 10 * 1024**2)
+        assert small["spark.sql.shuffle.partitions"] == "200"
+        big = tune_for_input(spark, 100 * 1024**4)
+        assert big["spark.sql.shuffle.partitions"] == "100000"
+        assert tune_for_input(spark, 1024**4)["spark.sql.shuffle.partitions"] == str(1024**4 // (128 * 1024**2) + 1)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
