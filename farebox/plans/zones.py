@@ -10,10 +10,17 @@ def load_zone_seed(raw: DataFrame) -> DataFrame:
     """The lookup read as text, typed: ``locationid`` is the key as a bigint.
 
     White space around the key is ignored; a key that is not integer text
-    fails the job (ANSI cast). The other columns are kept exactly.
+    fails the job whatever the session's ANSI setting. The other columns are
+    kept exactly.
     """
+    text = F.trim(F.col("LocationID"))
+    key = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+    checked = F.when(
+        text.isNotNull() & key.isNull(),
+        F.raise_error(F.concat(F.lit("zone key is not integer text: "), F.col("LocationID"))),
+    ).otherwise(key)
     return raw.select(
-        F.trim(F.col("LocationID")).cast("bigint").alias("locationid"),
+        checked.alias("locationid"),
         F.col("Borough").alias("borough"),
         F.col("Zone").alias("zone"),
         F.col("service_zone").alias("service_zone"),

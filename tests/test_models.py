@@ -152,3 +152,14 @@ def test_cap_rows_only_in_test_run_mode(spark):
     capped = staging.cap_rows(staged, 2).collect()
     assert [(r["vendorid"], r["pickup_datetime"].day) for r in capped] == [(1, 1), (1, 2)]
     assert staging.cap_rows(staged, 2, enabled=False).count() == 6
+
+
+def test_zone_seed_rejects_non_integer_keys(spark):
+    import pytest
+
+    bad = spark.createDataFrame([("1", "B", "Z", None), ("1.0", "B", "Z", None)],
+                                "LocationID string, Borough string, Zone string, service_zone string")
+    with pytest.raises(Exception, match="not integer text"):
+        zones.load_zone_seed(bad).collect()
+    ok = spark.createDataFrame([(" 7 ", "B", "Z", None)], "LocationID string, Borough string, Zone string, service_zone string")
+    assert zones.load_zone_seed(ok).first()["locationid"] == 7
