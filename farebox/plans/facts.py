@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farebox.operators import bounded_broadcast, join_dimension_as
+from farebox.operators import add_constants, bounded_broadcast, join_dimension_as
 from farebox.plans.staging import STAGED_TRIP_COLUMNS
 from farebox.plans.zones import known_zones
 
@@ -51,8 +50,8 @@ def attach_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def trip_facts(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Green and yellow staged trips stacked and tagged by service, with both zones."""
-    stacked = green_staged.withColumn("service_type", F.lit("Green")).unionByName(
-        yellow_staged.withColumn("service_type", F.lit("Yellow"))
+    stacked = add_constants(green_staged, {"service_type": ("Green", "string")}).unionByName(
+        add_constants(yellow_staged, {"service_type": ("Yellow", "string")})
     )
     return attach_zones(stacked, zones).select(*TRIP_FACT_COLUMNS)
 
