@@ -21,6 +21,7 @@ from farebox.quality import (
     QualityError,
     QualityTest,
     accepted_values_failures,
+    enforce,
     missing_columns,
     not_null_failures,
     not_strictly_positive,
@@ -341,13 +342,17 @@ def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
     return tests
 
 
-def staging_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def staging_quality_report(spark: SparkSession, root: str, stop_on_error: bool = False) -> DataFrame:
     """Each staging test's failure count, severity and status.
 
-    Pass the report to :func:`farebox.quality.enforce` to stop a run on an
-    'error' failure after every result has been logged.
+    With ``stop_on_error`` every result is logged first and the run then stops
+    with :class:`farebox.quality.QualityError` if an 'error' test failed;
+    otherwise the report is returned for the caller to act on.
     """
-    return run_suite(spark, staging_tests(spark, root))
+    report = run_suite(spark, staging_tests(spark, root))
+    if stop_on_error:
+        enforce(report)
+    return report
 
 
 # ---------------------------------------------------------------- payment labels
@@ -477,16 +482,20 @@ def green_etl_fan_out(
 ) -> DataFrame:
     """Load green CSV months, clean and check once, then export to up to three sinks.
 
-    The cleaned rows are checkpointed once to the shared folder, so the checks
-    and every sink read them without recomputing the load. Checks run before
-    any write; a failure writes nothing. Sinks: the database ``table`` (replaced,
-    when ``jdbc_url`` is given), one Parquet file, and a folder partitioned by
-    ``lpep_pickup_date`` in which only touched dates are replaced. Returns the
-    partitioned folder read back.
+    The parsed lines are checkpointed once to the shared folder, so the
+    checks, the quarantine and every sink read them without parsing again.
+    Checks run before any write; a failure writes nothing. Then lines that
+    fail validation go to ``quarantine`` and the cleaned rows to the sinks:
+    the database ``table`` (replaced, when ``jdbc_url`` is given), one Parquet
+    file, and a folder partitioned by ``lpep_pickup_date`` in which only touched
+    dates are replaced. Returns the partitioned folder read back.
     """
     out_dir = out_dir or run_dir(spark, "green-etl")
-    cleaned = cleaning.clean_green(_valid_green_lines(spark, root, months)).checkpoint(eager=True)
+    lines = delivered.earliest_deliveries(delivered.service_lines(_lines(spark, root), "green", months))
+    parsed = delivered.parse_delivered_lines(lines, GREEN_TRIPS).checkpoint(eager=True)
+    cleaned = cleaning.clean_green(delivered.valid_rows(parsed, GREEN_TRIPS))
     assert_clean(cleaned)
+    delivered.quarantined(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     if jdbc_url:
         write_jdbc(cleaned, jdbc_url, table, mode="overwrite")
     file_sinks.write_single_file(cleaned, f"{out_dir}/single")
@@ -575,8 +584,17 @@ def load_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     return spark.table(name)
 
 
+def load_for_date(df: DataFrame, name: str, load_date: str, column: str = "load_date") -> DataFrame:
+    """Load one delivery into table ``name`` under ``load_date``, replacing that date's partition."""
+    return load_partitions(df.withColumn(column, F.lit(load_date).cast("date")), name, column)
+
+
 def partition_by_load_date(spark: SparkSession, root: str) -> DataFrame:
-    """Delivered lines stored with one partition per load date (the arrival's date)."""
+    """Delivered lines stored with one partition per load date (the arrival's date).
+
+    All deliveries load in one write: dynamic partition overwrite replaces each
+    load date's partition exactly as one :func:`load_for_date` call per date would.
+    """
     return spark.table(_load_date_table(spark, root))
 
 

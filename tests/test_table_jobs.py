@@ -52,3 +52,28 @@ def test_fan_out_twice_leaves_sinks_as_after_one_run(spark, small_root):
     twice = sorted(jobs.green_etl_fan_out(spark, small_root, out_dir=out).collect())
     assert once == twice
     assert sorted(spark.read.parquet(f"{out}/single").collect()) == once
+
+
+def test_quality_report_can_stop_the_run(spark, root):
+    from farebox.quality import QualityError
+
+    report = jobs.staging_quality_report(spark, root).collect()
+    failed = [r for r in report if r["status"] == "fail"]
+    assert [(r["model"], r["column_name"]) for r in failed] == [("green", "dropoff_locationid")]
+    with pytest.raises(QualityError):
+        jobs.staging_quality_report(spark, root, stop_on_error=True)
+
+
+def test_load_for_date_replaces_only_that_date(spark):
+    import uuid
+
+    from farebox.session import ensure_database
+
+    name = f"{ensure_database(spark, 'farebox_test')}.loads_{uuid.uuid4().hex[:6]}"
+    day1 = spark.createDataFrame([("a", 1)], "file_name string, line_no bigint")
+    day2 = spark.createDataFrame([("b", 1)], "file_name string, line_no bigint")
+    jobs.load_for_date(day1, name, "2020-01-01")
+    jobs.load_for_date(day2, name, "2020-01-02")
+    jobs.load_for_date(day2, name, "2020-01-02")
+    rows = sorted((r["file_name"], str(r["load_date"])) for r in spark.table(name).collect())
+    assert rows == [("a", "2020-01-01"), ("b", "2020-01-02")]
