@@ -58,3 +58,25 @@ def test_clustered_table_files_sorted_by_location(spark, small_root):
         non_null = [v for v in ids if v is not None]
         assert non_null == sorted(non_null)
     assert df.count() > 0
+
+
+def test_hot_dedup_key_is_limited_before_the_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from farebox.plans import staging
+    from farebox.schemas import GREEN_TRIPS
+
+    hot = dt.datetime(2019, 1, 1)
+    rows = []
+    for i in range(3000):
+        pickup = hot if i % 3 == 0 else hot + dt.timedelta(seconds=i)
+        rows.append((1, pickup, pickup, "N", 1, 7, 8, 1 + i % 4, 1.0, 5.0, 0.0, 0.5, 0.0, 0.0, None, 0.3, float(i), 1, 1, None))
+    raw = spark.createDataFrame(rows, GREEN_TRIPS).repartition(8)
+    staged = staging.stage_green(raw)
+    p = plan(staged)
+    assert "WindowGroupLimit" in p and "Partial" in p
+    hot_row = staged.where(F.col("pickup_datetime") == hot).collect()
+    assert len(hot_row) == 1 and hot_row[0]["passenger_count"] == 1 and float(hot_row[0]["total_amount"]) == 0.0
+    assert staged.count() == 2001
