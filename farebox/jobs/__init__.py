@@ -49,6 +49,8 @@ from farebox.jobs.analytics import (
     trips_on_day,
     longest_trip,
     payment_type_labels,
+    trip_timestamp_anomalies,
+    zone_skew_report,
 )
 from farebox.jobs.ingest import (
     GREEN_MONTHS,
@@ -152,8 +154,10 @@ __all__ = [
     "table_partition_cluster",
     "table_replace",
     "trip_facts",
+    "trip_timestamp_anomalies",
     "trips_on_day",
     "zero_fare_count",
     "zone_dimension",
     "zone_pickup_counts",
+    "zone_skew_report",
 ]

@@ -9,7 +9,7 @@ from farebox import operators as ops
 from farebox.functions import duration_hours, register_payment_label_function
 from farebox.jobs.checks import assert_clean
 from farebox.jobs.inputs import raw_fhv, raw_green, raw_yellow
-from farebox.plans import cleaning
+from farebox.plans import cleaning, profiling
 from farebox.quality import missing_columns, not_strictly_positive
 
 
@@ -92,3 +92,26 @@ def payment_type_labels(spark: SparkSession, root: str) -> DataFrame:
     counted = codes.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
     label = F.call_function(fn, F.col("payment_type"))
     return counted.select("payment_type", label.alias("payment_type_description"), "trips")
+
+
+def zone_skew_report(spark: SparkSession, root: str, hot_share: float = 0.05) -> DataFrame:
+    """Trips per service and pickup location with their share of the service; flags hot locations."""
+    return profiling.pickup_zone_share(
+        {
+            "green": (raw_green(spark, root), "PULocationID"),
+            "yellow": (raw_yellow(spark, root), "PULocationID"),
+            "fhv": (raw_fhv(spark, root), "PUlocationID"),
+        },
+        hot_share,
+    )
+
+
+def trip_timestamp_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per service and pickup month: trips with missing, early, zero-length or day-long dropoffs."""
+    return profiling.timestamp_anomalies(
+        {
+            "green": (raw_green(spark, root), "lpep_pickup_datetime", "lpep_dropoff_datetime"),
+            "yellow": (raw_yellow(spark, root), "tpep_pickup_datetime", "tpep_dropoff_datetime"),
+            "fhv": (raw_fhv(spark, root), "pickup_datetime", "dropOff_datetime"),
+        }
+    )

@@ -451,3 +451,29 @@ SELECT dispatching_base_num, count(*) AS trips,
                         AND upper(trim(Affiliated_base_number)) = upper(trim(dispatching_base_num))) AS needs_normalising
 FROM fhv_trips
 GROUP BY dispatching_base_num"""
+
+ZONE_SKEW_REPORT_SQL = """
+WITH c AS (
+  SELECT service, pickup_locationid, count(*) AS trips FROM (
+    SELECT 'green' AS service, PULocationID AS pickup_locationid FROM green_trips
+    UNION ALL SELECT 'yellow', PULocationID FROM yellow_trips
+    UNION ALL SELECT 'fhv', CAST(PUlocationID AS BIGINT) FROM fhv_trips
+  ) GROUP BY 1, 2
+)
+SELECT service, pickup_locationid, trips,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service) AS share,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY service) >= 0.05 AS hot
+FROM c"""
+
+TRIP_TIMESTAMP_ANOMALIES_SQL = """
+SELECT service, date_trunc('month', pickup_datetime) AS pickup_month, count(*) AS trips,
+       count(*) FILTER (WHERE dropoff_datetime IS NULL) AS missing_dropoff,
+       count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS dropoff_before_pickup,
+       count(*) FILTER (WHERE dropoff_datetime = pickup_datetime) AS zero_duration,
+       count(*) FILTER (WHERE dropoff_datetime > pickup_datetime + INTERVAL 1 DAY) AS over_one_day
+FROM (
+  SELECT 'green' AS service, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime FROM green_trips
+  UNION ALL SELECT 'yellow', tpep_pickup_datetime, tpep_dropoff_datetime FROM yellow_trips
+  UNION ALL SELECT 'fhv', pickup_datetime, dropOff_datetime FROM fhv_trips
+)
+GROUP BY 1, 2"""

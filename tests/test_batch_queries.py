@@ -39,6 +39,8 @@ CASES = {
     "payment_type_labels": ref.PAYMENT_TYPE_LABELS_SQL,
     "monthly_revenue_by_borough": ref.MONTHLY_REVENUE_BY_BOROUGH_SQL,
     "fhv_base_affiliation": ref.FHV_BASE_AFFILIATION_SQL,
+    "zone_skew_report": ref.ZONE_SKEW_REPORT_SQL,
+    "trip_timestamp_anomalies": ref.TRIP_TIMESTAMP_ANOMALIES_SQL,
 }
 
 
