@@ -53,3 +53,11 @@ def test_staged_models_are_queryable_as_views(spark, small_root):
     staged = jobs.stage_green_trips(spark, small_root)
     via_sql = spark.sql("SELECT count(*) AS n, count(DISTINCT tripid) AS k FROM stg_green_tripdata").first()
     assert via_sql["n"] == staged.count() == via_sql["k"]
+
+
+def test_command_line_lists_jobs(capsys):
+    from farebox.__main__ import main
+
+    assert main(["--list"]) == 0
+    out = capsys.readouterr().out
+    assert "monthly_zone_revenue:" in out and "people_merge_upsert:" in out
