@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,16 @@ from pyspark.sql import SparkSession
 from farebox import jobs
 
 
+def job_names() -> list[str]:
+    """Public jobs: functions of (spark, root) in :mod:`farebox.jobs`."""
+    names = []
+    for name in jobs.__all__:
+        fn = getattr(jobs, name)
+        if callable(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+            names.append(name)
+    return names
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="farebox", description="Run a farebox job over a folder of trip tables.")
     parser.add_argument("job", nargs="?", help="job name, e.g. monthly_zone_revenue")
@@ -22,12 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name in jobs.__all__:
-            fn = getattr(jobs, name)
-            if callable(fn) and fn.__doc__:
-                print(f"{name}: {fn.__doc__.strip().splitlines()[0]}")
+        for name in job_names():
+            doc = getattr(jobs, name).__doc__ or ""
+            print(f"{name}: {doc.strip().splitlines()[0] if doc.strip() else ''}")
         return 0
-    if args.job not in jobs.__all__ or not callable(getattr(jobs, args.job)):
+    if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")
     if not args.root:
         parser.error("the folder of tables is required")
