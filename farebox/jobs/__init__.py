@@ -6,12 +6,15 @@ result as a DataFrame. Jobs that store tables write them under the folder
 named by ``spark.checkpoint.dir`` and return what they read back.
 """
 
+from farebox.jobs.inputs import DATABASE, store_table
 from farebox.jobs.models import (
     stage_green_trips,
     stage_yellow_trips,
     stage_fhv_trips,
     staging_test_run,
     zone_dimension,
+    trip_facts_plan,
+    fhv_facts_plan,
     trip_facts,
     fhv_facts,
     monthly_zone_revenue,
@@ -71,7 +74,6 @@ from farebox.jobs.layouts import (
     guarded_partition_scan,
     partition_by_pickup_day,
     partition_by_location_range,
-    DATABASE,
     load_partitions,
     load_for_date,
     partition_by_load_date,
@@ -93,6 +95,7 @@ __all__ = [
     "ACCEPTED_PAYMENT_CODES",
     "CSV_TABLE_OPTIONS",
     "DATABASE",
+    "store_table",
     "GREEN_MONTHS",
     "RAW_TABLES",
     "apply_with_checks",
@@ -117,6 +120,7 @@ __all__ = [
     "fhv_csv_table",
     "fhv_csv_to_even_parquet",
     "fhv_facts",
+    "fhv_facts_plan",
     "green_csv_months",
     "green_etl_fan_out",
     "guarded_partition_scan",
@@ -154,6 +158,7 @@ __all__ = [
     "table_partition_cluster",
     "table_replace",
     "trip_facts",
+    "trip_facts_plan",
     "trip_timestamp_anomalies",
     "trips_on_day",
     "zero_fare_count",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import raw_green, raw_yellow, raw_zones
-from farebox.jobs.models import trip_facts
+from farebox.jobs.models import trip_facts_plan
 from farebox.plans import cleaning, staging, zones
 from farebox.quality import (
     QualityError,
@@ -40,7 +40,7 @@ def check_not_null_vendor(spark: SparkSession, root: str) -> DataFrame:
 
 def check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
     """Trip keys held by more than one trip fact row, identified by vendor and pickup time."""
-    return unique_failures(trip_facts(spark, root), ["vendorid", "pickup_datetime"])
+    return unique_failures(trip_facts_plan(spark, root), ["vendorid", "pickup_datetime"])
 
 
 # Accepted payment codes per staged service.

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import ensure_database
+from farebox.sinks.tables import replace_table
 from farebox.sources import read_table
 
+# Catalog database that holds the tables the jobs store.
+DATABASE = "farebox"
+
+
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the managed table ``<DATABASE>.<name>``, replacing an earlier one; read it back."""
+    return replace_table(df, f"{ensure_database(df.sparkSession, DATABASE)}.{name}")
+
 
 def raw_green(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "green_trips")

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.jobs.inputs import raw_green, raw_lines, raw_yellow
+from farebox.jobs.inputs import DATABASE, raw_green, raw_lines, raw_yellow
 from farebox.plans import cleaning
 from farebox.session import ensure_database, run_dir
 from farebox.sinks import files as file_sinks
@@ -60,9 +60,6 @@ def partition_by_location_range(
     return spark.read.parquet(path).withColumn("location_bucket", F.col("location_bucket").cast("bigint"))
 
 
-DATABASE = "farebox"
-
-
 def _load_date_table(spark: SparkSession, root: str) -> str:
     name = f"{ensure_database(spark, DATABASE)}.trip_lines_{uuid.uuid4().hex[:8]}"
     lines = raw_lines(spark, root).withColumn("load_date", F.to_date("arrived_at"))

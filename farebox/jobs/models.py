@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import operators as ops
-from farebox.jobs.inputs import raw_fhv, raw_green, raw_yellow, raw_zones
+from farebox.jobs.inputs import raw_fhv, raw_green, raw_yellow, raw_zones, store_table
 from farebox.plans import bases, facts, marts, revenue, staging, zones
 
 
@@ -36,13 +36,13 @@ def staging_test_run(spark: SparkSession, root: str, n: int = 100, test_run: boo
     return staging.cap_rows(staging.stage_green(raw_green(spark, root)), n, enabled=test_run)
 
 
-def zone_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """The zone dimension built from the lookup."""
-    return zones.zone_dimension(raw_zones(spark, root))
+def zone_dimension(spark: SparkSession, root: str, name: str = "dim_zones") -> DataFrame:
+    """The zone dimension built from the lookup, stored as a table."""
+    return store_table(zones.zone_dimension(raw_zones(spark, root)), name)
 
 
-def trip_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Green and yellow trips with pickup and dropoff zones."""
+def trip_facts_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Green and yellow trips with pickup and dropoff zones, as a plan (nothing stored)."""
     return facts.trip_facts(
         staging.stage_green(raw_green(spark, root)),
         staging.stage_yellow(raw_yellow(spark, root)),
@@ -50,30 +50,50 @@ def trip_facts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def fhv_facts(spark: SparkSession, root: str) -> DataFrame:
-    """For-hire trips of 2019 with pickup and dropoff zones."""
+def fhv_facts_plan(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips of 2019 with pickup and dropoff zones, as a plan (nothing stored)."""
     return facts.fhv_facts(staging.stage_fhv(raw_fhv(spark, root)), zones.zone_dimension(raw_zones(spark, root)))
 
 
-def monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly revenue per pickup zone name and service (the flagship mart)."""
-    return marts.monthly_zone_revenue(trip_facts(spark, root))
+def trip_facts(spark: SparkSession, root: str, name: str = "fact_trips") -> DataFrame:
+    """Green and yellow trips with pickup and dropoff zones, stored as a table.
+
+    Builds the models in order: the staged views, the zone dimension table,
+    then the fact table from them.
+    """
+    green = stage_green_trips(spark, root)
+    yellow = stage_yellow_trips(spark, root)
+    return store_table(facts.trip_facts(green, yellow, zone_dimension(spark, root)), name)
+
+
+def fhv_facts(spark: SparkSession, root: str, name: str = "fact_fhv_trips") -> DataFrame:
+    """For-hire trips of 2019 with pickup and dropoff zones, stored as a table."""
+    return store_table(facts.fhv_facts(stage_fhv_trips(spark, root), zone_dimension(spark, root)), name)
+
+
+def monthly_zone_revenue(spark: SparkSession, root: str, name: str = "dm_monthly_zone_revenue") -> DataFrame:
+    """Monthly revenue per pickup zone name and service (the flagship mart), stored as a table.
+
+    The staged views, zone dimension and trip fact table are built first; the
+    mart is then aggregated from the stored fact table.
+    """
+    return store_table(marts.monthly_zone_revenue(trip_facts(spark, root)), name)
 
 
 def fact_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per service and month: fact and mart trip counts and totals, and whether they agree."""
-    f = trip_facts(spark, root)
+    f = trip_facts_plan(spark, root)
     return marts.fact_mart_reconciliation(f, marts.monthly_zone_revenue(f))
 
 
 def monthly_trips_by_service(spark: SparkSession, root: str) -> DataFrame:
     """Trips per pickup month for the green, yellow and for-hire fact tables."""
-    return marts.monthly_trips_by_service(trip_facts(spark, root), fhv_facts(spark, root))
+    return marts.monthly_trips_by_service(trip_facts_plan(spark, root), fhv_facts_plan(spark, root))
 
 
 def monthly_revenue_by_borough(spark: SparkSession, root: str) -> DataFrame:
     """Fares, totals and trips per pickup borough, month and service."""
-    return marts.monthly_revenue_by_borough(trip_facts(spark, root))
+    return marts.monthly_revenue_by_borough(trip_facts_plan(spark, root))
 
 
 def fhv_base_affiliation(spark: SparkSession, root: str) -> DataFrame:
@@ -99,9 +119,9 @@ def hourly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
     return revenue.hourly_service_revenue(_hourly(spark, root, "green"), _hourly(spark, root, "yellow"))
 
 
-def seed_load(spark: SparkSession, root: str) -> DataFrame:
-    """The zone lookup typed, with a numeric key."""
-    return zones.load_zone_seed(raw_zones(spark, root))
+def seed_load(spark: SparkSession, root: str, name: str = "taxi_zone_lookup") -> DataFrame:
+    """The zone lookup typed, with a numeric key, stored as a table replacing an earlier load."""
+    return store_table(zones.load_zone_seed(raw_zones(spark, root)), name)
 
 
 def zone_pickup_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,9 @@ def plan(df) -> str:
 
 
 def test_trip_facts_broadcasts_zones_and_prunes_columns(spark, root):
-    p = plan(jobs.monthly_zone_revenue(spark, root))
+    from farebox.plans import marts
+
+    p = plan(marts.monthly_zone_revenue(jobs.trip_facts_plan(spark, root)))
     assert p.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in p
 

@@ -77,3 +77,12 @@ def test_load_for_date_replaces_only_that_date(spark):
     jobs.load_for_date(day2, name, "2020-01-02")
     rows = sorted((r["file_name"], str(r["load_date"])) for r in spark.table(name).collect())
     assert rows == [("a", "2020-01-01"), ("b", "2020-01-02")]
+
+
+def test_mart_build_leaves_views_and_tables(spark, small_root):
+    mart = jobs.monthly_zone_revenue(spark, small_root)
+    names = {t.name for t in spark.catalog.listTables(jobs.DATABASE)}
+    assert {"dim_zones", "fact_trips", "dm_monthly_zone_revenue"} <= names
+    views = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert {"stg_green_tripdata", "stg_yellow_tripdata"} <= views
+    assert mart.count() == spark.table(f"{jobs.DATABASE}.dm_monthly_zone_revenue").count() > 0
