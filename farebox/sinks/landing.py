@@ -48,8 +48,12 @@ def land_deliveries(spark: SparkSession, lines: DataFrame, landing_path: str) ->
     ).checkpoint(eager=True)
     to_land = report.where("landed").select("file_name", "arrived_at")
     picked = lines.join(bounded_broadcast(to_land), ["file_name", "arrived_at"], "left_semi")
-    parts = F.regexp_extract("file_name", FILE_NAME_PATTERN, 1), F.regexp_extract("file_name", FILE_NAME_PATTERN, 2)
-    out = picked.withColumn("service", parts[0]).withColumn("month", parts[1])
+    out = picked.withColumns(
+        {
+            "service": F.regexp_extract("file_name", FILE_NAME_PATTERN, 1),
+            "month": F.regexp_extract("file_name", FILE_NAME_PATTERN, 2),
+        }
+    )
     out.hint("rebalance", "service", "month", "file_name").write.mode("append").partitionBy(
         "service", "month", "file_name"
     ).parquet(landing_path)
