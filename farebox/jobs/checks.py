@@ -130,6 +130,7 @@ def staging_quality_report(spark: SparkSession, root: str, stop_on_error: bool =
 
 
 _CLEAN_REQUIRED = ["vendor_id"]
+VENDOR_REPORT_LIMIT = 1000
 
 
 def assert_clean(df: DataFrame) -> list:
@@ -143,9 +144,11 @@ def assert_clean(df: DataFrame) -> list:
     bad = not_strictly_positive(df, ["passenger_count", "trip_distance"]).limit(1).count()
     if bad:
         raise QualityError("cleaned trips hold non-positive passenger counts or distances")
-    vendors = [r[0] for r in df.select("vendor_id").distinct().collect()]
-    log.info("vendor ids seen: %s", sorted(vendors, key=lambda v: (v is None, v)))
-    return vendors
+    # Vendor ids are a short list of codes; at most VENDOR_REPORT_LIMIT are fetched.
+    vendors = [r[0] for r in df.select("vendor_id").distinct().limit(VENDOR_REPORT_LIMIT + 1).collect()]
+    shown = sorted(vendors[:VENDOR_REPORT_LIMIT], key=lambda v: (v is None, v))
+    log.info("vendor ids seen: %s%s", shown, " and more" if len(vendors) > VENDOR_REPORT_LIMIT else "")
+    return shown
 
 
 def apply_with_checks(df: DataFrame, step, checks) -> DataFrame:

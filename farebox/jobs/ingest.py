@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox import operators as ops
 from farebox.jobs.checks import assert_clean
-from farebox.jobs.inputs import raw_lines
-from farebox.jobs.inputs import DATABASE
+from farebox.jobs.inputs import DATABASE, raw_lines
 from farebox.plans import cleaning
 from farebox.schemas import FHV_TRIPS, GREEN_TRIPS
 from farebox.session import ensure_database, run_dir
