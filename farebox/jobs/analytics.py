@@ -37,8 +37,7 @@ def pickup_locations_in_date_range(
     spark: SparkSession, root: str, first: str = "2019-06-01", last: str = "2019-06-30"
 ) -> DataFrame:
     """Distinct green pickup locations with a pickup date in [first, last]."""
-    d = F.to_date("lpep_pickup_datetime")
-    kept = raw_green(spark, root).where(d.between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    kept = raw_green(spark, root).where(ops.on_dates_between("lpep_pickup_datetime", first, last))
     return ops.distinct_values(kept, ["PULocationID"])
 
 
@@ -70,10 +69,7 @@ def check_positive_cleaning(spark: SparkSession, root: str) -> DataFrame:
 
 def trips_on_day(spark: SparkSession, root: str, day: str = "2019-10-15") -> DataFrame:
     """For-hire trips picked up on one calendar day (a half-open range, pushed to the scan)."""
-    lo = F.lit(day).cast("date").cast("timestamp_ntz")
-    hi = F.date_add(F.lit(day).cast("date"), 1).cast("timestamp_ntz")
-    t = F.col("pickup_datetime")
-    return ops.count_where(raw_fhv(spark, root).where((t >= lo) & (t < hi)), F.lit(True), "num_taxi_trips")
+    return ops.count_where(raw_fhv(spark, root).where(ops.on_day("pickup_datetime", day)), F.lit(True), "num_taxi_trips")
 
 
 def longest_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from farebox.operators.aggregates import (
 )
 from farebox.operators.columns import add_constants, lowercase_columns, rename_columns
 from farebox.operators.dedup import keep_first_per_key
+from farebox.operators.filters import on_dates_between, on_day, strictly_after
 from farebox.operators.joins import bounded_broadcast, join_dimension_as
 
 __all__ = [
@@ -23,6 +24,9 @@ __all__ = [
     "join_dimension_as",
     "keep_first_per_key",
     "lowercase_columns",
+    "on_dates_between",
+    "on_day",
     "ranked_top_k",
     "rename_columns",
+    "strictly_after",
 ]

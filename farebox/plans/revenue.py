@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import hour_start, whole_units
+from farebox.operators import strictly_after
 
 # Pickups must be strictly after this instant to count.
 DEFAULT_AFTER = "2019-01-01 00:00:00"
@@ -20,8 +21,7 @@ def hourly_zone_revenue(trips: DataFrame, pickup: str, after: str = DEFAULT_AFTE
     Raw rows count as they are (no vendor filter). The pickup bound is a plain
     comparison, so it reaches the Parquet scan as a pushed filter.
     """
-    bound = F.lit(after).cast("timestamp_ntz")
-    kept = trips.where(F.col(pickup) > bound)
+    kept = trips.where(strictly_after(pickup, after))
     return kept.groupBy(
         F.col("PULocationID").alias("zone"),
         hour_start(pickup).alias("pickup_datetime"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions import hour_start, whole_units
+from farebox.operators import strictly_after
 from farebox.plans.revenue import CENTS, DEFAULT_AFTER
 
 
@@ -16,9 +17,8 @@ def hourly_revenue_state(stream: DataFrame, pickup: str, after: str = DEFAULT_AF
     No watermark: a late trip for an old hour still updates that hour, so the
     state holds one small row per location and hour seen.
     """
-    bound = F.lit(after).cast("timestamp_ntz")
     return (
-        stream.where(F.col(pickup) > bound)
+        stream.where(strictly_after(pickup, after))
         .groupBy(F.col("PULocationID").alias("zone"), hour_start(pickup).alias("pickup_datetime"))
         .agg(
             F.sum(F.col("total_amount").try_cast(CENTS)).alias("cents"),

@@ -96,3 +96,22 @@ def test_parse_long_rejects_out_of_range(spark):
     df = spark.createDataFrame([("99999999999999999999",)], "i string")
     assert df.select(parse_long("i")).first()[0] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_time_filters_include_and_exclude_the_edges(spark):
+    from farebox.operators import on_dates_between, on_day, strictly_after
+
+    df = spark.sql(
+        "SELECT explode(array(timestamp_ntz'2019-06-30 23:59:59', timestamp_ntz'2019-07-01 00:00:00',"
+        " timestamp_ntz'2019-06-01 00:00:00', timestamp_ntz'2019-01-01 00:00:00', NULL)) AS t"
+    )
+    rows = df.select(
+        on_dates_between("t", "2019-06-01", "2019-06-30"), on_day("t", "2019-06-30"), strictly_after("t", "2019-01-01 00:00:00")
+    ).collect()
+    assert [tuple(r) for r in rows] == [
+        (True, True, True),
+        (False, False, True),
+        (True, False, True),
+        (False, False, False),
+        (None, None, None),
+    ]
