@@ -18,6 +18,8 @@ from farebox.jobs.models import (
     trip_facts,
     fhv_facts,
     monthly_zone_revenue,
+    fhv_monthly_zone_trips,
+    tip_share_by_payment,
     fact_mart_reconciliation,
     monthly_trips_by_service,
     monthly_revenue_by_borough,
@@ -120,6 +122,7 @@ __all__ = [
     "fhv_csv_table",
     "fhv_csv_to_even_parquet",
     "fhv_facts",
+    "fhv_monthly_zone_trips",
     "fhv_facts_plan",
     "green_csv_months",
     "green_etl_fan_out",
@@ -157,6 +160,7 @@ __all__ = [
     "staging_tests",
     "table_partition_cluster",
     "table_replace",
+    "tip_share_by_payment",
     "trip_facts",
     "trip_facts_plan",
     "trip_timestamp_anomalies",

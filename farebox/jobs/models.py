@@ -139,3 +139,13 @@ def least_frequent_zones(spark: SparkSession, root: str, k: int = 20) -> DataFra
     counts = zone_pickup_counts(spark, root)
     order = [F.col("pick_up_freq").asc(), F.col("zone").asc_nulls_first()]
     return ops.ranked_top_k(counts, order, k).select("rank", "zone", "pick_up_freq")
+
+
+def fhv_monthly_zone_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips per pickup zone name and month, from the for-hire facts."""
+    return marts.fhv_monthly_zone_trips(fhv_facts_plan(spark, root))
+
+
+def tip_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
+    """Tips as a share of fares per service, month and payment label, from the trip facts."""
+    return marts.tip_share_by_payment(trip_facts_plan(spark, root))

@@ -103,3 +103,24 @@ def monthly_revenue_by_borough(facts: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue_monthly_total_amount"),
         F.count("tripid").alias("total_monthly_trips"),
     )
+
+
+def fhv_monthly_zone_trips(fhv_facts: DataFrame) -> DataFrame:
+    """For-hire trips per pickup zone name and calendar month (the for-hire side of the monthly mart)."""
+    return fhv_facts.groupBy(
+        F.col("pickup_zone").alias("pickup_zone"), month_start("pickup_datetime").alias("trip_month")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def tip_share_by_payment(facts: DataFrame) -> DataFrame:
+    """Tips as a share of fares per service, month and payment label, with trip counts.
+
+    The share is a ratio of exact sums, NULL when the fares sum to zero or
+    are all missing.
+    """
+    return facts.groupBy(
+        "service_type", month_start("pickup_datetime").alias("revenue_month"), "payment_type_description"
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.try_divide(F.sum("tip_amount"), F.sum("fare_amount")).cast("double").alias("tip_share"),
+    )

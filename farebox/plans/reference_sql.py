@@ -477,3 +477,15 @@ FROM (
   UNION ALL SELECT 'fhv', pickup_datetime, dropOff_datetime FROM fhv_trips
 )
 GROUP BY 1, 2"""
+
+FHV_MONTHLY_ZONE_TRIPS_SQL = f"""
+SELECT pickup_zone, date_trunc('month', pickup_datetime) AS trip_month, count(*) AS trips
+FROM ({FHV_FACTS_SQL})
+GROUP BY 1, 2"""
+
+TIP_SHARE_BY_PAYMENT_SQL = f"""
+SELECT service_type, date_trunc('month', pickup_datetime) AS revenue_month, payment_type_description,
+       count(*) AS trips,
+       CAST(sum(tip_amount) AS DOUBLE) / NULLIF(CAST(sum(fare_amount) AS DOUBLE), 0) AS tip_share
+FROM ({TRIP_FACTS_SQL})
+GROUP BY 1, 2, 3"""

@@ -41,6 +41,8 @@ CASES = {
     "fhv_base_affiliation": ref.FHV_BASE_AFFILIATION_SQL,
     "zone_skew_report": ref.ZONE_SKEW_REPORT_SQL,
     "trip_timestamp_anomalies": ref.TRIP_TIMESTAMP_ANOMALIES_SQL,
+    "fhv_monthly_zone_trips": ref.FHV_MONTHLY_ZONE_TRIPS_SQL,
+    "tip_share_by_payment": ref.TIP_SHARE_BY_PAYMENT_SQL,
 }
 
 
