@@ -12,6 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def quoted(name: str) -> str:
+    """A dotted table or database name as quoted SQL identifiers: a.b -> `a`.`b`."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def sql_text(value: str) -> str:
+    """A string as a SQL literal, quotes escaped."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -41,7 +51,7 @@ def ensure_database(spark: SparkSession, name: str) -> str:
     """
     if not spark.catalog.databaseExists(name):
         location = run_dir(spark, f"db-{name}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_text(location)}")
     return name
 
 

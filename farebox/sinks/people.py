@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import keep_first_per_key, lowercase_columns
 from farebox.operators.joins import DEFAULT_BROADCAST_ROWS
+from farebox.session import quoted, sql_text
 
 
 class NullKeyError(ValueError):
@@ -38,8 +39,8 @@ def _add_new_columns(spark: SparkSession, name: str, batch: DataFrame) -> None:
     present = {c.lower() for c in spark.table(name).columns}
     new = [f for f in batch.schema.fields if f.name not in present]
     if new:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new)
-        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({cols})")
+        cols = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in new)
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMNS ({cols})")
 
 
 def append_batch(spark: SparkSession, name: str, batch: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def merge_batch(
         merged = kept.unionByName(incoming, allowMissingColumns=True)
         cols = list(dict.fromkeys(current.columns + incoming.columns))
         merged.select(*cols).write.mode("errorifexists").parquet(target)
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+        spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION {sql_text(target)}")
         spark.catalog.refreshTable(name)
     else:
         incoming.write.mode("errorifexists").parquet(target)

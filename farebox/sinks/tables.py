@@ -8,6 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.session import quoted
+
 
 def replace_table(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` as the managed table ``name``, replacing any earlier table of that name."""
@@ -39,17 +41,17 @@ def external_table(
     Replaces an earlier registration of the name (the files are never touched).
     Partitioned folders need their partitions recovered before they read.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
     spark.catalog.createTable(name, path=path, source=fmt, **dict(options or {}))
     if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
     return spark.table(name)
 
 
 def refresh_external_table(spark: SparkSession, name: str, partitioned: bool = False) -> DataFrame:
     """Make files added under an external table's location visible."""
     if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {quoted(name)} RECOVER PARTITIONS")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -65,7 +67,7 @@ def expire_partitions(
     if isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
     cutoff = as_of - dt.timedelta(days=days)
-    parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    parts = spark.sql(f"SHOW PARTITIONS {quoted(name)}").collect()
     dropped = []
     for row in parts:
         spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
@@ -73,12 +75,12 @@ def expire_partitions(
         if value is None or value == "__HIVE_DEFAULT_PARTITION__":
             continue
         if dt.date.fromisoformat(value) < cutoff:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({column} = DATE'{value}')")
+            spark.sql(f"ALTER TABLE {quoted(name)} DROP IF EXISTS PARTITION ({quoted(column)} = DATE'{value}')")
             dropped.append(value)
     return dropped
 
 
 def namespace_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The tables of a catalog namespace, as a DataFrame (``SHOW TABLES``)."""
-    spark.sql(f"USE `{namespace}`")
-    return spark.sql(f"SHOW TABLES IN `{namespace}`").where(~F.col("isTemporary"))
+    spark.sql(f"USE {quoted(namespace)}")
+    return spark.sql(f"SHOW TABLES IN {quoted(namespace)}").where(~F.col("isTemporary"))
