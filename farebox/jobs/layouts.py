@@ -74,12 +74,7 @@ def load_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
         df.hint("rebalance", partition_by).write.format("parquet").partitionBy(partition_by).saveAsTable(name)
     else:
         cols = spark.table(name).columns
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            df.select(*cols).hint("rebalance", partition_by).write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        tables.overwrite_partitions(df.select(*cols).hint("rebalance", partition_by), name)
     return spark.table(name)
 
 

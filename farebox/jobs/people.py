@@ -39,11 +39,17 @@ def people_order() -> list:
     ]
 
 
-def people_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Person batches merged in order by id into a named table; a record replaces the stored one."""
+def people_merge_upsert(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
+    """Person batches merged in order by id into a named table; a record replaces the stored one.
+
+    Each monthly batch touches most ids, so by default the table is rewritten
+    whole per batch. ``buckets`` splits the table by id hash instead, for
+    loads whose batches touch few ids; size it so a bucket holds about a
+    gigabyte, since a merge rewrites whole buckets.
+    """
     persons = raw_persons(spark, root)
     name = f"{ensure_database(spark, DATABASE)}.people_merged_{uuid.uuid4().hex[:8]}"
     versions = run_dir(spark, "people-merged")
     for b in _batch_numbers(persons):
-        people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", people_order(), versions)
+        people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", people_order(), versions, buckets)
     return spark.table(name).select(*persons.columns)

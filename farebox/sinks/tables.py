@@ -84,3 +84,19 @@ def namespace_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The tables of a catalog namespace, as a DataFrame (``SHOW TABLES``)."""
     spark.sql(f"USE {quoted(namespace)}")
     return spark.sql(f"SHOW TABLES IN {quoted(namespace)}").where(~F.col("isTemporary"))
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace, in table ``name``, exactly the partitions that ``df`` holds rows for.
+
+    ``df`` must list the table's columns in table order (the insert is by
+    position). Other partitions are left as they are.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark.catalog.refreshTable(name)

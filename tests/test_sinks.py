@@ -120,7 +120,8 @@ def test_append_batches_grow_schema(spark):
     assert out.where("occupation IS NULL").count() == 5
 
 
-def test_merge_replaces_whole_rows_and_is_idempotent(spark):
+@pytest.mark.parametrize("buckets", [None, 4])
+def test_merge_replaces_whole_rows_and_is_idempotent(spark, buckets):
     name = f"{ensure_database(spark, 'farebox_test')}.merged_{uuid.uuid4().hex[:6]}"
     root = scratch()
     order = [F.col("name").asc_nulls_first()]
@@ -129,13 +130,13 @@ def test_merge_replaces_whole_rows_and_is_idempotent(spark):
         [(i, f"Person_{i}", 30 + i, "City_B", f"Job_{i}") for i in range(3, 9)],
         "ID bigint, Name string, Age bigint, City string, Occupation string",
     )
-    people.merge_batch(spark, name, b1, "id", order, root)
-    out = people.merge_batch(spark, name, b2, "id", order, root)
+    people.merge_batch(spark, name, b1, "id", order, root, buckets)
+    out = people.merge_batch(spark, name, b2, "id", order, root, buckets)
     assert out.count() == 8
     assert out.where("id = 3").first()["age"] == 33
     assert out.agg(F.sum("age")).first()[0] == 266
     assert out.where("occupation IS NULL").count() == 2
-    again = sorted(people.merge_batch(spark, name, b2, "id", order, root).collect())
+    again = sorted(people.merge_batch(spark, name, b2, "id", order, root, buckets).collect())
     assert again == sorted(out.collect())
 
 
@@ -146,7 +147,7 @@ def test_merge_rejects_null_key_and_keeps_table(spark):
     people.merge_batch(spark, name, spark.createDataFrame([(1, "a")], "id bigint, name string"), "id", order, root)
     with pytest.raises(people.NullKeyError):
         people.merge_batch(spark, name, spark.createDataFrame([(None, "b"), (2, "c")], "id bigint, name string"), "id", order, root)
-    assert [tuple(r) for r in spark.table(name).collect()] == [(1, "a")]
+    assert [tuple(r) for r in spark.table(name).select("id", "name").collect()] == [(1, "a")]
 
 
 def test_merge_repeated_key_keeps_first_by_order(spark):
@@ -191,3 +192,17 @@ def test_tune_for_input_scales_shuffle_partitions(spark):
         assert tune_for_input(spark, 1024**4)["spark.sql.shuffle.partitions"] == str(1024**4 // (128 * 1024**2) + 1)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    name = f"{ensure_database(spark, 'farebox_test')}.buckets_{uuid.uuid4().hex[:6]}"
+    root = scratch()
+    order = [F.col("name").asc_nulls_first()]
+    people.merge_batch(spark, name, spark.range(200).selectExpr("id", "'a' AS name"), "id", order, root, buckets=8)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1].replace("file:", "")
+    bucket = spark.range(1).select(people.key_bucket("id", 8)).first()[0]
+    untouched = {p: os.path.getmtime(p) for p in glob.glob(f"{location}/key_bucket=*/*.parquet") if f"key_bucket={bucket}/" not in p}
+    out = people.merge_batch(spark, name, spark.createDataFrame([(0, "b")], "id bigint, name string"), "id", order, root, buckets=8)
+    assert out.count() == 200 and out.where("id = 0").first()["name"] == "b"
+    assert {p: os.path.getmtime(p) for p in untouched} == untouched
+    assert "key_bucket" not in out.columns
