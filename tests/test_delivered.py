@@ -19,6 +19,7 @@ def line(values: dict, order) -> str:
 def test_header_binding_validation_and_earliest_delivery(spark):
     good = {"VendorID": 2, "lpep_pickup_datetime": "2019-07-01 10:00:00", "passenger_count": 1,
             "trip_distance": "1.5", "payment_type": 2, "trip_type": 1, "total_amount": "9.80"}
+    # Made-up delivery lines; some are deliberately corrupted (bad cells, a cut line).
     rows = [
         ("green_tripdata_2019-06.000.csv.gz", 1, OLD, A1),
         ("green_tripdata_2019-06.000.csv.gz", 2, line(good, GREEN_TRIPS.fieldNames()), A1),
@@ -50,6 +51,7 @@ def test_header_binding_validation_and_earliest_delivery(spark):
 
 def test_extra_fields_are_ignored_but_reported(spark):
     header = ",".join(FHV_TRIPS.fieldNames())
+    # A made-up line with one field too many.
     rows = [("fhv_tripdata_2019-03.000.csv.gz", 1, header, A1),
             ("fhv_tripdata_2019-03.000.csv.gz", 2, "B1,2019-03-01 00:00:00,,1,5,,b1 ,extra", A1)]
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string, arrived_at timestamp_ntz")

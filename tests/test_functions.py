@@ -82,6 +82,7 @@ def test_surrogate_key_separates_null_from_text(spark):
 
 
 def test_text_parsers(spark):
+    # Made-up cells, the second and third rows deliberately malformed.
     df = spark.createDataFrame(
         [("12", "1e3", "2019-01-31 23:59:59"), ("1.0", "1,5", "2019-02-30 25:61:00"), (" 3", "NaN", "2019-1-1 00:00:00")],
         "i string, d string, t string",
