@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import raw_green, raw_yellow, raw_zones
 from farebox.jobs.models import trip_facts_plan
+from farebox.operators import bounded_broadcast
 from farebox.plans import cleaning, staging, zones
 from farebox.quality import (
     QualityError,
@@ -84,33 +85,49 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
-    """The staging suite: key uniqueness and presence, zone relationships, payment codes."""
+    """The staging suite: key uniqueness and presence, zone relationships, payment codes.
+
+    Per model, the row-level tests are counted in one pass over the staged
+    rows joined to the broadcast zone keys; uniqueness needs its own grouping
+    by trip key. The zone lookup keeps its Unknown zones, so those pass.
+    """
     seed = zones.load_zone_seed(raw_zones(spark, root))
+    keys = seed.select(F.col("locationid").alias("__zone")).where(F.col("__zone").isNotNull()).distinct()
+    zone_keys = bounded_broadcast(keys)
     tests = []
     for svc, df in _staged_services(spark, root).items():
+        flagged = (
+            df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+            .join(zone_keys.withColumnRenamed("__zone", "__pu_zone"), F.col("pickup_locationid") == F.col("__pu_zone"), "left")
+            .join(zone_keys.withColumnRenamed("__zone", "__do_zone"), F.col("dropoff_locationid") == F.col("__do_zone"), "left")
+        )
+        bad_payment = F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(ACCEPTED_PAYMENT_CODES[svc])
         tests += [
             QualityTest(svc, "unique", "tripid", unique_failures(df, ["tripid"]), "warn"),
-            QualityTest(svc, "not_null", "tripid", not_null_failures(df, "tripid"), "warn"),
+            QualityTest(svc, "not_null", "tripid", severity="warn", failures=F.count_if(F.col("tripid").isNull()), source=flagged),
             QualityTest(
                 svc,
                 "relationships",
                 "pickup_locationid",
-                relationship_failures(df, "pickup_locationid", seed, "locationid"),
-                "warn",
+                severity="warn",
+                failures=F.count_if(F.col("pickup_locationid").isNotNull() & F.col("__pu_zone").isNull()),
+                source=flagged,
             ),
             QualityTest(
                 svc,
                 "relationships",
                 "dropoff_locationid",
-                relationship_failures(df, "dropoff_locationid", seed, "locationid"),
-                "error" if svc == "green" else "warn",
+                severity="error" if svc == "green" else "warn",
+                failures=F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("__do_zone").isNull()),
+                source=flagged,
             ),
             QualityTest(
                 svc,
                 "accepted_values",
                 "payment_type",
-                accepted_values_failures(df, "payment_type", ACCEPTED_PAYMENT_CODES[svc]),
-                "warn",
+                severity="warn",
+                failures=F.count_distinct(F.when(bad_payment, F.col("payment_type"))),
+                source=flagged,
             ),
         ]
     return tests

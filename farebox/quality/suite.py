@@ -6,7 +6,7 @@ import logging
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -32,36 +32,60 @@ class QualityError(RuntimeError):
         self.rows = rows or []
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class QualityTest:
-    """One test: the DataFrame of its failing rows, and how to treat a failure."""
+    """One test and how to treat a failure.
+
+    Give either ``failing_rows`` (the rows that break the rule; the failure
+    count is their number) or ``failures``, an aggregate over ``source`` that
+    counts failures. Tests of the second kind that share a source are counted
+    in one aggregation, so the source is read once for all of them.
+    """
 
     model: str
     test_name: str
     column_name: str
-    failing_rows: DataFrame
+    failing_rows: DataFrame | None = None
     severity: str = "error"
+    failures: Column | None = None
+    source: DataFrame | None = None
+
+
+def _report_row(t: QualityTest, failures: Column) -> Column:
+    return F.struct(
+        F.lit(t.model).alias("model"),
+        F.lit(t.test_name).alias("test_name"),
+        F.lit(t.column_name).alias("column_name"),
+        failures.cast("bigint").alias("failures"),
+        F.lit(t.severity).alias("severity"),
+    )
 
 
 def run_suite(spark: SparkSession, tests: list[QualityTest]) -> DataFrame:
     """The report: one row per test with its failure count, severity and status.
 
-    Each count is a Spark aggregation; the counts are unioned into one small
-    frame. Tests over the same staged input share its shuffle through exchange
-    reuse, so the input is not recomputed per test.
+    Row-set tests are counted one aggregation each; aggregate tests are
+    counted together per source. The per-test rows are unioned into one small
+    frame; every test is reported, whatever the others find.
     """
     if not tests:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    parts = [
-        t.failing_rows.agg(F.count(F.lit(1)).alias("failures")).select(
-            F.lit(t.model).alias("model"),
-            F.lit(t.test_name).alias("test_name"),
-            F.lit(t.column_name).alias("column_name"),
-            F.col("failures"),
-            F.lit(t.severity).alias("severity"),
-        )
-        for t in tests
-    ]
+    parts = []
+    shared: dict[int, tuple[DataFrame, list[QualityTest]]] = {}
+    for t in tests:
+        if t.failures is not None:
+            if t.source is None:
+                raise ValueError(f"test {t.test_name} on {t.column_name} has a failure count but no source")
+            shared.setdefault(id(t.source), (t.source, []))[1].append(t)
+        elif t.failing_rows is not None:
+            counted = t.failing_rows.agg(F.count(F.lit(1)).alias("n"))
+            parts.append(counted.select(_report_row(t, F.col("n")).alias("r")).select("r.*"))
+        else:
+            raise ValueError(f"test {t.test_name} on {t.column_name} has nothing to count")
+    for source, group in shared.values():
+        counts = source.agg(*[t.failures.alias(f"c{i}") for i, t in enumerate(group)])
+        rows = F.array(*[_report_row(t, F.col(f"c{i}")) for i, t in enumerate(group)])
+        parts.append(counts.select(F.explode(rows).alias("r")).select("r.*"))
     report = reduce(DataFrame.unionByName, parts)
     status = (
         F.when(F.col("failures") == 0, F.lit("pass"))

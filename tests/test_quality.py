@@ -55,3 +55,19 @@ def test_suite_warns_then_stops_on_error(spark):
     with pytest.raises(QualityError) as err:
         enforce(report)
     assert [r["status"] for r in err.value.rows] == ["pass", "fail"]
+
+
+def test_aggregate_tests_share_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, None), (2, 5), (None, 5)], "k int, v int")
+    report = run_suite(
+        spark,
+        [
+            QualityTest("m", "not_null", "k", severity="warn", failures=F.count_if(F.col("k").isNull()), source=df),
+            QualityTest("m", "not_null", "v", severity="error", failures=F.count_if(F.col("v").isNull()), source=df),
+            QualityTest("m", "unique", "v", unique_failures(df, ["v"]), "warn"),
+        ],
+    )
+    got = {(r["column_name"], r["test_name"]): (r["failures"], r["status"]) for r in report.collect()}
+    assert got == {("k", "not_null"): (1, "warn"), ("v", "not_null"): (1, "fail"), ("v", "unique"): (1, "warn")}
