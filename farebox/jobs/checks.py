@@ -19,7 +19,6 @@ from farebox.quality import (
     missing_columns,
     not_null_failures,
     not_strictly_positive,
-    relationship_failures,
     run_suite,
     unique_failures,
 )
@@ -66,22 +65,55 @@ def check_payment_codes(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def _zone_flagged(df: DataFrame, zone_keys: DataFrame) -> DataFrame:
+    """Staged rows with the matching zone key (or NULL) for pickup and dropoff."""
+    return (
+        df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+        .join(zone_keys.withColumnRenamed("__zone", "__pu_zone"), F.col("pickup_locationid") == F.col("__pu_zone"), "left")
+        .join(zone_keys.withColumnRenamed("__zone", "__do_zone"), F.col("dropoff_locationid") == F.col("__do_zone"), "left")
+    )
+
+
+def _zone_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct zone ids of the typed lookup (Unknown zones included), broadcast after a size check."""
+    lookup = zones.load_zone_seed(raw_zones(spark, root))
+    keys = lookup.select(F.col("locationid").alias("__zone")).where(F.col("__zone").isNotNull()).distinct()
+    return bounded_broadcast(keys)
+
+
 def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
-    """Staged location ids with no row in the zone lookup, per service and column."""
-    seed = zones.load_zone_seed(raw_zones(spark, root))
+    """Staged location ids with no row in the zone lookup, per service and column.
+
+    Each staged model is read once: joined to the broadcast zone keys, its two
+    location columns are unpivoted and the unmatched ids counted together.
+    """
+    zone_keys = _zone_keys(spark, root)
     parts = []
     for svc, df in _staged_services(spark, root).items():
-        for column in ("pickup_locationid", "dropoff_locationid"):
-            bad = relationship_failures(df.select(column), column, seed, "locationid")
-            parts.append(
-                bad.groupBy(F.col(column).alias("locationid"))
-                .agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(svc).alias("service"), F.lit(column).alias("column_name"), "locationid", "n")
-            )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pairs = F.array(
+            F.struct(
+                F.lit("pickup_locationid").alias("column_name"),
+                F.col("pickup_locationid").alias("locationid"),
+                F.col("__pu_zone").isNull().alias("missing"),
+            ),
+            F.struct(
+                F.lit("dropoff_locationid").alias("column_name"),
+                F.col("dropoff_locationid").alias("locationid"),
+                F.col("__do_zone").isNull().alias("missing"),
+            ),
+        )
+        unmatched = (
+            _zone_flagged(df, zone_keys)
+            .select(F.explode(pairs).alias("p"))
+            .select("p.*")
+            .where(F.col("locationid").isNotNull() & F.col("missing"))
+        )
+        parts.append(
+            unmatched.groupBy("column_name", "locationid")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(svc).alias("service"), "column_name", "locationid", "n")
+        )
+    return parts[0].unionByName(parts[1])
 
 
 def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
@@ -91,16 +123,10 @@ def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
     rows joined to the broadcast zone keys; uniqueness needs its own grouping
     by trip key. The zone lookup keeps its Unknown zones, so those pass.
     """
-    seed = zones.load_zone_seed(raw_zones(spark, root))
-    keys = seed.select(F.col("locationid").alias("__zone")).where(F.col("__zone").isNotNull()).distinct()
-    zone_keys = bounded_broadcast(keys)
+    zone_keys = _zone_keys(spark, root)
     tests = []
     for svc, df in _staged_services(spark, root).items():
-        flagged = (
-            df.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
-            .join(zone_keys.withColumnRenamed("__zone", "__pu_zone"), F.col("pickup_locationid") == F.col("__pu_zone"), "left")
-            .join(zone_keys.withColumnRenamed("__zone", "__do_zone"), F.col("dropoff_locationid") == F.col("__do_zone"), "left")
-        )
+        flagged = _zone_flagged(df, zone_keys)
         bad_payment = F.col("payment_type").isNotNull() & ~F.col("payment_type").isin(ACCEPTED_PAYMENT_CODES[svc])
         tests += [
             QualityTest(svc, "unique", "tripid", unique_failures(df, ["tripid"]), "warn"),
