@@ -1,7 +1,8 @@
 """Run one job from the command line and store its result.
 
-    spark-submit -m farebox monthly_zone_revenue /data/trips --output /data/marts/monthly
     python -m farebox --list
+    python -m farebox monthly_zone_revenue /data/trips --output /data/marts/monthly
+    spark-submit --py-files farebox.zip farebox/__main__.py trip_facts /data/trips
 """
 
 from __future__ import annotations
