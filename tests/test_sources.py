@@ -61,3 +61,11 @@ def test_command_line_lists_jobs(capsys):
     assert main(["--list"]) == 0
     out = capsys.readouterr().out
     assert "monthly_zone_revenue:" in out and "people_merge_upsert:" in out
+
+
+def test_command_line_runs_a_job_and_writes_its_result(spark, small_root):
+    from farebox.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="farebox-cli-"), "zones")
+    assert main(["zone_pickup_counts", small_root, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.zone_pickup_counts(spark, small_root).count()
