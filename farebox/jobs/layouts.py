@@ -151,6 +151,11 @@ def list_namespace_tables(spark: SparkSession, root: str, namespace: str = "trip
     ensure_database(spark, namespace)
     for t in RAW_TABLES:
         tables.external_table(spark, f"{namespace}.{t}", table_path(root, t))
-    listed = tables.namespace_tables(spark, namespace).select("tableName").collect()
-    counts = [(namespace, r["tableName"], spark.table(f"{namespace}.{r['tableName']}").count()) for r in listed]
+    previous = spark.catalog.currentDatabase()
+    try:
+        listed = tables.namespace_tables(spark, namespace).select("tableName").collect()
+        # Read each table by its bare name, as a user of the selected namespace would.
+        counts = [(namespace, r["tableName"], spark.table(r["tableName"]).count()) for r in listed]
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
     return spark.createDataFrame(counts, "namespace string, table_name string, rows bigint")
