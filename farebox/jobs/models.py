@@ -116,7 +116,7 @@ def hourly_zone_revenue(spark: SparkSession, root: str, service: str = "green")
 
 def hourly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Green and yellow hourly revenue side by side where both have the zone-hour."""
-    return revenue.hourly_service_revenue(_hourly(spark, root, "green"), _hourly(spark, root, "yellow"))
+    return revenue.hourly_services_side_by_side(raw_green(spark, root), raw_yellow(spark, root))
 
 
 def seed_load(spark: SparkSession, root: str, name: str = "taxi_zone_lookup") -> DataFrame:

@@ -46,3 +46,40 @@ def hourly_service_revenue(green_hourly: DataFrame, yellow_hourly: DataFrame) ->
         F.col("number_of_records").alias("yellow_number_of_records"),
     )
     return g.join(y, ["zone", "pickup_datetime"], "inner")
+
+
+def hourly_services_side_by_side(
+    green: DataFrame, yellow: DataFrame, after: str = DEFAULT_AFTER
+) -> DataFrame:
+    """Green and yellow hourly figures for zone-hours both have, in one aggregation.
+
+    Both feeds are stacked and grouped once by (zone, hour) with per-service
+    sums and counts, so there is one shuffle instead of two aggregations and
+    a join. Zone-hours missing either service, and the NULL zone, are left out.
+    """
+
+    def feed(df: DataFrame, pickup: str, service: str) -> DataFrame:
+        return df.where(strictly_after(pickup, after)).select(
+            F.col("PULocationID").alias("zone"),
+            hour_start(pickup).alias("pickup_datetime"),
+            F.lit(service).alias("service"),
+            F.col("total_amount").try_cast(CENTS).alias("cents"),
+        )
+
+    stacked = feed(green, "lpep_pickup_datetime", "green").unionByName(feed(yellow, "tpep_pickup_datetime", "yellow"))
+    is_green, is_yellow = F.col("service") == "green", F.col("service") == "yellow"
+    grouped = stacked.where(F.col("zone").isNotNull()).groupBy("zone", "pickup_datetime").agg(
+        F.sum(F.when(is_green, F.col("cents"))).alias("green_cents"),
+        F.count_if(is_green).alias("green_number_of_records"),
+        F.sum(F.when(is_yellow, F.col("cents"))).alias("yellow_cents"),
+        F.count_if(is_yellow).alias("yellow_number_of_records"),
+    )
+    both = grouped.where((F.col("green_number_of_records") > 0) & (F.col("yellow_number_of_records") > 0))
+    return both.select(
+        "zone",
+        "pickup_datetime",
+        whole_units("green_cents").alias("green_revenue"),
+        "green_number_of_records",
+        whole_units("yellow_cents").alias("yellow_revenue"),
+        "yellow_number_of_records",
+    )

@@ -163,3 +163,14 @@ def test_zone_seed_rejects_non_integer_keys(spark):
         zones.load_zone_seed(bad).collect()
     ok = spark.createDataFrame([(" 7 ", "B", "Z", None)], "LocationID string, Borough string, Zone string, service_zone string")
     assert zones.load_zone_seed(ok).first()["locationid"] == 7
+
+
+def test_side_by_side_matches_join_of_hourly_results(spark, root):
+    from farebox.jobs import inputs
+
+    green, yellow = inputs.raw_green(spark, root), inputs.raw_yellow(spark, root)
+    joined = revenue.hourly_service_revenue(
+        revenue.hourly_zone_revenue(green, "lpep_pickup_datetime"), revenue.hourly_zone_revenue(yellow, "tpep_pickup_datetime")
+    )
+    single = revenue.hourly_services_side_by_side(green, yellow)
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, joined.collect()))
