@@ -35,6 +35,7 @@ def run_hourly_revenue_stream(
     output_dir: str,
     pickup: str = "tpep_pickup_datetime",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Consume the trip files that have arrived under ``source_dir`` and refresh the result table.
 
@@ -42,6 +43,11 @@ def run_hourly_revenue_stream(
     rewrites the complete result at ``output_dir``, so replaying a batch after
     a failure gives the same table: no row is lost or counted twice. Returns
     the result table read back.
+
+    The state holds one small row per zone-hour, so it is split into
+    ``state_partitions`` pieces (default: the cluster's default parallelism)
+    rather than the session's shuffle partition count; Spark records the
+    number in the checkpoint on the first run and keeps it on restarts.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -53,12 +59,18 @@ def run_hourly_revenue_stream(
             "zone", "pickup_datetime", whole_units("cents").alias("revenue"), "number_of_records"
         ).write.mode("overwrite").parquet(output_dir)
 
-    query = (
-        state.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (
+            state.writeStream.outputMode("complete")
+            .foreachBatch(publish)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return spark.read.parquet(output_dir)
