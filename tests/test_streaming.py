@@ -59,3 +59,19 @@ def test_incremental_ingest_ignores_repeat_deliveries(spark):
     assert got.columns == cleaning.clean_green(spark.createDataFrame([], GREEN_TRIPS)).columns
     again = run_incremental_ingest(spark, landing, ckpt, out, GREEN_TRIPS, cleaning.clean_green)
     assert again.count() == 2
+
+
+def test_stream_state_partitions_leave_session_setting_alone(spark, small_root):
+    import glob
+    import json
+
+    base = tempfile.mkdtemp(prefix="farebox-stream-parts-")
+    landing, ckpt, out = (os.path.join(base, p) for p in ("landing", "ckpt", "out"))
+    yellow = read_table(spark, small_root, "yellow_trips")
+    yellow.write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_hourly_revenue_stream(spark, landing, yellow.schema, ckpt, out, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = sorted(glob.glob(os.path.join(ckpt, "offsets", "[0-9]*")))
+    meta = json.loads(open(offsets[0]).read().splitlines()[1])
+    assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
