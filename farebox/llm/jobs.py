@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import mixing, packing, warc
+from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, simhash, warc
 from farebox.session import run_dir
 from farebox.sources import read_table
 
@@ -38,3 +38,43 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents by source weights 1, 2, 3; one row per document with the words taken."""
     return mixing.taken_per_document(mixing.mix_sources(read_table(spark, root, "documents")))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents by SimHash: 3-word shingles, links at up to 3 differing bits."""
+    return simhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=3, radius=3)
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Link all embeddings with a cosine of at least 0.95; one row per vector."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, root, "embeddings"), threshold=0.95)
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest rows to every embedding whose vec_id is divisible by 20."""
+    rows = read_table(spark, root, "embeddings")
+    return hash_forest.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Find personal data in all documents; one row per document with counts and spans."""
+    found = personal_data.find_personal_data(read_table(spark, root, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [
+        (F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(personal_data.as_text("base").cast("binary"), 256).alias("base_sha256"),
+        personal_data.as_text("spans").alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents; a third of them, chosen by id, is never learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = read_table(spark, root, "documents").withColumn("held_out", held_out)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")

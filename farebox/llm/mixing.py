@@ -106,7 +106,7 @@ def mix_sources(
     max_repeats: float = 3,
     shards: int = 64,
     block_words: int = 100_000,
-    docs_per_bucket: int = 20_000,
+    docs_per_bucket: int = 1_000,
     seed: int = 17,
 ) -> DataFrame:
     """Choose what the mix takes of every document (``doc_id``, ``text``, ``source``).
