@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, simhash, warc
+from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, warc
 from farebox.session import run_dir
 from farebox.sources import read_table
 
@@ -78,3 +78,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").withColumn("held_out", held_out)
     model = language.train(docs.where(~F.col("held_out")))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove 200-byte strings that repeat anywhere in all documents; one row per document."""
+    kept = repeats.remove_repeats(read_table(spark, root, "documents"), length=200)
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
