@@ -104,7 +104,8 @@ def mix_sources(
     docs: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
     max_repeats: float = 3,
-    shards: int = 64,
+    words_per_shard: int = 2_000_000,
+    max_shards: int = 4096,
     block_words: int = 100_000,
     docs_per_bucket: int = 1_000,
     seed: int = 17,
@@ -120,7 +121,8 @@ def mix_sources(
     One pass over the texts counts words; after that only ids and sizes are
     shuffled. The running word count of a source is split over buckets of the
     random order, so a source with most documents spreads over many tasks. The
-    driver holds one row per source.
+    driver holds one row per source. Shards hold about ``words_per_shard`` words
+    until there are ``max_shards``, and grow beyond.
 
     A null text has no words and is never taken; null is a source of its own;
     rows repeated with one doc_id each count; other columns are ignored; an empty
@@ -140,6 +142,7 @@ def mix_sources(
     if not per_source:
         return spark.createDataFrame([], MIX_SCHEMA)
     quotas = plan_mix({r["source"]: r["words"] for r in per_source}, weights, max_repeats, block_words)
+    shards = min(max_shards, max(1, -(-sum(q.size for q in quotas) // words_per_shard)))
     leaves = np.cumsum(split_quotas([q.draws for q in quotas], shards, seed), axis=1)
     plan = F.broadcast(
         spark.createDataFrame(
