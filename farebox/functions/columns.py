@@ -54,7 +54,12 @@ def register_payment_label_function(spark: SparkSession, name: str = "payment_ty
 
 
 def _key_text(c: Column, dtype: DataType | None) -> Column:
-    if isinstance(dtype, (TimestampNTZType, TimestampType)):
+    if isinstance(dtype, TimestampNTZType):
+        # Written without a time zone: formatting in the session's would merge the hours a clock change skips.
+        seconds, micros = F.substring_index(c.cast("string"), ".", 1), F.date_format(c, "SSSSSS")
+        text = F.concat_ws(".", seconds, micros)
+        text = F.when(c.isNotNull(), text)
+    elif isinstance(dtype, TimestampType):
         text = F.date_format(c, _KEY_TIMESTAMP_TEXT)
     else:
         text = c.cast("string")
@@ -82,9 +87,9 @@ def safe_long(c: str | Column) -> Column:
     """To bigint, NULL when the value does not convert.
 
     Fractional numbers are rounded half away from zero first, so 2.5 gives 3.
+    Going through a decimal keeps every digit of large ids.
     """
-    c = _col(c)
-    return F.round(c.try_cast("double"), 0).try_cast("bigint")
+    return F.round(_col(c).try_cast("decimal(38,18)"), 0).try_cast("bigint")
 
 
 def whole_units(c: str | Column) -> Column:

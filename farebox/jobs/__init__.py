@@ -20,6 +20,7 @@ from farebox.jobs.models import (
     monthly_zone_revenue,
     fhv_monthly_zone_trips,
     tip_share_by_payment,
+    dropoff_zone_flows,
     fact_mart_reconciliation,
     monthly_trips_by_service,
     monthly_revenue_by_borough,
@@ -88,6 +89,7 @@ from farebox.jobs.layouts import (
     list_namespace_tables,
 )
 from farebox.jobs.people import (
+    people_age_totals,
     people_append_evolve,
     people_order,
     people_merge_upsert,
@@ -115,6 +117,7 @@ __all__ = [
     "csv_to_database",
     "custom_transform_with_checks",
     "distinct_vendors",
+    "dropoff_zone_flows",
     "expire_old_partitions",
     "external_table_parquet",
     "fact_mart_reconciliation",
@@ -143,6 +146,7 @@ __all__ = [
     "partition_by_location_range",
     "partition_by_pickup_day",
     "payment_type_labels",
+    "people_age_totals",
     "people_append_evolve",
     "people_merge_upsert",
     "people_order",

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import strictly_positive
 from farebox.jobs.inputs import raw_green, raw_yellow, raw_zones
 from farebox.jobs.models import trip_facts_plan
 from farebox.operators import bounded_broadcast
@@ -173,7 +174,6 @@ def staging_quality_report(spark: SparkSession, root: str, stop_on_error: bool =
 
 
 _CLEAN_REQUIRED = ["vendor_id"]
-VENDOR_REPORT_LIMIT = 1000
 
 
 def assert_clean(df: DataFrame) -> list:
@@ -184,14 +184,14 @@ def assert_clean(df: DataFrame) -> list:
     missing = missing_columns(df, _CLEAN_REQUIRED)
     if missing:
         raise QualityError(f"cleaned trips lack columns {missing}")
-    bad = not_strictly_positive(df, ["passenger_count", "trip_distance"]).limit(1).count()
-    if bad:
+    positive = strictly_positive("passenger_count") & strictly_positive("trip_distance")
+    # One pass answers both: every vendor id seen, and whether it has a bad row.
+    seen = df.groupBy("vendor_id").agg(F.count_if(~positive).alias("bad")).collect()
+    if any(r["bad"] for r in seen):
         raise QualityError("cleaned trips hold non-positive passenger counts or distances")
-    # Vendor ids are a short list of codes; at most VENDOR_REPORT_LIMIT are fetched.
-    vendors = [r[0] for r in df.select("vendor_id").distinct().limit(VENDOR_REPORT_LIMIT + 1).collect()]
-    shown = sorted(vendors[:VENDOR_REPORT_LIMIT], key=lambda v: (v is None, v))
-    log.info("vendor ids seen: %s%s", shown, " and more" if len(vendors) > VENDOR_REPORT_LIMIT else "")
-    return shown
+    vendors = sorted((r["vendor_id"] for r in seen), key=lambda v: (v is None, v))
+    log.info("vendor ids seen: %s", vendors)
+    return vendors
 
 
 def apply_with_checks(df: DataFrame, step, checks) -> DataFrame:

@@ -82,8 +82,9 @@ def monthly_zone_revenue(spark: SparkSession, root: str, name: str = "dm_monthly
 
 def fact_mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per service and month: fact and mart trip counts and totals, and whether they agree."""
-    f = trip_facts_plan(spark, root)
-    return marts.fact_mart_reconciliation(f, marts.monthly_zone_revenue(f))
+    facts = trip_facts(spark, root)
+    mart = store_table(marts.monthly_zone_revenue(facts), "dm_monthly_zone_revenue")
+    return marts.fact_mart_reconciliation(facts, mart)
 
 
 def monthly_trips_by_service(spark: SparkSession, root: str) -> DataFrame:
@@ -149,3 +150,8 @@ def fhv_monthly_zone_trips(spark: SparkSession, root: str) -> DataFrame:
 def tip_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
     """Tips as a share of fares per service, month and payment label, from the trip facts."""
     return marts.tip_share_by_payment(trip_facts_plan(spark, root))
+
+
+def dropoff_zone_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue between boroughs per month, from the trip facts."""
+    return marts.dropoff_zone_flows(trip_facts_plan(spark, root))

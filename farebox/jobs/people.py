@@ -17,6 +17,16 @@ def _batch_numbers(persons: DataFrame) -> list[int]:
     return [r[0] for r in persons.select("batch").distinct().orderBy("batch").collect()]
 
 
+def _stored(spark: SparkSession, name: str, persons: DataFrame) -> DataFrame:
+    """The stored table with the columns of ``persons``; one that no batch filled is NULL."""
+    if not spark.catalog.tableExists(name):
+        return persons.limit(0)
+    table = spark.table(name)
+    return table.select(
+        *[F.col(f.name) if f.name in table.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in persons.schema]
+    )
+
+
 def people_append_evolve(spark: SparkSession, root: str) -> DataFrame:
     """Person batches appended in order to a named table whose schema grows with new columns."""
     persons = raw_persons(spark, root)
@@ -25,7 +35,7 @@ def people_append_evolve(spark: SparkSession, root: str) -> DataFrame:
     for b in _batch_numbers(persons):
         batch = people.drop_all_null_columns(persons.where(F.col("batch") == b), optional)
         people.append_batch(spark, name, batch)
-    return spark.table(name).select(*persons.columns)
+    return _stored(spark, name, persons)
 
 
 def people_order() -> list:
@@ -52,4 +62,16 @@ def people_merge_upsert(spark: SparkSession, root: str, buckets: int | None = No
     versions = run_dir(spark, "people-merged")
     for b in _batch_numbers(persons):
         people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", people_order(), versions, buckets)
-    return spark.table(name).select(*persons.columns)
+    return _stored(spark, name, persons)
+
+
+def people_age_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Records and summed ages of the person table, loaded by appending and by merging on id."""
+    loads = {"append": people_append_evolve(spark, root), "merge": people_merge_upsert(spark, root)}
+    totals = [
+        table.agg(F.count(F.lit(1)).alias("records"), F.sum("age").alias("total_age")).select(
+            F.lit(load).alias("load"), "records", "total_age"
+        )
+        for load, table in loads.items()
+    ]
+    return totals[0].union(totals[1])

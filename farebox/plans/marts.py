@@ -47,18 +47,20 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
 def fact_mart_reconciliation(facts: DataFrame, mart: DataFrame) -> DataFrame:
     """Trip counts and total amounts per service and month, from the fact and from the mart.
 
-    Both sides are aggregated to (service, month) before a full outer join,
-    so the join moves only a handful of rows.
+    Both sides are aggregated to (service, month) and then stacked, so a month
+    missing on one side, or a NULL month, is one row and no join is needed.
     """
+    key = ["service_type", "revenue_month"]
     f = facts.groupBy("service_type", month_start("pickup_datetime").alias("revenue_month")).agg(
         F.count("tripid").alias("fact_trips"),
         F.sum("total_amount").cast("decimal(38,9)").alias("fact_total"),
     )
-    m = mart.groupBy("service_type", "revenue_month").agg(
+    m = mart.groupBy(*key).agg(
         F.sum("total_monthly_trips").cast("bigint").alias("mart_trips"),
         F.sum("revenue_monthly_total_amount").cast("decimal(38,9)").alias("mart_total"),
     )
-    joined = f.join(m, ["service_type", "revenue_month"], "full_outer")
+    values = ["fact_trips", "mart_trips", "fact_total", "mart_total"]
+    joined = f.unionByName(m, allowMissingColumns=True).groupBy(*key).agg(*[F.max(v).alias(v) for v in values])
     matches = F.coalesce(
         (F.col("fact_trips") == F.col("mart_trips"))
         & (
@@ -122,5 +124,12 @@ def tip_share_by_payment(facts: DataFrame) -> DataFrame:
         "service_type", month_start("pickup_datetime").alias("revenue_month"), "payment_type_description"
     ).agg(
         F.count(F.lit(1)).alias("trips"),
-        F.try_divide(F.sum("tip_amount"), F.sum("fare_amount")).cast("double").alias("tip_share"),
+        F.try_divide(F.sum("tip_amount").cast("double"), F.sum("fare_amount").cast("double")).alias("tip_share"),
     )
+
+
+def dropoff_zone_flows(facts: DataFrame) -> DataFrame:
+    """Trips and revenue from each pickup borough to each dropoff borough per calendar month."""
+    return facts.groupBy(
+        "pickup_borough", "dropoff_borough", month_start("pickup_datetime").alias("revenue_month")
+    ).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").cast("decimal(38,9)").alias("revenue"))

@@ -489,3 +489,14 @@ SELECT service_type, date_trunc('month', pickup_datetime) AS revenue_month, paym
        CAST(sum(tip_amount) AS DOUBLE) / NULLIF(CAST(sum(fare_amount) AS DOUBLE), 0) AS tip_share
 FROM ({TRIP_FACTS_SQL})
 GROUP BY 1, 2, 3"""
+
+DROPOFF_ZONE_FLOWS_SQL = f"""
+SELECT pickup_borough, dropoff_borough, date_trunc('month', pickup_datetime) AS revenue_month,
+       count(*) AS trips, sum(total_amount) AS revenue
+FROM ({TRIP_FACTS_SQL})
+GROUP BY 1, 2, 3"""
+
+PEOPLE_AGE_TOTALS_SQL = f"""
+SELECT 'append' AS load, count(*) AS records, CAST(sum(age) AS BIGINT) AS total_age FROM person_batches
+UNION ALL
+SELECT 'merge', count(*), CAST(sum(age) AS BIGINT) FROM ({PEOPLE_MERGE_UPSERT_SQL})"""

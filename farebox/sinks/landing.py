@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farebox.operators import bounded_broadcast
+from farebox.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,5 @@ def land_deliveries(spark: SparkSession, lines: DataFrame, landing_path: str) ->
 
 
 def _landed_names(spark: SparkSession, landing_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(landing_path).select("file_name").distinct()
-    except AnalysisException:
-        return None
+    landed = read_if_present(spark, landing_path)
+    return None if landed is None else landed.select("file_name").distinct()

@@ -113,10 +113,10 @@ def merge_batch(
         return spark.table(name).drop(BUCKET_COLUMN)
     _add_new_columns(spark, name, incoming)
     current = spark.table(name)
-    keys = incoming.select(key)
+    keys = batch.select(key)
     if stats["rows"] <= DEFAULT_BROADCAST_ROWS:
         keys = F.broadcast(keys)
-    version = f"{table_location(spark, name)}-v{uuid.uuid4().hex[:12]}"
+    version = _version_path(location_root, name)
     if BUCKET_COLUMN in current.columns:
         _merge_touched_buckets(spark, name, current, incoming, key, keys, version)
     else:
@@ -127,10 +127,15 @@ def merge_batch(
     return spark.table(name).drop(BUCKET_COLUMN)
 
 
+def _version_path(location_root: str, name: str) -> str:
+    """A new folder for one version of a table; its length does not depend on earlier versions."""
+    return f"{location_root.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+
+
 def _create_merge_table(
     spark: SparkSession, name: str, incoming: DataFrame, key: str, location_root: str, buckets: int | None
 ) -> None:
-    path = f"{location_root.rstrip('/')}/{name.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    path = _version_path(location_root, name)
     if buckets:
         rows = incoming.withColumn(BUCKET_COLUMN, key_bucket(key, buckets))
         rows.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)

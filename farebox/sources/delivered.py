@@ -65,7 +65,12 @@ def _parse(text: Column, dtype) -> Column:
     raise TypeError(f"no text parser for {dtype}")
 
 
-def parse_delivered_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The header of every delivery: file_name, arrived_at, header."""
+    return lines.where(F.col("line_no") == 1).select("file_name", "arrived_at", F.col("line").alias("header"))
+
+
+def parse_delivered_lines(lines: DataFrame, schema: StructType, headers: DataFrame | None = None) -> DataFrame:
     """Bind and type every non-empty data line by its file's header.
 
     Returns file_name, line_no, line, arrived_at, ``reason`` (NULL for a good
@@ -73,12 +78,15 @@ def parse_delivered_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     bind by header name; an empty field, a field that does not parse, and a
     missing trailing field are NULL; fields beyond the header are ignored.
 
+    Headers are the deliveries' first lines; pass them as ``headers`` (file_name,
+    arrived_at, header) where ``lines`` may not hold them.
+
     The header-to-field map is built once per line and each field is parsed
     once, so the generated code stays small.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", "arrived_at", F.split(F.col("line"), ",", -1).alias("__header")
-    )
+    if headers is None:
+        headers = header_lines(lines)
+    headers = headers.select("file_name", "arrived_at", F.split("header", ",", -1).alias("__header"))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(bounded_broadcast(headers), ["file_name", "arrived_at"], "inner")
     base = ["file_name", "line_no", "line", "arrived_at"]

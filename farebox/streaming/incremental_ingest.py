@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from farebox.operators import bounded_broadcast
 from farebox.sources import delivered
+from farebox.sources.tables import read_if_present
 
 # Delivered line files: one row per text line of a delivered CSV file.
 LINE_SCHEMA = StructType(
@@ -25,12 +24,10 @@ LINE_SCHEMA = StructType(
 BATCH_COLUMN = "ingest_batch"
 
 
-def _processed_before(spark: SparkSession, ledger_dir: str, batch_id: int) -> DataFrame | None:
-    try:
-        ledger = spark.read.parquet(ledger_dir)
-    except AnalysisException:
-        return None
-    return ledger.where(F.col(BATCH_COLUMN) < batch_id).select("file_name")
+def _earlier(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """What batches before ``batch_id`` wrote to ``folder``; a replayed batch does not see itself."""
+    found = read_if_present(spark, folder)
+    return None if found is None else found.where(F.col(BATCH_COLUMN) < batch_id)
 
 
 def run_incremental_ingest(
@@ -44,29 +41,49 @@ def run_incremental_ingest(
 ) -> DataFrame:
     """Parse and ``transform`` the deliveries that arrived since the last run; append the result.
 
-    The stream's checkpoint records which landing files were read; a ledger of
-    processed file names, kept beside it, makes a repeat delivery of a file
-    add nothing. Output and ledger are written per micro-batch under the
-    batch's id, so a batch replayed after a crash overwrites its own partial
-    output instead of adding to it. Returns the output read back.
+    The stream's checkpoint records which landing files were read. A ledger kept
+    beside it names the delivery taken of every file, with its header, so later
+    deliveries of the file add nothing while further lines of the same delivery,
+    in other landing files or later runs, still do. Lines that come before their
+    header wait for it. Output, ledger and waiting lines are written per
+    micro-batch under the batch's id, so a batch replayed after a crash overwrites
+    its own partial output. Returns the output read back.
     """
     ledger_dir = f"{checkpoint_dir.rstrip('/')}/processed_files"
+    waiting_dir = f"{checkpoint_dir.rstrip('/')}/waiting_lines"
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        seen = _processed_before(spark, ledger_dir, batch_id)
-        lines = batch
-        if seen is not None:
-            lines = lines.join(bounded_broadcast(seen), "file_name", "left_anti")
-        first = delivered.earliest_deliveries(lines)
-        rows = transform(delivered.typed_rows(delivered.parse_delivered_lines(first, schema), schema))
-        rows.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
-        first.select("file_name").distinct().write.mode("overwrite").parquet(
-            f"{ledger_dir}/{BATCH_COLUMN}={batch_id}"
-        )
+        key = ["file_name", "arrived_at"]
+        batch.persist()
+        taken, waiting = _earlier(spark, ledger_dir, batch_id), _earlier(spark, waiting_dir, batch_id)
+        lines, headers = batch.select(*LINE_SCHEMA.fieldNames()), delivered.header_lines(batch)
+        arrivals = lines.select(*key)
+        if taken is not None:
+            headers = headers.union(taken.where("header IS NOT NULL").select(*key, "header"))
+            # What the ledger took comes first, whatever arrives later.
+            known = taken.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+            arrivals = arrivals.join(known, "file_name", "left_anti").unionByName(known)
+        if waiting is not None:
+            last = waiting.agg(F.max(BATCH_COLUMN)).first()[0]
+            if last is not None:
+                lines = lines.unionByName(waiting.where(F.col(BATCH_COLUMN) == last).drop(BATCH_COLUMN))
+        chosen = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        accepted = lines.join(chosen, key, "left_semi")
+        headers = headers.join(chosen, key, "left_semi").groupBy(*key).agg(F.first("header").alias("header"))
+        rows = transform(delivered.typed_rows(delivered.parse_delivered_lines(accepted, schema, headers), schema))
+        part = f"{BATCH_COLUMN}={batch_id}"
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{part}")
+        # The marker row keeps a batch without waiting lines from looking like one that never ran.
+        unheaded = accepted.join(headers, key, "left_anti").select(*LINE_SCHEMA.fieldNames())
+        marker = spark.createDataFrame([(None, None, None, None)], LINE_SCHEMA)
+        unheaded.unionByName(marker).write.mode("overwrite").parquet(f"{waiting_dir}/{part}")
+        ledger = accepted.select(*key).distinct().join(headers, key, "left").where("file_name IS NOT NULL")
+        ledger.write.mode("overwrite").parquet(f"{ledger_dir}/{part}")
+        batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(process)

@@ -106,38 +106,44 @@ def test_external_table_sees_new_files_after_refresh(spark):
     assert tables.refresh_external_table(spark, name).count() == 5
 
 
+# Made-up records: an id twice in a batch, a value that becomes NULL, non-ASCII names and a column that comes later.
+EARLY = [(1, "Åsa", 41, "Lund"), (2, "Bo", 30, "Ystad"), (2, "Bo", 31, "Ystad")]
+LATE = [(2, "Bo", None, "Ystad", "baker"), (3, "Çelik", 52, None, "pilot")]
+EARLY_COLUMNS = "ID bigint, Name string, Age bigint, City string"
+
+
 def test_append_batches_grow_schema(spark):
     name = f"{ensure_database(spark, 'farebox_test')}.people_{uuid.uuid4().hex[:6]}"
-    b1 = spark.createDataFrame([(i, f"Person_{i}", 25 + i, "City_A") for i in range(1, 6)], "ID bigint, Name string, Age bigint, City string")
-    b2 = spark.createDataFrame(
-        [(i, f"Person_{i}", 30 + i, "City_B", f"Job_{i}") for i in range(3, 9)],
-        "ID bigint, Name string, Age bigint, City string, Occupation string",
-    )
-    people.append_batch(spark, name, b1)
-    assert spark.table(name).agg(F.sum("age")).first()[0] == 140
-    out = people.append_batch(spark, name, b2)
-    assert out.count() == 11 and out.agg(F.sum("age")).first()[0] == 353
-    assert out.where("occupation IS NULL").count() == 5
+    people.append_batch(spark, name, spark.createDataFrame(EARLY, EARLY_COLUMNS))
+    assert spark.table(name).agg(F.sum("age")).first()[0] == 102
+    out = people.append_batch(spark, name, spark.createDataFrame(LATE, EARLY_COLUMNS + ", Occupation string"))
+    assert out.count() == 5 and out.agg(F.sum("age")).first()[0] == 154
+    assert out.where("occupation IS NULL").count() == 3
 
 
 @pytest.mark.parametrize("buckets", [None, 4])
 def test_merge_replaces_whole_rows_and_is_idempotent(spark, buckets):
     name = f"{ensure_database(spark, 'farebox_test')}.merged_{uuid.uuid4().hex[:6]}"
     root = scratch()
-    order = [F.col("name").asc_nulls_first()]
-    b1 = spark.createDataFrame([(i, f"Person_{i}", 25 + i, "City_A") for i in range(1, 6)], "ID bigint, Name string, Age bigint, City string")
-    b2 = spark.createDataFrame(
-        [(i, f"Person_{i}", 30 + i, "City_B", f"Job_{i}") for i in range(3, 9)],
-        "ID bigint, Name string, Age bigint, City string, Occupation string",
-    )
-    people.merge_batch(spark, name, b1, "id", order, root, buckets)
-    out = people.merge_batch(spark, name, b2, "id", order, root, buckets)
-    assert out.count() == 8
-    assert out.where("id = 3").first()["age"] == 33
-    assert out.agg(F.sum("age")).first()[0] == 266
-    assert out.where("occupation IS NULL").count() == 2
-    again = sorted(people.merge_batch(spark, name, b2, "id", order, root, buckets).collect())
-    assert again == sorted(out.collect())
+    order = [F.col("age").desc_nulls_last()]
+    late = spark.createDataFrame(LATE, EARLY_COLUMNS + ", Occupation string")
+    people.merge_batch(spark, name, spark.createDataFrame(EARLY, EARLY_COLUMNS), "id", order, root, buckets)
+    assert spark.table(name).where("id = 2").first()["age"] == 31
+    out = people.merge_batch(spark, name, late, "id", order, root, buckets)
+    columns = ["id", "name", "age", "city", "occupation"]
+    expected = [(1, "Åsa", 41, "Lund", None), *LATE]
+    assert sorted((tuple(r) for r in out.select(columns).collect()), key=lambda r: r[0]) == expected
+    again = people.merge_batch(spark, name, late, "id", order, root, buckets).select(columns).collect()
+    assert sorted((tuple(r) for r in again), key=lambda r: r[0]) == expected
+
+
+def test_many_merges_keep_the_folder_name_short(spark):
+    name = f"{ensure_database(spark, 'farebox_test')}.merged_{uuid.uuid4().hex[:6]}"
+    root, lengths = scratch(), set()
+    for i in range(20):
+        people.merge_batch(spark, name, spark.createDataFrame([(i, "a")], "id bigint, name string"), "id", ["name"], root)
+        lengths.add(len(people.table_location(spark, name)))
+    assert spark.table(name).count() == 20 and len(lengths) == 1
 
 
 def test_merge_rejects_null_key_and_keeps_table(spark):

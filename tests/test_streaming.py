@@ -75,3 +75,24 @@ def test_stream_state_partitions_leave_session_setting_alone(spark, small_root):
     offsets = sorted(glob.glob(os.path.join(ckpt, "offsets", "[0-9]*")))
     meta = json.loads(open(offsets[0]).read().splitlines()[1])
     assert meta["conf"]["spark.sql.shuffle.partitions"] == "3"
+
+
+def test_delivery_split_over_files_and_runs_loses_nothing(spark):
+    header = ",".join(GREEN_TRIPS.fieldNames())
+
+    def trip(vendor):
+        values = [str(vendor), "2019-01-05 10:00:00", "2019-01-05 10:10:00", "N", "1", "7", "8", "1", "1.5"]
+        return ",".join(values + ["5.0"] * 8 + ["1", "1", ""])
+
+    whole = _delivery(spark, "green_tripdata_2019-01.000.csv.gz", dt.datetime(2019, 2, 1), [header, *map(trip, range(1, 7))])
+    repeat = _delivery(spark, "green_tripdata_2019-01.000.csv.gz", dt.datetime(2019, 2, 9), [header, trip(9)])
+    # The header line comes last; the pieces land in two runs.
+    pieces = [whole.where("line_no > 4"), whole.where("line_no between 2 and 4"), repeat, whole.where("line_no = 1")]
+    for most in (None, 1):
+        base = tempfile.mkdtemp(prefix="farebox-ingest-")
+        landing, ckpt, out = (os.path.join(base, p) for p in ("landing", "ckpt", "out"))
+        for run in (pieces[:2], pieces[2:]):
+            for piece in run:
+                piece.coalesce(1).write.mode("append").parquet(landing)
+            got = run_incremental_ingest(spark, landing, ckpt, out, GREEN_TRIPS, cleaning.clean_green, most)
+        assert sorted(r["vendor_id"] for r in got.collect()) == [1, 2, 3, 4, 5, 6]
