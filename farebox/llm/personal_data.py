@@ -197,11 +197,17 @@ def as_text(spans: str):
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Replace every span of ``found`` in the texts of ``docs`` by its kind in angle brackets."""
-    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("id_"), F.col("text_hash").alias("hash_"), "spans").distinct()
+    if clashing := {"__id", "__hash", "__spans"} & set(docs.columns):
+        raise ValueError(f"columns {sorted(clashing)} are reserved")
+    spans = (
+        found.where(F.size("spans") > 0)
+        .select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("spans").alias("__spans"))
+        .distinct()
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text_at, spans_at = batch.schema.names.index("text"), batch.schema.names.index("spans_")
+            text_at, spans_at = batch.schema.names.index("text"), batch.schema.names.index("__spans")
             texts = []
             for text, marked in zip(batch.column(text_at).to_pylist(), batch.column(spans_at).to_pylist()):
                 parts, at = [], 0
@@ -211,7 +217,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
                     at = max(at, span["end"])
                 texts.append("".join(parts) + text[at:] if marked else text)
             columns = [pa.array(texts, pa.string()) if i == text_at else c for i, c in enumerate(batch.columns) if i != spans_at]
-            yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "spans_"])
+            yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "__spans"])
 
-    marked = docs.join(spans, (F.col("doc_id") == F.col("id_")) & (F.xxhash64("text") == F.col("hash_")), "left")
-    return marked.select(*[docs[c] for c in docs.columns], F.col("spans").alias("spans_")).mapInArrow(run, docs.schema)
+    marked = docs.join(spans, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
+    return marked.select(*docs.columns, "__spans").mapInArrow(run, docs.schema)
