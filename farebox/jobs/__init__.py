@@ -66,6 +66,7 @@ from farebox.jobs.ingest import (
     green_etl_fan_out,
     land_monthly_files_once,
     CSV_TABLE_OPTIONS,
+    scan_csv_groups_inferred,
     scan_csv_inferred,
     scan_fhv_csv_typed,
     scan_fhv_csv_strings,
@@ -152,6 +153,7 @@ __all__ = [
     "people_order",
     "pickup_locations_in_date_range",
     "rewrite_pickup_days",
+    "scan_csv_groups_inferred",
     "scan_csv_inferred",
     "scan_fhv_csv_strings",
     "scan_fhv_csv_typed",

@@ -112,6 +112,14 @@ def scan_csv_inferred(spark: SparkSession, csv_dir: str) -> DataFrame:
     return csv.read_csv_inferred(spark, csv_dir)
 
 
+def scan_csv_groups_inferred(spark: SparkSession, csv_dirs: list[str]) -> DataFrame:
+    """Folders of CSV files with different headers as one table, bound by column name.
+
+    Types are inferred per folder; a column inferred differently is text.
+    """
+    return csv.union_by_name([csv.read_csv_inferred(spark, d) for d in csv_dirs])
+
+
 def scan_fhv_csv_typed(spark: SparkSession, csv_dir: str) -> DataFrame:
     """For-hire CSV files read with the declared schema; unparseable cells are NULL."""
     return csv.read_csv_typed(spark, csv_dir, FHV_TRIPS).select(*FHV_TRIPS.fieldNames())

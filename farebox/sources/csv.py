@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.functions.columns import TIMESTAMP_TEXT
@@ -48,3 +49,17 @@ def read_csv_typed(
 def read_csv_strings(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str] | None = None) -> DataFrame:
     """Headed CSV with every column as text exactly as written; empty fields are NULL."""
     return _drop_folder_columns(_reader(spark).csv(paths), columns)
+
+
+def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name, whatever its case; a missing column is NULL, one of several types is text."""
+    types: dict[str, set[str]] = {}
+    for t in tables:
+        for name, dtype in t.dtypes:
+            types.setdefault(name.lower(), set()).add(dtype)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    aligned = [t.withColumns({n: F.col(n).cast("string") for n in t.columns if n.lower() in mixed}) for t in tables]
+    out = aligned[0]
+    for t in aligned[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
