@@ -9,13 +9,15 @@ task, so large gzip inputs should be repartitioned after reading.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.columns import TIMESTAMP_TEXT
+from farebox.sources import delivered
 
 _NO_QUOTE = "\u0000"
 
@@ -30,25 +32,36 @@ def _reader(spark: SparkSession, ts_format: str = TIMESTAMP_TEXT):
     )
 
 
-def _drop_folder_columns(df: DataFrame, keep: Sequence[str] | None) -> DataFrame:
-    return df if keep is None else df.select(*keep)
-
-
 def read_csv_inferred(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Headed CSV with column types inferred from the data (one extra pass over the files)."""
     return _reader(spark).option("inferSchema", True).option("preferDate", False).csv(paths)
 
 
-def read_csv_typed(
-    spark: SparkSession, paths: Sequence[str] | str, schema: StructType, ts_format: str = TIMESTAMP_TEXT
-) -> DataFrame:
-    """Headed CSV bound to a declared schema by position; unparseable cells become NULL."""
-    return _reader(spark, ts_format).schema(schema).csv(paths)
+def read_csv_typed(spark: SparkSession, paths: Sequence[str] | str, schema: StructType) -> DataFrame:
+    """Headed CSV bound to a declared schema by each file's header; unparseable cells become NULL.
+
+    Spark's own reader binds a declared schema by position, so files whose columns
+    stand in another order would be read wrongly. Here the first line of each file
+    names its fields. Every other line that is not empty gives a row.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz").alias("arrived_at"),
+    )
+    headers = (
+        lines.where("block = 0").groupBy("file_name", "arrived_at").agg(F.min_by("line", "place").alias("header"))
+    )
+    named = lines.join(headers.select("file_name", "header"), "file_name").where("line <> header")
+    data = named.select("file_name", F.lit(2).cast("long").alias("line_no"), "line", "arrived_at")
+    return delivered.typed_rows(delivered.parse_delivered_lines(data, schema, headers), schema)
 
 
-def read_csv_strings(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Headed CSV with every column as text exactly as written; empty fields are NULL."""
-    return _drop_folder_columns(_reader(spark).csv(paths), columns)
+def read_csv_strings(spark: SparkSession, paths: Sequence[str] | str, columns: Sequence[str]) -> DataFrame:
+    """Headed CSV with the named columns as text exactly as written; empty fields are NULL."""
+    return read_csv_typed(spark, paths, StructType([StructField(c, StringType()) for c in columns]))
 
 
 def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:

@@ -73,3 +73,13 @@ def test_command_line_runs_a_job_and_writes_its_result(spark, small_root):
     out = os.path.join(tempfile.mkdtemp(prefix="farebox-cli-"), "zones")
     assert main(["zone_pickup_counts", small_root, "--output", out]) == 0
     assert spark.read.parquet(out).count() == jobs.zone_pickup_counts(spark, small_root).count()
+
+
+def test_csv_columns_bind_by_each_files_header(spark, tmp_path):
+    # Made-up files: the second has its location columns swapped and a line of spaces only.
+    names = FHV_TRIPS.fieldNames()
+    swapped = [*names[:3], names[4], names[3], *names[5:]]
+    (tmp_path / "a.csv").write_text(",".join(names) + "\nB1,,,7,8,,\n")
+    (tmp_path / "b.csv").write_text(",".join(swapped) + "\nB2,,,8,7,,\n   \n\n")
+    rows = {r[0]: tuple(r)[3:5] for r in read_csv_typed(spark, str(tmp_path), FHV_TRIPS).select(names).collect()}
+    assert rows == {"B1": (7, 8), "B2": (7, 8), "   ": (None, None)}
