@@ -21,6 +21,10 @@ from farebox.jobs.models import (
     fhv_monthly_zone_trips,
     tip_share_by_payment,
     dropoff_zone_flows,
+    zone_demand_profile,
+    zone_travel_times,
+    trip_load_funnel,
+    build_all_models,
     fact_mart_reconciliation,
     monthly_trips_by_service,
     monthly_revenue_by_borough,
@@ -84,12 +88,14 @@ from farebox.jobs.layouts import (
     expire_old_partitions,
     table_replace,
     table_partition_cluster,
+    monthly_clustered_trips,
     external_table_parquet,
     layout_comparison,
     RAW_TABLES,
     list_namespace_tables,
 )
 from farebox.jobs.people import (
+    ingest_person_records,
     people_age_totals,
     people_append_evolve,
     people_order,
@@ -106,6 +112,7 @@ __all__ = [
     "apply_with_checks",
     "approx_distinct_pickup_locations",
     "assert_clean",
+    "build_all_models",
     "check_not_null_vendor",
     "check_payment_codes",
     "check_positive_cleaning",
@@ -133,6 +140,7 @@ __all__ = [
     "guarded_partition_scan",
     "hourly_service_revenue",
     "hourly_zone_revenue",
+    "ingest_person_records",
     "land_monthly_files_once",
     "layout_comparison",
     "least_frequent_zones",
@@ -140,6 +148,7 @@ __all__ = [
     "load_for_date",
     "load_partitions",
     "longest_trip",
+    "monthly_clustered_trips",
     "monthly_revenue_by_borough",
     "monthly_trips_by_service",
     "monthly_zone_revenue",
@@ -169,10 +178,13 @@ __all__ = [
     "tip_share_by_payment",
     "trip_facts",
     "trip_facts_plan",
+    "trip_load_funnel",
     "trip_timestamp_anomalies",
     "trips_on_day",
     "zero_fare_count",
+    "zone_demand_profile",
     "zone_dimension",
     "zone_pickup_counts",
     "zone_skew_report",
+    "zone_travel_times",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import strictly_positive
-from farebox.jobs.inputs import raw_green, raw_yellow, raw_zones
+from farebox.jobs.inputs import raw_green, raw_yellow, raw_zones, store_table
 from farebox.jobs.models import trip_facts_plan
 from farebox.operators import bounded_broadcast
 from farebox.plans import cleaning, staging, zones
@@ -161,15 +161,19 @@ def staging_tests(spark: SparkSession, root: str) -> list[QualityTest]:
 
 
 def staging_quality_report(spark: SparkSession, root: str, stop_on_error: bool = False) -> DataFrame:
-    """Each staging test's failure count, severity and status.
+    """The stored report of a staging test run: each test's failure count, severity and status.
 
-    With ``stop_on_error`` every result is logged first and the run then stops
-    with :class:`farebox.quality.QualityError` if an 'error' test failed;
-    otherwise the report is returned for the caller to act on.
+    The run stops with :class:`farebox.quality.QualityError` if an 'error' test
+    failed, after every result is logged and stored. The error is passed on with
+    ``stop_on_error``; otherwise the report is returned all the same.
     """
-    report = run_suite(spark, staging_tests(spark, root))
-    if stop_on_error:
+    report = store_table(run_suite(spark, staging_tests(spark, root)), "staging_quality_report")
+    try:
         enforce(report)
+    except QualityError as error:
+        if stop_on_error:
+            raise
+        log.error("%s", error)
     return report
 
 

@@ -112,6 +112,26 @@ def table_partition_cluster(spark: SparkSession, root: str, name: str = "green_t
     return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "pickup_date", "PULocationID")
 
 
+def monthly_clustered_trips(
+    spark: SparkSession,
+    root: str,
+    grain: str = "month",
+    cluster_by: tuple[str, ...] = ("VendorID", "PULocationID"),
+    name: str = "yellow_trips_by_period",
+) -> DataFrame:
+    """Yellow trips in a managed table partitioned by pickup period, ordered by ``cluster_by`` in each file.
+
+    ``grain`` is 'day', 'month' or 'year'; take the coarsest that still prunes
+    well, since partitions far below a gigabyte cost more to list than they save.
+    """
+    day = F.to_date("tpep_pickup_datetime")
+    periods = {"day": day, "month": F.trunc(day, "month"), "year": F.trunc(day, "year")}
+    if grain not in periods:
+        raise ValueError(f"grain must be one of {sorted(periods)}, not {grain!r}")
+    df = raw_yellow(spark, root).withColumn("pickup_period", periods[grain])
+    return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "pickup_period", *cluster_by)
+
+
 def external_table_parquet(spark: SparkSession, root: str, name: str = "green_trips_external") -> DataFrame:
     """The green trip Parquet files named as an unmanaged table; nothing is copied."""
     from farebox.sources import table_path

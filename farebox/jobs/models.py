@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox import operators as ops
 from farebox.jobs.inputs import raw_fhv, raw_green, raw_yellow, raw_zones, store_table
-from farebox.plans import bases, facts, marts, revenue, staging, zones
+from farebox.plans import bases, demand, facts, funnel, marts, revenue, staging, zones
 
 
 def stage_green_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -155,3 +155,43 @@ def tip_share_by_payment(spark: SparkSession, root: str) -> DataFrame:
 def dropoff_zone_flows(spark: SparkSession, root: str) -> DataFrame:
     """Trips and revenue between boroughs per month, from the trip facts."""
     return marts.dropoff_zone_flows(trip_facts_plan(spark, root))
+
+
+def zone_demand_profile(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
+    """Mean taxi pickups per location, weekday and hour over a year, from the trip facts."""
+    return demand.zone_demand_profile(trip_facts_plan(spark, root), year)
+
+
+def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of travel minutes between locations, from the trip facts."""
+    return demand.zone_travel_times(trip_facts_plan(spark, root))
+
+
+def trip_load_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Raw trips per service and month, and how many each step before the fact tables drops."""
+    raw = {"Green": raw_green(spark, root), "Yellow": raw_yellow(spark, root), "FHV": raw_fhv(spark, root)}
+    stage = {"Green": staging.stage_green, "Yellow": staging.stage_yellow, "FHV": staging.stage_fhv}
+    staged = {service: stage[service](df) for service, df in raw.items()}
+    return funnel.trip_load_funnel(raw, staged, zones.zone_dimension(raw_zones(spark, root)))
+
+
+def build_all_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build every model once, each after those it reads; one row per model with its stored size.
+
+    Staged models become views; the dimension, facts and mart become tables that
+    replace earlier ones.
+    """
+    green, yellow, for_hire = (stage(spark, root) for stage in (stage_green_trips, stage_yellow_trips, stage_fhv_trips))
+    dimension = zone_dimension(spark, root)
+    trips = store_table(facts.trip_facts(green, yellow, dimension), "fact_trips")
+    models = {
+        "stage_green_trips": ("view", spark.table("stg_green_tripdata")),
+        "stage_yellow_trips": ("view", spark.table("stg_yellow_tripdata")),
+        "stage_fhv_trips": ("view", spark.table("stg_fhv_tripdata")),
+        "zone_dimension": ("table", dimension),
+        "trip_facts": ("table", trips),
+        "fhv_facts": ("table", store_table(facts.fhv_facts(for_hire, dimension), "fact_fhv_trips")),
+        "monthly_zone_revenue": ("table", store_table(marts.monthly_zone_revenue(trips), "dm_monthly_zone_revenue")),
+    }
+    sizes = [(model, kind, stored.count()) for model, (kind, stored) in models.items()]
+    return spark.createDataFrame(sizes, "model string, materialized string, row_count bigint")

@@ -7,10 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.jobs.inputs import raw_persons
+from farebox.jobs.inputs import raw_persons, store_table
 from farebox.jobs.layouts import DATABASE
 from farebox.session import ensure_database, run_dir
 from farebox.sinks import people
+from farebox.sources.records import read_records
+
+# Columns a person table always has, whatever the records hold.
+PERSON_COLUMNS = {"id": "bigint", "name": "string", "age": "bigint", "city": "string", "occupation": "string"}
 
 
 def _batch_numbers(persons: DataFrame) -> list[int]:
@@ -75,3 +79,16 @@ def people_age_totals(spark: SparkSession, root: str) -> DataFrame:
         for load, table in loads.items()
     ]
     return totals[0].union(totals[1])
+
+
+def ingest_person_records(spark: SparkSession, path: str, name: str = "person_records") -> DataFrame:
+    """Load the JSON-lines person records under ``path`` into a table, replacing an earlier load.
+
+    Columns come from the fields of all records, in lower case. The person columns
+    are there even if no record has the field; other fields add columns after them.
+    """
+    records = read_records(spark, path)
+    known = [
+        (F.col(c) if c in records.columns else F.lit(None)).cast(kind).alias(c) for c, kind in PERSON_COLUMNS.items()
+    ]
+    return store_table(records.select(*known, *[c for c in records.columns if c not in PERSON_COLUMNS]), name)

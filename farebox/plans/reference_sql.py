@@ -500,3 +500,67 @@ PEOPLE_AGE_TOTALS_SQL = f"""
 SELECT 'append' AS load, count(*) AS records, CAST(sum(age) AS BIGINT) AS total_age FROM person_batches
 UNION ALL
 SELECT 'merge', count(*), CAST(sum(age) AS BIGINT) FROM ({PEOPLE_MERGE_UPSERT_SQL})"""
+
+ZONE_DEMAND_PROFILE_SQL = f"""
+WITH trips AS (
+  SELECT pickup_locationid AS locationid, isodow(pickup_datetime) AS weekday, hour(pickup_datetime) AS hour
+  FROM ({TRIP_FACTS_SQL}) WHERE year(pickup_datetime) = 2019
+), days AS (
+  SELECT isodow(d) AS weekday, count(*) AS n
+  FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2020-01-01', INTERVAL 1 DAY) t(d) GROUP BY 1
+), grid AS (
+  SELECT locationid, weekday, n, hour
+  FROM (SELECT DISTINCT locationid FROM trips), days, range(24) h(hour)
+), counts AS (SELECT locationid, weekday, hour, count(*) AS trips FROM trips GROUP BY ALL)
+SELECT g.locationid, g.weekday, g.hour, coalesce(c.trips, 0) AS trips, coalesce(c.trips, 0) / CAST(g.n AS DOUBLE) AS mean_trips
+FROM grid g LEFT JOIN counts c USING (locationid, weekday, hour)"""
+
+ZONE_TRAVEL_TIMES_SQL = f"""
+WITH timed AS (
+  SELECT *, (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 6e7 AS minutes
+  FROM ({TRIP_FACTS_SQL}) WHERE dropoff_datetime > pickup_datetime
+)
+SELECT pickup_locationid, dropoff_locationid, any_value(pickup_zone) AS pickup_zone, any_value(dropoff_zone) AS dropoff_zone,
+       count(*) AS trips, quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
+FROM timed GROUP BY 1, 2"""
+
+
+def _funnel(service: str, table: str, pickup: str, facts: str) -> str:
+    taxi = service != "FHV"
+    key = f"CASE WHEN VendorID IS NOT NULL THEN struct_pack(v := VendorID, p := {pickup}) END"
+    repeated = f"count(VendorID) - count(DISTINCT {key})" if taxi else "0"
+    return f"""
+SELECT '{service}' AS service_type, r.pickup_month, raw_rows, no_vendor, repeated, outside_year,
+       raw_rows - no_vendor - repeated - outside_year - coalesce(n, 0) AS unknown_zone, coalesce(n, 0) AS fact_rows
+FROM (
+  SELECT date_trunc('month', {pickup}) AS pickup_month, count(*) AS raw_rows,
+         {'count(*) - count(VendorID)' if taxi else '0'} AS no_vendor, {repeated} AS repeated,
+         {'0' if taxi else f'sum(CASE WHEN year({pickup}) = 2019 THEN 0 ELSE 1 END)'} AS outside_year
+  FROM {table} GROUP BY 1
+) r LEFT JOIN (
+  SELECT date_trunc('month', pickup_datetime) AS pickup_month, count(*) AS n FROM ({facts}) GROUP BY 1
+) f ON r.pickup_month IS NOT DISTINCT FROM f.pickup_month"""
+
+
+TRIP_LOAD_FUNNEL_SQL = " UNION ALL ".join(
+    [
+        _funnel("Green", "green_trips", "lpep_pickup_datetime", f"SELECT * FROM ({TRIP_FACTS_SQL}) WHERE service_type = 'Green'"),
+        _funnel("Yellow", "yellow_trips", "tpep_pickup_datetime", f"SELECT * FROM ({TRIP_FACTS_SQL}) WHERE service_type = 'Yellow'"),
+        _funnel("FHV", "fhv_trips", "pickup_datetime", FHV_FACTS_SQL),
+    ]
+)
+
+BUILD_ALL_MODELS_SQL = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, '{kind}' AS materialized, count(*) AS row_count FROM ({sql})"
+    for model, kind, sql in (
+        ("stage_green_trips", "view", STAGED_GREEN_TRIPS_SQL),
+        ("stage_yellow_trips", "view", STAGED_YELLOW_TRIPS_SQL),
+        ("stage_fhv_trips", "view", STAGED_FHV_TRIPS_SQL),
+        ("zone_dimension", "table", ZONE_DIMENSION_SQL),
+        ("trip_facts", "table", TRIP_FACTS_SQL),
+        ("fhv_facts", "table", FHV_FACTS_SQL),
+        ("monthly_zone_revenue", "table", MONTHLY_ZONE_REVENUE_SQL),
+    )
+)
+
+MONTHLY_CLUSTERED_TRIPS_SQL = "SELECT *, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_period FROM yellow_trips"

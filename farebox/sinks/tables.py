@@ -17,13 +17,13 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def partitioned_clustered_table(df: DataFrame, name: str, partition_by: str, cluster_by: str) -> DataFrame:
-    """Store ``df`` as a managed table partitioned by one column, ordered by another inside each file.
+def partitioned_clustered_table(df: DataFrame, name: str, partition_by: str, *cluster_by: str) -> DataFrame:
+    """Store ``df`` as a managed table partitioned by one column, ordered by others inside each file.
 
-    Ordering by the cluster column within each partition's files gives tight
+    Ordering by the cluster columns, first column first, within each partition's files gives tight
     Parquet min/max statistics, so filters on it skip row groups.
     """
-    out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, cluster_by)
+    out = df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
     out.write.mode("overwrite").format("parquet").partitionBy(partition_by).saveAsTable(name)
     return df.sparkSession.table(name)
 

@@ -43,6 +43,10 @@ CASES = {
     "trip_timestamp_anomalies": ref.TRIP_TIMESTAMP_ANOMALIES_SQL,
     "fhv_monthly_zone_trips": ref.FHV_MONTHLY_ZONE_TRIPS_SQL,
     "tip_share_by_payment": ref.TIP_SHARE_BY_PAYMENT_SQL,
+    "zone_demand_profile": ref.ZONE_DEMAND_PROFILE_SQL,
+    "zone_travel_times": ref.ZONE_TRAVEL_TIMES_SQL,
+    "trip_load_funnel": ref.TRIP_LOAD_FUNNEL_SQL,
+    "build_all_models": ref.BUILD_ALL_MODELS_SQL,
 }
 
 

@@ -21,6 +21,7 @@ CASES = {
     "expire_old_partitions": ref.EXPIRE_OLD_PARTITIONS_SQL,
     "table_replace": ref.TABLE_REPLACE_SQL,
     "table_partition_cluster": ref.TABLE_PARTITION_CLUSTER_SQL,
+    "monthly_clustered_trips": ref.MONTHLY_CLUSTERED_TRIPS_SQL,
     "external_table_parquet": ref.EXTERNAL_TABLE_PARQUET_SQL,
     "layout_comparison": ref.LAYOUT_COMPARISON_SQL,
     "list_namespace_tables": ref.LIST_NAMESPACE_TABLES_SQL,
