@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from farebox.plans import cleaning
 from farebox.session import ensure_database, run_dir
 from farebox.sinks import files as file_sinks
 from farebox.sinks import tables
+from farebox.sinks.tables import load_partitions
 
 
 def _clean_green_folder(spark: SparkSession, root: str, path: str) -> None:
@@ -41,41 +40,28 @@ def guarded_partition_scan(
     return file_sinks.guarded_read(spark, path, "lpep_pickup_date", first, last)
 
 
-def partition_by_pickup_day(spark: SparkSession, root: str) -> DataFrame:
-    """Yellow trips stored with one partition per pickup date."""
-    path = f"{run_dir(spark, 'yellow-by-day')}/trips"
+def partition_by_pickup_day(spark: SparkSession, root: str, name: str = "yellow_trips_by_day") -> DataFrame:
+    """Yellow trips in a managed table with one partition per pickup date, replacing an earlier load."""
     df = raw_yellow(spark, root).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
-    file_sinks.write_partitioned(df, path, ["pickup_date"], replace="all")
-    return spark.read.parquet(path)
+    return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "pickup_date")
 
 
 def partition_by_location_range(
-    spark: SparkSession, root: str, lo: int = 0, hi: int = 270, step: int = 10
+    spark: SparkSession, root: str, lo: int = 0, hi: int = 270, step: int = 10, name: str = "yellow_trips_by_location"
 ) -> DataFrame:
-    """Yellow trips stored by fixed-width pickup location ranges; NULL and out-of-range ids apart."""
-    path = f"{run_dir(spark, 'yellow-by-location')}/trips"
+    """Yellow trips in a managed table by fixed-width pickup location ranges.
+
+    NULL ids have a partition of their own, as do ids outside [lo, hi).
+    """
     df = raw_yellow(spark, root).withColumn("location_bucket", file_sinks.range_bucket("PULocationID", lo, hi, step))
-    file_sinks.write_partitioned(df, path, ["location_bucket"], replace="all")
-    # Folder names carry no type; the bucket is read back as the bigint it was written as.
-    return spark.read.parquet(path).withColumn("location_bucket", F.col("location_bucket").cast("bigint"))
+    return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "location_bucket")
 
 
-def _load_date_table(spark: SparkSession, root: str) -> str:
-    name = f"{ensure_database(spark, DATABASE)}.trip_lines_{uuid.uuid4().hex[:8]}"
+def _load_date_table(spark: SparkSession, root: str, name: str) -> str:
+    full_name = f"{ensure_database(spark, DATABASE)}.{name}"
     lines = raw_lines(spark, root).withColumn("load_date", F.to_date("arrived_at"))
-    load_partitions(lines, name, "load_date")
-    return name
-
-
-def load_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
-    """Load ``df`` into table ``name`` partitioned by ``partition_by``; each loaded value's partition is replaced."""
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(name):
-        df.hint("rebalance", partition_by).write.format("parquet").partitionBy(partition_by).saveAsTable(name)
-    else:
-        cols = spark.table(name).columns
-        tables.overwrite_partitions(df.select(*cols).hint("rebalance", partition_by), name)
-    return spark.table(name)
+    tables.partitioned_clustered_table(lines, full_name, "load_date")
+    return full_name
 
 
 def load_for_date(df: DataFrame, name: str, load_date: str, column: str = "load_date") -> DataFrame:
@@ -86,17 +72,17 @@ def load_for_date(df: DataFrame, name: str, load_date: str, column: str = "load_
 def partition_by_load_date(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines stored with one partition per load date (the arrival's date).
 
-    All deliveries load in one write: dynamic partition overwrite replaces each
-    load date's partition exactly as one :func:`load_for_date` call per date would.
+    All deliveries load in one write, which replaces an earlier table; later ones
+    can follow one by one through :func:`load_for_date`.
     """
-    return spark.table(_load_date_table(spark, root))
+    return spark.table(_load_date_table(spark, root, "trip_lines_by_load_date"))
 
 
 def expire_old_partitions(
     spark: SparkSession, root: str, days: int = 3, as_of: str = "2020-01-14"
 ) -> DataFrame:
     """The load-date table after dropping partitions older than ``as_of - days``."""
-    name = _load_date_table(spark, root)
+    name = _load_date_table(spark, root, "recent_trip_lines")
     tables.expire_partitions(spark, name, "load_date", as_of, days)
     return spark.table(name)
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import raw_persons, store_table
 from farebox.jobs.layouts import DATABASE
-from farebox.session import ensure_database, run_dir
+from farebox.session import ensure_database, quoted, run_dir
 from farebox.sinks import people
 from farebox.sources.records import read_records
 
@@ -21,6 +19,13 @@ def _batch_numbers(persons: DataFrame) -> list[int]:
     return [r[0] for r in persons.select("batch").distinct().orderBy("batch").collect()]
 
 
+def _new_table(spark: SparkSession, name: str) -> str:
+    """The full name of a person table, with any earlier load taken out of the catalog."""
+    full_name = f"{ensure_database(spark, DATABASE)}.{name}"
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(full_name)}")
+    return full_name
+
+
 def _stored(spark: SparkSession, name: str, persons: DataFrame) -> DataFrame:
     """The stored table with the columns of ``persons``; one that no batch filled is NULL."""
     if not spark.catalog.tableExists(name):
@@ -34,7 +39,7 @@ def _stored(spark: SparkSession, name: str, persons: DataFrame) -> DataFrame:
 def people_append_evolve(spark: SparkSession, root: str) -> DataFrame:
     """Person batches appended in order to a named table whose schema grows with new columns."""
     persons = raw_persons(spark, root)
-    name = f"{ensure_database(spark, DATABASE)}.people_{uuid.uuid4().hex[:8]}"
+    name = _new_table(spark, "people_appended")
     optional = [c for c in persons.columns if c not in ("id", "batch", "loaded_at")]
     for b in _batch_numbers(persons):
         batch = people.drop_all_null_columns(persons.where(F.col("batch") == b), optional)
@@ -62,7 +67,7 @@ def people_merge_upsert(spark: SparkSession, root: str, buckets: int | None = No
     gigabyte, since a merge rewrites whole buckets.
     """
     persons = raw_persons(spark, root)
-    name = f"{ensure_database(spark, DATABASE)}.people_merged_{uuid.uuid4().hex[:8]}"
+    name = _new_table(spark, "people_merged")
     versions = run_dir(spark, "people-merged")
     for b in _batch_numbers(persons):
         people.merge_batch(spark, name, persons.where(F.col("batch") == b), "id", people_order(), versions, buckets)

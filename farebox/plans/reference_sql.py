@@ -406,7 +406,8 @@ SELECT * FROM ({CLEAN_GREEN_TRIPS_SQL}) WHERE lpep_pickup_date BETWEEN DATE '201
 PARTITION_BY_PICKUP_DAY_SQL = "SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM yellow_trips"
 PARTITION_BY_LOCATION_RANGE_SQL = """
 SELECT *, CAST(CASE WHEN PULocationID >= 0 AND PULocationID < 270
-                    THEN 0 + 10 * floor((PULocationID - 0) / 10) END AS BIGINT) AS location_bucket
+                    THEN 0 + 10 * floor((PULocationID - 0) / 10)
+                    WHEN PULocationID IS NOT NULL THEN -10 END AS BIGINT) AS location_bucket
 FROM yellow_trips"""
 TABLE_REPLACE_SQL = "SELECT * FROM green_trips"
 EXTERNAL_TABLE_PARQUET_SQL = "SELECT * FROM green_trips"
@@ -564,3 +565,9 @@ BUILD_ALL_MODELS_SQL = " UNION ALL ".join(
 )
 
 MONTHLY_CLUSTERED_TRIPS_SQL = "SELECT *, CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_period FROM yellow_trips"
+
+INCREMENTAL_MONTHLY_REVENUE_SQL = f"""
+WITH green_trips AS (
+  SELECT {_cols(GREEN_CSV_TYPES)} FROM ({_parsed_lines('green', GREEN_CSV_TYPES)}) WHERE reason IS NULL
+)
+SELECT * FROM ({MONTHLY_ZONE_REVENUE_SQL}) WHERE service_type = 'Green'"""

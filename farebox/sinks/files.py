@@ -57,11 +57,11 @@ def write_even_files(df: DataFrame, path: str, files: int) -> None:
 
 
 def range_bucket(c: str | Column, lo: int, hi: int, step: int) -> Column:
-    """Lower bound of the fixed-width range holding ``c``; NULL outside [lo, hi) and for NULL."""
+    """Lower bound of the fixed-width range holding ``c``; NULL for NULL, ``lo - step`` outside [lo, hi)."""
     c = F.col(c) if isinstance(c, str) else c
     inside = (c >= F.lit(lo)) & (c < F.lit(hi))
     bucket = F.lit(lo) + F.lit(step) * F.floor((c - F.lit(lo)) / F.lit(step))
-    return F.when(inside, bucket.cast("bigint"))
+    return F.when(inside, bucket.cast("bigint")).when(c.isNotNull(), F.lit(lo - step).cast("bigint"))
 
 
 def guarded_read(

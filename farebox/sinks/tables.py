@@ -100,3 +100,14 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.catalog.refreshTable(name)
+
+
+def load_partitions(df: DataFrame, name: str, partition_by: str) -> DataFrame:
+    """Load ``df`` into table ``name`` partitioned by ``partition_by``; each loaded value's partition is replaced."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        df.hint("rebalance", partition_by).write.format("parquet").partitionBy(partition_by).saveAsTable(name)
+    else:
+        cols = spark.table(name).columns
+        overwrite_partitions(df.select(*cols).hint("rebalance", partition_by), name)
+    return spark.table(name)

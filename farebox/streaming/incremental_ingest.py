@@ -38,6 +38,7 @@ def run_incremental_ingest(
     schema: StructType,
     transform: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
+    rejected_dir: str | None = None,
 ) -> DataFrame:
     """Parse and ``transform`` the deliveries that arrived since the last run; append the result.
 
@@ -47,7 +48,9 @@ def run_incremental_ingest(
     in other landing files or later runs, still do. Lines that come before their
     header wait for it. Output, ledger and waiting lines are written per
     micro-batch under the batch's id, so a batch replayed after a crash overwrites
-    its own partial output. Returns the output read back.
+    its own partial output. Values that do not parse become NULL; with
+    ``rejected_dir`` their lines go there instead, with a reason. Returns the
+    output read back.
     """
     ledger_dir = f"{checkpoint_dir.rstrip('/')}/processed_files"
     waiting_dir = f"{checkpoint_dir.rstrip('/')}/waiting_lines"
@@ -74,9 +77,12 @@ def run_incremental_ingest(
         chosen = arrivals.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
         accepted = lines.join(chosen, key, "left_semi")
         headers = headers.join(chosen, key, "left_semi").groupBy(*key).agg(F.first("header").alias("header"))
-        rows = transform(delivered.typed_rows(delivered.parse_delivered_lines(accepted, schema, headers), schema))
+        parsed = delivered.parse_delivered_lines(accepted, schema, headers)
         part = f"{BATCH_COLUMN}={batch_id}"
-        rows.write.mode("overwrite").parquet(f"{output_dir}/{part}")
+        if rejected_dir:
+            delivered.quarantined(parsed).write.mode("overwrite").parquet(f"{rejected_dir}/{part}")
+        keep = delivered.valid_rows if rejected_dir else delivered.typed_rows
+        transform(keep(parsed, schema)).write.mode("overwrite").parquet(f"{output_dir}/{part}")
         # The marker row keeps a batch without waiting lines from looking like one that never ran.
         unheaded = accepted.join(headers, key, "left_anti").select(*LINE_SCHEMA.fieldNames())
         marker = spark.createDataFrame([(None, None, None, None)], LINE_SCHEMA)

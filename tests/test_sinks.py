@@ -78,7 +78,7 @@ def test_single_file(spark):
 def test_range_bucket_edges(spark):
     df = spark.createDataFrame([(0,), (9,), (10,), (269,), (270,), (-1,), (None,)], "id bigint")
     got = [r[0] for r in df.select(files.range_bucket("id", 0, 270, 10)).collect()]
-    assert got == [0, 0, 10, 260, None, None, None]
+    assert got == [0, 0, 10, 260, -10, -10, None]
 
 
 def test_replace_table_twice_holds_rows_once(spark):
