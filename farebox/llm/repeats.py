@@ -125,7 +125,7 @@ def compressed(docs: DataFrame) -> DataFrame:
 
 def cut_spans(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Fetch the bytes of ``wanted`` runs (doc_id, text_key, start, windows, anchor, span, copies)."""
-    lists = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows", "anchor", "span", "copies", "salts")).alias("runs"))
+    lists = wanted.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "windows", "anchor", "span", "copies")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
@@ -133,46 +133,40 @@ def cut_spans(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             rows = []
             for text, runs in zip(batch.column(0), batch.column(1).to_pylist()):
                 text = unpack(text.as_buffer())
-                rows += [(r["anchor"], r["span"], r["copies"], r["salts"], text[r["start"] : r["start"] + r["windows"] - 1 + length]) for r in runs]
+                rows += [(r["anchor"], r["span"], r["copies"], text[r["start"] : r["start"] + r["windows"] - 1 + length]) for r in runs]
             if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "span", "copies", "salts", "bytes"]
+                    [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["anchor", "span", "copies", "bytes"]
                 )
 
     return packed.join(lists, ["doc_id", "text_key"]).select("packed", "runs").mapInArrow(
-        run, "anchor long, span long, copies long, salts long, bytes binary"
+        run, "anchor long, span long, copies long, bytes binary"
     )
 
 
 def compare_windows(spans: DataFrame, length: int) -> DataFrame:
     """Which windows of each span repeat: anchor, span and a bit mask.
 
-    Spans of one anchor meet in one task. An anchor with very many different
-    spans is dealt to several tasks, each of which judges its share of the ranks.
+    All spans of an anchor meet in one task, which holds one anchor at a time.
     """
-    dealt = spans.select("anchor", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), "salts", "span", "copies", "bytes")
-    ordered = dealt.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt")
+    ordered = spans.repartition("anchor").sortWithinPartitions("anchor")
 
     def judge(rows: list[tuple]) -> Iterator[tuple]:
         ranks = [double_ranks(np.frombuffer(data, np.uint8), length)[1] for *_, data in rows]
         sizes = np.array([len(r) for r in ranks])
-        every, salt, salts = np.concatenate(ranks), rows[0][1], rows[0][2]
-        mine = every % np.uint64(salts) == salt
-        _, which, times = np.unique(every[mine], return_inverse=True, return_counts=True)
-        repeated = np.zeros(len(every), dtype=bool)
-        repeated[mine] = times[which] > 1
-        repeated |= np.repeat([copies > 1 for *_, copies, _ in rows], sizes)
+        _, which, times = np.unique(np.concatenate(ranks), return_inverse=True, return_counts=True)
+        repeated = (times[which] > 1) | np.repeat([copies > 1 for _, _, copies, _ in rows], sizes)
         for row, mask in zip(rows, np.split(repeated, np.cumsum(sizes)[:-1])):
             if mask.any():
-                yield row[0], row[3], np.packbits(mask).tobytes()
+                yield row[0], row[1], np.packbits(mask).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
             found = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if held and row[:2] != held[0][:2]:
+                if held and row[0] != held[0][0]:
                     found += judge(held)
                     held = []
                 held.append(row)
@@ -184,6 +178,41 @@ def compare_windows(spans: DataFrame, length: int) -> DataFrame:
     return ordered.mapInArrow(run, "anchor long, span long, mask binary")
 
 
+def count_windows(spans: DataFrame, length: int) -> DataFrame:
+    """As :func:`compare_windows`, for anchors with more spans than one task should hold.
+
+    Every window becomes a row. Spark counts equal ranks with partial sums before
+    the shuffle, and the join back can split a rank that very many spans share.
+    """
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                some = batch.slice(at, 1024)
+                ranks = [double_ranks(np.frombuffer(data.as_buffer(), np.uint8), length)[1] for data in some.column(3)]
+                row = pa.array(np.repeat(np.arange(len(ranks)), [len(r) for r in ranks]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(some.column(i).take(row) for i in range(3)),
+                        pa.array(np.concatenate([np.arange(len(r), dtype=np.int32) for r in ranks])),
+                        pa.array(np.concatenate(ranks).view(np.int64)),
+                    ],
+                    ["anchor", "span", "copies", "at", "rank"],
+                )
+
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, spans, windows = (c.to_pylist() for c in batch.columns)
+            if anchors:
+                bits = [np.packbits(np.isin(np.arange(max(w) + 1), w)).tobytes() for w in windows]
+                yield _masks(list(zip(anchors, spans, bits)))
+
+    ranks = stored(spans.mapInArrow(rank, "anchor long, span long, copies long, at int, rank long"), "window-ranks")
+    repeated = ranks.groupBy("rank").agg(F.sum("copies").alias("times")).where("times > 1").select("rank")
+    windows = ranks.join(repeated, "rank").groupBy("anchor", "span").agg(F.collect_set("at").alias("windows"))
+    return windows.mapInArrow(mask, "anchor long, span long, mask binary")
+
+
 def _masks(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["anchor", "span", "mask"])
 
@@ -209,7 +238,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, spans_per_task: int = 20_
     ``docs`` has doc_id and text. Returns doc_id, n_bytes, n_spans (runs removed)
     and kept (the bytes left, joined). Strings are judged on the texts as given and
     never cross documents; the second start may be in the same text. ``length``
-    is at least 128.
+    is at least 128. A task compares the spans around one anchor by itself up to
+    ``spans_per_task``; beyond that Spark counts their windows, with equal results.
 
     Null and empty texts keep nothing and lose nothing; repeated rows are copies
     of each other, so all that is long enough goes; other columns are ignored; an
@@ -231,10 +261,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, spans_per_task: int = 20_
         .groupBy("anchor", "span")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("one"))
     )
-    groups = different.groupBy(F.col("anchor").alias("key")).agg(F.ceil(F.count("*") / spans_per_task).alias("salts"))
-    wanted = different.join(groups, F.col("anchor") == F.col("key")).select("one.*", "anchor", "span", "copies", "salts")
+    crowded = different.groupBy(F.col("anchor").alias("key")).agg((F.count("*") > spans_per_task).alias("crowded"))
+    wanted = stored(
+        different.join(crowded, F.col("anchor") == F.col("key")).select("one.*", "anchor", "span", "copies", "crowded"), "differing-spans"
+    )
     packed = compressed(texts)
-    masks = compare_windows(cut_spans(packed, wanted, length), length)
+    masks = compare_windows(cut_spans(packed, wanted.where("not crowded"), length), length).union(
+        count_windows(cut_spans(packed, wanted.where("crowded"), length), length)
+    )
     settled = repeated.where("not mixed").select("doc_id", "text_key", "start", "windows", F.lit(None).cast("binary").alias("mask"))
     judged = repeated.where("mixed").join(masks, ["anchor", "span"]).select("doc_id", "text_key", "start", "windows", "mask")
     marks = (

@@ -67,14 +67,15 @@ def test_large_buckets_are_split_without_losing_links(spark, largest_bucket):
     assert components(len(values), found) == components(len(values), links)
 
 
-def test_repeated_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("spans_per_task", [1, 20_000])
+def test_repeated_passages_equal_brute_force(spark, spans_per_task):
     rng = random.Random(4)
     shared, length = prose(rng, 120), 200
     texts = [prose(rng, 80) + shared + prose(rng, 30), shared, shared[:199], shared[100:400] + prose(rng, 50), None, ""]
     texts += ["ab" * 300, "é" * 250, prose(rng, 200), "x" * 200, "y" * 201, shared]
     data = [(t or "").encode() for t in texts]
     counts = Counter(t[i : i + length] for t in data for i in range(len(t) - length + 1))
-    for row in repeats.remove_repeats(corpus(spark, texts), length).collect():
+    for row in repeats.remove_repeats(corpus(spark, texts), length, spans_per_task).collect():
         text = data[row["doc_id"]]
         gone = np.zeros(len(text) + 1, dtype=int)
         for i in range(len(text) - length + 1):
