@@ -7,10 +7,15 @@ fresh sub-folder, so reruns never collide and nothing has to be deleted.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Masters that run everything on this machine: local, local[4], local[*, 2].
+_LOCAL_MASTER = re.compile(r"local(\[[^,\]]*(,\s*\d+)?\])?")
+
 
 def quoted(name: str) -> str:
     """A dotted table or database name as quoted SQL identifiers: a.b -> `a`.`b`."""
@@ -25,16 +30,17 @@ def sql_text(value: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local fallback would break
-    on a real cluster, so callers that run locally must set it themselves.
+    Where it is not set, a session on one machine gets a temporary folder. A
+    cluster session raises, since other machines could not reach such a folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not _LOCAL_MASTER.fullmatch(spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
     return base.rstrip("/")
 
 
