@@ -15,7 +15,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared folder and read it back.
 
     Cuts the lineage: later steps, and tasks rerun after a lost executor, read
-    the files instead of computing ``df`` again.
+    the files instead of computing ``df`` again. An aggregate that is stored
+    before it is joined also lets Spark broadcast it by its measured size, or
+    else split a key with very many rows on the other side among tasks; it does
+    neither while the aggregation is part of the join's stage.
     """
     path = run_dir(df.sparkSession, label)
     df.write.parquet(path)

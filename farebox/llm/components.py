@@ -14,15 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns node, component. Alternates the large-star and small-star steps until
     every component is a star around its smallest node, which takes a number of
     rounds that grows with the logarithm of the graph. Minima are aggregated
-    before the shuffle and joined back, and such joins can split a node with many
-    edges across tasks. Each round is stored, so a lost executor costs one round.
+    before the shuffle, stored and joined back, so that Spark can split a node with
+    many edges across tasks. Each round is stored, so a lost executor costs one round.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
     edges = stored(edges.where("a <> b").select(low.alias("a"), high.alias("b")).distinct(), "edges")
     before = None
     while (now := _digest(edges)) != before and now[0]:
         before = now
-        edges = stored(_small_star(_large_star(edges)), "edges")
+        edges = stored(_small_star(stored(_large_star(edges), "edges")), "edges")
     return edges.select(F.col("b").alias("node"), F.col("a").alias("component")).union(
         edges.select("a", "a").distinct()
     )
@@ -35,12 +35,12 @@ def _digest(edges: DataFrame) -> tuple:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-    smallest = both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+    smallest = stored(both.groupBy("u").agg(F.min(F.least("u", "v")).alias("m")), "smallest")
     return edges.join(smallest, F.col("a") == F.col("u")).select(F.col("m").alias("a"), "b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of those neighbours."""
-    smallest = edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m"))
+    smallest = stored(edges.groupBy(F.col("b").alias("u")).agg(F.min("a").alias("m")), "smallest")
     moved = edges.join(smallest, F.col("b") == F.col("u")).select(F.col("m").alias("a"), F.col("a").alias("b"))
     return moved.where("a <> b").union(smallest.select("m", "u")).distinct()

@@ -198,7 +198,6 @@ def near_duplicate_vectors(
     groups = stored(
         good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-groups"
     )
-    members = good.join(groups, "vector").select("vec_id", "id", "copies")
     dims = width(groups)
     wanted = min(max_pivots, -(-groups.count() // homes_per_block))
     chosen = [r["vector"] for r in groups.orderBy(F.xxhash64("id"), "id").limit(wanted).collect()]
@@ -208,15 +207,17 @@ def near_duplicate_vectors(
     found = stored(link_cells(dealt, threshold, homes_per_block), "vector-links")
     counts = found.where("n is not null").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     components = connected_components(found.where("n is null").select("a", "b"))
-    linked = (
-        members.join(counts, "id", "left")
+    labelled = stored(
+        groups.join(counts, "id", "left")
         .join(components, F.col("id") == F.col("node"), "left")
         .select(
-            F.col("vec_id").alias("member"),
+            "vector",
             (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
             F.coalesce("component", "id").alias("component_id"),
-        )
+        ),
+        "vector-labels",
     )
+    linked = good.join(labelled, "vector").select(F.col("vec_id").alias("member"), "n_links", "component_id")
     every = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
     component = F.coalesce("component_id", "vec_id")
     return every.join(linked, F.col("vec_id") == F.col("member"), "left").select(

@@ -140,11 +140,12 @@ def bootstrap(
             known = pairs.join(learned, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found_kind").alias("kind"))
         per_kind = [F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
         best = F.greatest(*KINDS)
-        trusted = (
+        trusted = stored(
             known.groupBy("pattern")
             .agg(F.count("*").alias("all"), *per_kind)
             .where((best >= min_support) & (best >= min_confidence * F.col("all")))
-            .select("pattern", F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS]).alias("found_kind"))
+            .select("pattern", F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS]).alias("found_kind")),
+            "trusted-patterns",
         )
         learned = stored(
             pairs.where("kind is null")

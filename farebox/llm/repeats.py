@@ -208,7 +208,7 @@ def count_windows(spans: DataFrame, length: int) -> DataFrame:
                 yield _masks(list(zip(anchors, spans, bits)))
 
     ranks = stored(spans.mapInArrow(rank, "anchor long, span long, copies long, at int, rank long"), "window-ranks")
-    repeated = ranks.groupBy("rank").agg(F.sum("copies").alias("times")).where("times > 1").select("rank")
+    repeated = stored(ranks.groupBy("rank").agg(F.sum("copies").alias("times")).where("times > 1").select("rank"), "repeated-ranks")
     windows = ranks.join(repeated, "rank").groupBy("anchor", "span").agg(F.collect_set("at").alias("windows"))
     return windows.mapInArrow(mask, "anchor long, span long, mask binary")
 
@@ -255,19 +255,19 @@ def remove_repeats(docs: DataFrame, length: int = 200, spans_per_task: int = 20_
         .where("times > 1 or folded")
         .select("key", F.expr("differ or times = 1").alias("mixed"))
     )
+    shared = stored(shared, "shared-anchors")
     repeated = stored(runs.drop("folded").join(shared, F.col("anchor") == F.col("key")).drop("key"), "shared-runs")
-    different = (
+    different = stored(
         repeated.where("mixed")
         .groupBy("anchor", "span")
         .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("one"))
+        .select("one.*", "anchor", "span", "copies"),
+        "differing-spans",
     )
-    crowded = different.groupBy(F.col("anchor").alias("key")).agg((F.count("*") > spans_per_task).alias("crowded"))
-    wanted = stored(
-        different.join(crowded, F.col("anchor") == F.col("key")).select("one.*", "anchor", "span", "copies", "crowded"), "differing-spans"
-    )
+    crowded = stored(different.groupBy("anchor").count().where(F.col("count") > spans_per_task).select("anchor"), "crowded-anchors")
     packed = compressed(texts)
-    masks = compare_windows(cut_spans(packed, wanted.where("not crowded"), length), length).union(
-        count_windows(cut_spans(packed, wanted.where("crowded"), length), length)
+    masks = compare_windows(cut_spans(packed, different.join(crowded, "anchor", "left_anti"), length), length).union(
+        count_windows(cut_spans(packed, different.join(crowded, "anchor", "left_semi"), length), length)
     )
     settled = repeated.where("not mixed").select("doc_id", "text_key", "start", "windows", F.lit(None).cast("binary").alias("mask"))
     judged = repeated.where("mixed").join(masks, ["anchor", "span"]).select("doc_id", "text_key", "start", "windows", "mask")

@@ -182,10 +182,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     prints = stored(fingerprint_documents(docs, shingle_words), "fingerprints")
     components = connected_components(link_fingerprints(prints, radius))
     smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    grouped = smallest.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+    grouped = stored(
+        smallest.join(components, F.col("fingerprint") == F.col("node"), "left").select(
+            "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
+        ),
+        "simhash-members",
     )
-    ids = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    ids = stored(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "simhash-ids")
     found = stored(grouped.join(ids, "component").select("fingerprint", "component_id"), "simhash-groups")
     return prints.join(found, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import utf8
+from farebox.llm.common import stored, utf8
 
 CRLF = "\r\n"
 RECORD_END = CRLF * 2
@@ -51,29 +51,25 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     """Mark each page as response or revisit of the smallest page with the same payload.
 
     ``pages`` has page_id, url and html. Returns page_id, url, digest, refers_to
-    and html (null on revisits). Only digests and ids are aggregated, with
-    partial sums before the shuffle; the join that follows can split a digest
-    shared by many pages across tasks.
+    and html (null on revisits). Only headers are brought together by digest;
+    payloads move by page id, so one payload that very many pages share never
+    gathers in a task.
     """
-    payload = utf8("html")
     keyed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.col("url").cast("string").alias("url"),
+        base32_sha1(utf8("html")).alias("digest"),
         F.coalesce(F.col("html"), F.lit("")).alias("html"),
-        base32_sha1(payload).alias("digest"),
     )
-    originals = (
-        pages.select(base32_sha1(payload).alias("digest"), F.col("page_id").cast("long").alias("page_id"))
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("original"))
+    headers = stored(keyed.drop("html"), "page-headers")
+    originals = stored(
+        headers.groupBy(F.col("digest").alias("payload")).agg(F.min("page_id").alias("original")), "original-pages"
     )
-    is_original = F.col("page_id") == F.col("original")
-    return keyed.join(originals, "digest").select(
-        "page_id",
-        "url",
-        "digest",
-        F.when(~is_original, F.col("original")).alias("refers_to"),
-        F.when(is_original, F.col("html")).alias("html"),
+    same_payload = F.col("digest") == F.col("payload")
+    responses = keyed.join(originals, same_payload & (F.col("page_id") == F.col("original")), "left_semi")
+    revisits = headers.join(originals, same_payload & (F.col("page_id") != F.col("original")))
+    return responses.select("page_id", "url", "digest", F.lit(None).cast("long").alias("refers_to"), "html").union(
+        revisits.select("page_id", "url", "digest", "original", F.lit(None).cast("string"))
     )
 
 
@@ -83,7 +79,7 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None, records
     ``date`` (ISO 8601, UTC) goes into every header; the default is now. A null
     html is an empty payload, a null url becomes ``urn:page:<id>``, and line
     breaks in a url are dropped. Page ids are expected to be unique: of repeated
-    rows each gets its own record. An empty table writes an archive without records.
+    rows each gets its own record, and rows without an id get none. An empty table writes an archive without records.
     """
     resolved = resolve_revisits(pages)
     stamp = F.lit(date) if date else F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
@@ -182,10 +178,12 @@ ARROW_RECORDS = pa.schema(
 
 def with_payloads(records: DataFrame) -> DataFrame:
     """Give each revisit the page and payload size of the response it refers to."""
-    originals = (
+    records = stored(records, "archived-records")
+    originals = stored(
         records.where("record_type = 'response'")
         .groupBy("payload_digest")
-        .agg(F.min("page_id").alias("original"), F.max("payload_bytes").alias("original_bytes"))
+        .agg(F.min("page_id").alias("original"), F.max("payload_bytes").alias("original_bytes")),
+        "stored-payloads",
     )
     revisit = F.col("record_type") == "revisit"
     return records.join(originals, "payload_digest", "left").select(
