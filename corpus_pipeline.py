@@ -16,6 +16,7 @@ from farebox.llm.jobs import tokenizer_path
 from farebox.sources import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+WORDS_PER_TASK = 10_000_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -55,13 +56,17 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     Where a source's target falls inside a document, that copy is cut after the
     last word taken and its words are joined by single spaces.
     """
-    taken = mixing.mix_sources(docs).where("words > 0").select(F.col("doc_id").alias("id_"), "size", "words", "shard", "position")
+    chosen = mixing.mix_sources(docs).where("words > 0")
+    taken = stored(chosen.select(F.col("doc_id").alias("id_"), "size", "words", "shard", "position"), "mix-taken")
+    largest = taken.groupBy("shard").agg(F.sum("words").alias("words")).agg(F.max("words")).first()[0] or 0
+    # A shard larger than a task should write is dealt to several, each with a random part of it.
+    parts = -(-largest // WORDS_PER_TASK) or 1
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})")), F.lit(1), F.col("words").cast("int")), " ")
     text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text"))
     mixed = docs.join(taken, F.col("doc_id") == F.col("id_")).withColumn("text", text)
     return (
         mixed.withColumn("n_chars", F.length("text").cast("long"))
-        .repartition("shard")
+        .repartition("shard", F.pmod("position", F.lit(parts)))
         .sortWithinPartitions("shard", "position")
         .select(*COLUMNS)
     )
