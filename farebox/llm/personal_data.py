@@ -1,9 +1,10 @@
 """Personal data by fixed patterns and by bootstrapped context.
 
 Emails, IP addresses, card and phone numbers are found by their form. They seed
-a search for identifiers of no valid form: the words before known ones, with the
-shape of what follows, are patterns; Spark scores the graph of patterns and
-instances in rounds, and trusted patterns make new instances known.
+a search for identifiers of no valid form, such as phone numbers without a country
+code: the words before known ones are patterns; Spark scores the graph of patterns
+and instances in rounds, and trusted patterns make new instances known, if these
+look like the pattern's kind.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from farebox.llm.common import stored
 
 KINDS = ("email", "ip", "card", "phone")
+FORMED_BY_CHANCE = ("ip", "card")
 Span = tuple[str, int, int]
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -26,8 +28,30 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-# Identifiers are runs of letters, digits and joining marks with a digit and six characters at least.
-_IDENTIFIER = re.compile(r"(?<![^\s\"'(<\[:=])(?=[A-Za-z._-]*[0-9])[A-Za-z0-9](?:[A-Za-z0-9._-]{4,62})[A-Za-z0-9](?![^\s\"')>\],.;:!?])")
+# Addresses that are spelled out, spaced or otherwise malformed.
+_ADDRESS = re.compile(
+    r"(?<![^\s\"'(<\[:=,;])[\w.%+-]++(?:"
+    r"(?: ?@ ?| ?[\[(](?:at|@)[\])] ?)[\w-]+(?:(?:\.| ?[\[(](?:dot|\.)[\])] ?| dot )[\w-]+)+"
+    r"|@+\.*[\w-]+(?:\.+[\w-]+)*"
+    r"| at [\w-]+(?: dot [\w-]+)+)",
+    re.IGNORECASE,
+)
+_SPELLED = re.compile(r"[\[(]at[\])]| dot ", re.IGNORECASE)
+# Dates, IPv6 addresses, digits in groups of a card, other groups of digits, and
+# runs of letters, digits and joining marks with a digit and six characters at least.
+_CANDIDATE = re.compile(
+    r"(?<![\w@/+-])(?<![0-9]\.)(?:"
+    r"(?P<date>(?:(?:19|20)[0-9]{2}([-./])(?:0?[1-9]|1[0-2])\2(?:3[01]|[12][0-9]|0?[1-9])"
+    r"|(?:3[01]|[12][0-9]|0?[1-9])([-./])(?:3[01]|[12][0-9]|0?[1-9])\3(?:19|20)[0-9]{2})(?![./-]?\w))"
+    r"|(?P<ip>(?=[0-9A-Fa-f:]{0,38}[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\w:]))"
+    r"|(?P<card>[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}(?:[ -][0-9]{3})?|[0-9]{6}[ -][0-9]{4,5})(?!\w))"
+    r"|(?P<number>(?>[+(]{0,2}[0-9]++(?:(?:[().\/-]| [(]|[)] ?)[(]?[0-9]++| [0-9]{2,}+)*+)(?!\w|-\w)))"
+    r"|(?<![^\s\"'(<\[:=])(?P<other>(?=[A-Za-z._-]*[0-9])[A-Za-z0-9](?:[A-Za-z0-9._-]{4,62})[A-Za-z0-9](?![^\s\"')>\],.;:!?]))"
+)
+_SPACED = re.compile(r"\S+")
+_DIGIT = re.compile(r"[0-9]")
+_NUMBERED_WORDS = re.compile(r"\S+(?: (?=[^\s0-9]*[0-9])\S+)*+")
 _WORD_BEFORE = re.compile(r"\S+")
 
 
@@ -64,34 +88,89 @@ def find_base(text: str) -> list[Span]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def shape(instance: str) -> str:
-    """Digits as 9, letters as a, a mix of both as x; marks stay and repeats collapse."""
-    parts = re.sub(r"[A-Za-z0-9]+", lambda m: "9" if m[0].isdigit() else "a" if m[0].isalpha() else "x", instance)
-    return re.sub(r"(.{1,2}?)\1+", r"\1", parts)[:16]
-
-
-def context(text: str, start: int, instance: str) -> str:
-    """The pattern around an instance: the two words before it and its shape."""
-    words = _WORD_BEFORE.findall(text, max(0, start - 48), start)[-2:]
-    return " ".join([*(w.lower() for w in words), shape(instance)])
+def digit_groups(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A run of digit groups as one number, or as several if it has too many digits for one."""
+    if sum(map(str.isdigit, text[start:end])) <= 19:
+        yield start, end
+        return
+    first, digits, last = start, 0, start
+    for group in _SPACED.finditer(text, start, end):
+        if digits >= 10:
+            yield first, last
+            first, digits = group.start(), 0
+        digits += sum(map(str.isdigit, group[0]))
+        last = group.end()
+    yield first, last
+
+
+def possible_kinds(number: str) -> list[str]:
+    """The kinds that a number of no valid form may have by its digits and marks."""
+    digits, marks = sum(map(str.isdigit, number)), {c for c in number if not c.isdigit()}
+    fits = {
+        "ip": marks == {"."} and number.count(".") >= 2,
+        "card": 12 <= digits <= 19 and marks <= {" ", "-"},
+        "phone": 7 <= digits <= 15,
+    }
+    return [kind for kind, fit in fits.items() if fit]
+
+
+def find_candidates(text: str, base: list[Span]) -> Iterator[tuple[int, int, list[str]]]:
+    """Identifiers between the base spans, with the kinds they may have: none for dates, codes and the like."""
+    taken = [(start, end) for _, start, end in base]
+    if "@" in text or _SPELLED.search(text):
+        for start, end in _gaps(taken, len(text)):
+            for m in _ADDRESS.finditer(text, start, end):
+                taken.append(m.span())
+                yield *m.span(), ["email"]
+    for start, end in _numbered_words(text, _gaps(taken, len(text))):
+        for m in _CANDIDATE.finditer(text, start, end):
+            if m.lastgroup == "number":
+                for a, b in digit_groups(text, *m.span()):
+                    if (kinds := possible_kinds(text[a:b])) or b - a >= 6:
+                        yield a, b, kinds
+            else:
+                yield *m.span(), [m.lastgroup] if m.lastgroup in KINDS else []
+
+
+def _gaps(taken: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    gaps, at = [], 0
+    for start, end in sorted(taken):
+        if start > at:
+            gaps.append((at, start))
+        at = max(at, end)
+    return [*gaps, (at, size)]
+
+
+def _numbered_words(text: str, gaps: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Runs of words with digits inside the gaps; the rest of a text needs no closer look."""
+    for at, end in gaps:
+        while digit := _DIGIT.search(text, at, end):
+            start = digit.start()
+            while start > at and not text[start - 1].isspace():
+                start -= 1
+            at = _NUMBERED_WORDS.match(text, start, end).end()
+            yield start, at
+
+
+def context(text: str, start: int) -> str:
+    """The pattern of an instance: the two words before it."""
+    return " ".join(w.lower() for w in _WORD_BEFORE.findall(text, max(0, start - 48), start)[-2:])
 
 
 def find_mentions(text: str, base: list[Span]) -> list[dict]:
-    """Every base span and every other identifier, with its pattern; kind is null for the others."""
-    found = [(start, end, kind) for kind, start, end in base]
-    covered, at = sorted((s, e) for _, s, e in base), 0
-    for m in _IDENTIFIER.finditer(text):
-        while at < len(covered) and covered[at][1] <= m.start():
-            at += 1
-        if at == len(covered) or covered[at][0] >= m.end():
-            found.append((*m.span(), None))
+    """Every base span and every other identifier, with its pattern.
+
+    ``kind`` is null for the others; ``may_be`` has a bit for each of the KINDS they may have.
+    """
+    found = [(start, end, kind, [kind]) for kind, start, end in base]
+    found += [(start, end, None, kinds) for start, end, kinds in find_candidates(text, base)]
     return [
-        {"start": s, "end": e, "kind": k, "pattern": context(text, s, text[s:e]), "instance": text[s:e].lower()}
-        for s, e, k in found
+        {"start": s, "end": e, "kind": k, "may_be": sum(1 << KINDS.index(f) for f in fits), "pattern": context(text, s), "instance": text[s:e].lower()}
+        for s, e, k, fits in found
     ]
 
 
-MENTION = "struct<start:int,end:int,kind:string,pattern:string,instance:string>"
+MENTION = "struct<start:int,end:int,kind:string,may_be:int,pattern:string,instance:string>"
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -103,7 +182,7 @@ def scan(docs: DataFrame) -> DataFrame:
             (
                 "mentions",
                 pa.list_(
-                    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("pattern", pa.string()), ("instance", pa.string())])
+                    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("may_be", pa.int32()), ("pattern", pa.string()), ("instance", pa.string())])
                 ),
             ),
         ]
@@ -126,34 +205,50 @@ def bootstrap(
 ) -> DataFrame:
     """Instances that trusted patterns identify: instance, found_kind.
 
-    ``mentions`` has pattern, instance and kind (null where unknown). In every
-    round a pattern is trusted for a kind if it precedes at least ``min_support``
-    different known instances of it, and these are at least ``min_confidence`` of
-    all its instances. An unknown instance becomes known if its trusted patterns
+    ``mentions`` has pattern, instance, kind (null where unknown) and may_be. In
+    every round a pattern is trusted for a kind if it precedes at least
+    ``min_support`` different known instances of it, and these are at least
+    ``min_confidence`` of all that speak for or against it. Against it speak known
+    instances of other kinds and identifiers that cannot be of this kind; unknown
+    ones that can be do not. Other numbers have the valid form of a card or an IP
+    address by chance, though (order numbers, versions), so for these kinds the
+    known instances must also be no fewer than the unknown ones that fit.
+
+    An unknown instance becomes known if the patterns trusted for a kind it may have
     outweigh its others. Only distinct pairs are counted, after partial sums.
     """
-    pairs = stored(mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("kind")), "identifier-graph")
+    pairs = stored(
+        mentions.groupBy("pattern", "instance").agg(F.min("kind").alias("kind"), F.max("may_be").alias("may_be")), "identifier-graph"
+    )
+    fits = {k: F.col("may_be").bitwiseAND(1 << i) != 0 for i, k in enumerate(KINDS)}
     learned = None
     for _ in range(rounds):
         known = pairs
         if learned is not None:
-            known = pairs.join(learned, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found_kind").alias("kind"))
+            known = pairs.join(learned, "instance", "left").select("pattern", "instance", F.coalesce("kind", "found_kind").alias("kind"), "may_be")
         per_kind = [F.count_if(F.col("kind") == k).alias(k) for k in KINDS]
+        unknown = [F.count_if(F.col("kind").isNull() & fits[k]).alias(f"open_{k}") for k in KINDS]
         best = F.greatest(*KINDS)
+
+        def is_trusted(k: str):
+            sure = (F.col(k) == best) & (best >= min_support) & (best >= min_confidence * (F.col("all") - F.col(f"open_{k}")))
+            return sure & (best >= F.col(f"open_{k}")) if k in FORMED_BY_CHANCE else sure
+
         trusted = stored(
             known.groupBy("pattern")
-            .agg(F.count("*").alias("all"), *per_kind)
-            .where((best >= min_support) & (best >= min_confidence * F.col("all")))
-            .select("pattern", F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS]).alias("found_kind")),
+            .agg(F.count("*").alias("all"), *per_kind, *unknown)
+            .select("pattern", F.coalesce(*[F.when(is_trusted(k), F.lit(k)) for k in KINDS]).alias("trusted_kind"))
+            .where("trusted_kind is not null"),
             "trusted-patterns",
         )
+        votes = [F.count_if((F.col("trusted_kind") == k) & fits[k]).alias(k) for k in KINDS]
         learned = stored(
-            pairs.where("kind is null")
+            pairs.where("kind is null and may_be <> 0")
             .join(trusted, "pattern", "left")
             .groupBy("instance")
-            .agg(F.count("*").alias("patterns"), F.count("found_kind").alias("votes"), F.min("found_kind").alias("found_kind"))
-            .where("2 * votes > patterns")
-            .select("instance", "found_kind"),
+            .agg(F.count("*").alias("patterns"), *votes)
+            .where(2 * best > F.col("patterns"))
+            .select("instance", F.coalesce(*[F.when(F.col(k) == best, F.lit(k)) for k in KINDS]).alias("found_kind")),
             "identifiers",
         )
     return learned
@@ -170,7 +265,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, min_support: int = 5, m
     """
     scanned = stored(scan(docs), "mentions")
     each = scanned.select("doc_id", "text_hash", F.inline("mentions"))
-    learned = bootstrap(each.select("pattern", "instance", "kind"), rounds, min_support, min_confidence)
+    learned = bootstrap(each.select("pattern", "instance", "kind", "may_be"), rounds, min_support, min_confidence)
     order = {k: i for i, k in enumerate(KINDS)}
     rank = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
 

@@ -133,6 +133,31 @@ def test_context_reveals_identifiers_and_leaves_others(spark):
     assert clean[6] == "please charge card number <card> today" and clean[7] == texts[7] and clean[8] is None
 
 
+def test_context_reveals_every_kind_in_its_usual_forms(spark):
+    # Made-up identifiers; none belongs to anyone. The order numbers pass the card check digit by chance at times.
+    cards = ["4111111111111111", "5500005555555559", "340000000000009", "30000000000004", "6011000000000004", "4012888888881881"]
+    texts = [f"please call me +1 (203) 555-01{i} today" for i in range(10, 30)]
+    texts += [f"you can email jo{i}@example.com today" for i in range(6)]
+    texts += [f"the server address 10.0.0.{i} is up" for i in range(6)]
+    texts += [f"charge card number {n} today" for n in cards]
+    texts += [f"see order id {n} today" for n in [*cards, *range(4111111111111112, 4111111111111192, 7)]]
+    known = len(texts)
+    unseen = [
+        ("phone", "please call me {} today", ["555-123-4567", "(555) 123-4567", "0171 1234567"]),
+        ("email", "you can email {} today", ["jo@localhost", "jo at example dot com", "jo[at]example.com"]),
+        ("ip", "the server address {} is up", ["10.0.0.256", "2001:db8::1"]),
+        ("card", "charge card number {} today", ["4111 1111 1111 1112", "4111-1111-1111-1113"]),
+    ]
+    wanted = [(kind, text.format(i), i) for kind, text, instances in unseen for i in instances]
+    texts += [text for _, text, _ in wanted] + ["please call me 2024-01-17 today", "please call me ab12-cd34 today"]
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(corpus(spark, texts)).collect()}
+    for i, (kind, text, instance) in enumerate(wanted, known):
+        assert not found[i]["base"], text
+        assert [(s["kind"], text[s["start"] : s["end"]]) for s in found[i]["spans"]] == [(kind, instance)], text
+    others = [*range(38, known), len(texts) - 2, len(texts) - 1]
+    assert all(found[i]["spans"] == found[i]["base"] for i in others)
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(6)
     letters = {"aa": "aeioulmn", "bb": "krtzsgöü"}
