@@ -20,13 +20,13 @@ WORDS_PER_TASK = 10_000_000
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without a language of their own; label the others by their text.
+    """Drop null texts and texts without letters; label the others by their text.
 
-    Goes: a null text, one without letters, and one for which no language has half
-    of the likelihood.
+    Where no document has a label to learn from, all with letters stay, as undetermined.
     """
-    found = language.identify(docs.select(*COLUMNS), language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= 0.5)).select(
+    model = language.train(docs)
+    found = language.identify(docs.select(*COLUMNS), model)
+    return found.where(F.col("score") > 0 if model.languages else F.col("text").rlike(r"\p{L}")).select(
         "doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars"
     )
 

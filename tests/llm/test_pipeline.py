@@ -26,6 +26,17 @@ def test_stages(spark):
     assert docs.count() > 0
 
 
+def test_language_stage_keeps_every_text_with_letters(spark):
+    # Made-up texts: "taxi" is as likely in each of the three languages.
+    texts = [("taxi", "aa"), ("taxi", "bb"), ("taxi", "cc"), ("12 !", "aa"), (None, "bb")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    for labels in (True, False):
+        docs = spark.createDataFrame([(i, t, lang if labels else None, "s", 4) for i, (t, lang) in enumerate(texts)], schema)
+        kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+        assert {r["doc_id"] for r in kept} == {0, 1, 2}
+        assert all((r["lang"] != "und") == labels for r in kept)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:
