@@ -112,7 +112,8 @@ def mix_sources(
 ) -> DataFrame:
     """Choose what the mix takes of every document (``doc_id``, ``text``, ``source``).
 
-    Returns one row per document and pass over its source: doc_id, source, size
+    Returns one row per document and pass over its source: doc_id, text_hash and
+    copy (which tell apart rows that share an id), source, size
     (words), source_size, target, pass (from 0; null if the mix takes nothing of
     the document), words (taken from the document's start; below its size only
     for the one document per source where the target is met), shard and position
@@ -129,13 +130,16 @@ def mix_sources(
     table gives no rows.
     """
     spark = docs.sparkSession
+    copies = Window.partitionBy("doc_id", "text_hash").orderBy("source")
     sized = stored(
         docs.select(
             F.col("doc_id").cast("long").alias("doc_id"),
+            F.xxhash64("text").alias("text_hash"),
             F.col("source").cast("string").alias("source"),
             word_count("text").alias("size"),
-            F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")).alias("order"),
-        ),
+        )
+        .withColumn("copy", F.row_number().over(copies))
+        .withColumn("order", F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"))),
         "mix-sizes",
     )
     per_source = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count("*").alias("docs")).collect()
@@ -166,7 +170,7 @@ def mix_sources(
             F.coalesce(F.sum("bucket_words").over(before), F.lit(0)).alias("bucket_start"),
         )
     )
-    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "text_hash", "copy").rowsBetween(Window.unboundedPreceding, -1)
     started = (
         placed.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(offsets, F.col("source").eqNullSafe(F.col("src_")) & (F.col("bucket") == F.col("bucket_")))
@@ -190,6 +194,8 @@ def mix_sources(
         .where(is_taken | F.col("pass").isNull() | (F.col("pass") == 0))
         .select(
             "doc_id",
+            "text_hash",
+            "copy",
             "source",
             "size",
             "source_size",
@@ -197,13 +203,13 @@ def mix_sources(
             F.when(is_taken, F.col("pass")).alias("pass"),
             F.coalesce("words", F.lit(0)).cast("long").alias("words"),
             F.when(is_taken, shard).alias("shard"),
-            F.when(is_taken, F.xxhash64(F.lit(seed), "doc_id", "pass")).alias("position"),
+            F.when(is_taken, F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"), "pass")).alias("position"),
         )
     )
 
 
 MIX_SCHEMA = (
-    "doc_id long, source string, size long, source_size long, target double, pass int, words long, shard int, position long"
+    "doc_id long, text_hash long, copy int, source string, size long, source_size long, target double, pass int, words long, shard int, position long"
 )
 
 
@@ -220,4 +226,5 @@ def _permutation(n: int, seed: int) -> tuple[int, int]:
 
 def taken_per_document(mix: DataFrame) -> DataFrame:
     """One row per document: its sizes, its source's target and the words taken, repeats counted."""
-    return mix.groupBy("doc_id", "source", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    own = ["doc_id", "source", "size", "source_size", "target"]
+    return mix.groupBy(*own, "text_hash", "copy").agg(F.sum("words").alias("taken")).select(*own, "taken")

@@ -190,6 +190,14 @@ def test_mix_meets_targets_exactly(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    docs = corpus(spark, ["one two three", "four five six", None], sources=["a", "b", "b"])
+    no_id = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    rows = mixing.taken_per_document(mixing.mix_sources(docs.union(docs).union(no_id))).collect()
+    assert len(rows) == 9 and all(r["taken"] <= 3 * r["size"] for r in rows)
+    assert sum(r["taken"] for r in rows) == 18
+
+
 def test_excess_of_small_sources_is_shared_again():
     assert mixing.share_targets([10, 100, 1000, 0], [1, 2, 3, 1], 3) == [30.0, 300.0, 780.0, 0.0]
 
