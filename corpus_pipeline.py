@@ -34,12 +34,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat an id, one stays. A document without an id stays if no
+    other of its group has one.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
+    # Texts without an id go by their hash, placed above the ids in use.
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
+    docs = docs.select(*COLUMNS, F.coalesce("doc_id", by_text).alias("key"))
+    groups = simhash.near_duplicates(docs.select(F.col("key").alias("doc_id"), "text"), shingle_words=3, radius=3)
     first = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("first")).count()
-    kept = docs.join(first, F.col("doc_id") == F.col("first")).select(*COLUMNS, "count")
-    once, repeated = kept.where("count = 1"), kept.where("count > 1").dropDuplicates(["doc_id"])
+    kept = docs.join(first, F.col("key") == F.col("first")).select(*COLUMNS, "key", "count")
+    once, repeated = kept.where("count = 1"), kept.where("count > 1").dropDuplicates(["key"])
     return once.union(repeated).select(*COLUMNS)
 
 
@@ -57,13 +61,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     last word taken and its words are joined by single spaces.
     """
     chosen = mixing.mix_sources(docs).where("words > 0")
-    taken = stored(chosen.select(F.col("doc_id").alias("id_"), "size", "words", "shard", "position"), "mix-taken")
+    taken = stored(chosen.select(F.col("doc_id").alias("id_"), F.col("text_hash").alias("hash_"), "size", "words", "shard", "position"), "mix-taken")
     largest = taken.groupBy("shard").agg(F.sum("words").alias("words")).agg(F.max("words")).first()[0] or 0
     # A shard larger than a task should write is dealt to several, each with a random part of it.
     parts = -(-largest // WORDS_PER_TASK) or 1
     first_words = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"({WORD_PATTERN})")), F.lit(1), F.col("words").cast("int")), " ")
     text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text"))
-    mixed = docs.join(taken, F.col("doc_id") == F.col("id_")).withColumn("text", text)
+    same = F.col("doc_id").eqNullSafe(F.col("id_")) & (F.xxhash64("text") == F.col("hash_"))
+    mixed = docs.join(taken, same).withColumn("text", text)
     return (
         mixed.withColumn("n_chars", F.length("text").cast("long"))
         .repartition("shard", F.pmod("position", F.lit(parts)))

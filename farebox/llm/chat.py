@@ -148,7 +148,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[str, list] = {n: [] for n in ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")}
-        current = None
+        current, started = None, False
 
         def close() -> None:
             for name, value in zip(rows, (current, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), length)):
@@ -157,8 +157,9 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         for batch in batches:
             for conv_id, part, text, starts, ends, mask in zip(*(c.to_pylist() for c in batch.columns)):
                 if part == 0:
-                    if current is not None:
+                    if started:
                         close()
+                    started = True
                     current, n_turns, loss_chars, length = conv_id, 0, 0, 0
                     all_turns, loss = hashlib.sha256(), hashlib.sha256()
                 for role, said in parse_turns(text):
@@ -168,7 +169,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
                     loss_chars += len(said)
                     loss.update(said.encode())
                 length += len(text)
-        if current is not None:
+        if started:
             close()
         yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([(n, pa.string() if "sha256" in n else pa.int64()) for n in rows]))
 

@@ -280,7 +280,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 2, min_support: int = 5, m
     )
     base = F.transform(F.filter("mentions", lambda m: m["kind"].isNotNull()), lambda m: as_span(m["start"], m["kind"], m["end"]))
     joined = scanned.withColumn("base", base).join(
-        added, (F.col("doc_id") == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left"
+        added, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left"
     )
     everything = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))
     return joined.select("doc_id", "text_hash", F.array_sort("base").alias("base"), F.array_sort(everything).alias("spans"))
@@ -315,5 +315,5 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
             columns = [pa.array(texts, pa.string()) if i == text_at else c for i, c in enumerate(batch.columns) if i != spans_at]
             yield pa.RecordBatch.from_arrays(columns, [n for n in batch.schema.names if n != "__spans"])
 
-    marked = docs.join(spans, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
+    marked = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left")
     return marked.select(*docs.columns, "__spans").mapInArrow(run, docs.schema)

@@ -118,9 +118,9 @@ def compressed(docs: DataFrame) -> DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             packed = pa.array([pack(t.as_buffer() or b"") for t in batch.column(2)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), packed], ["doc_id", "text_key", "packed"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed, batch.column(3)], ["doc_id", "text_key", "packed", "given_id"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key int, packed binary")
+    return docs.mapInArrow(run, "doc_id long, text_key int, packed binary, given_id long")
 
 
 def cut_spans(packed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -242,13 +242,20 @@ def remove_repeats(docs: DataFrame, length: int = 200, spans_per_task: int = 20_
     ``spans_per_task``; beyond that Spark counts their windows, with equal results.
 
     Null and empty texts keep nothing and lose nothing; repeated rows are copies
-    of each other, so all that is long enough goes; other columns are ignored; an
-    empty table gives no rows.
+    of each other, so all that is long enough goes; a null id is kept and its text
+    treated like any other; other columns are ignored; an empty table gives no rows.
     """
     if length < 2 * ANCHOR_BYTES:
         raise ValueError(f"length must be at least {2 * ANCHOR_BYTES}")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), utf8("text").alias("text"))
-    runs = stored(find_runs(texts, length), "anchor-runs")
+    given_id = F.col("doc_id").cast("long")
+    # Joins never match null, so a text without an id goes by its hash until the end.
+    texts = docs.select(
+        F.coalesce(given_id, F.xxhash64("text")).alias("doc_id"),
+        F.hash("text").alias("text_key"),
+        utf8("text").alias("text"),
+        given_id.alias("given_id"),
+    )
+    runs = stored(find_runs(texts.drop("given_id"), length), "anchor-runs")
     shared = (
         runs.groupBy(F.col("anchor").alias("key"))
         .agg(F.count("*").alias("times"), (F.min("span") != F.max("span")).alias("differ"), F.max("folded").alias("folded"))
@@ -290,6 +297,6 @@ def remove_repeats(docs: DataFrame, length: int = 200, spans_per_task: int = 20_
                 ["doc_id", "n_bytes", "n_spans", "kept"],
             )
 
-    return packed.join(marks, ["doc_id", "text_key"], "left").select("doc_id", "packed", "marks").mapInArrow(
+    return packed.join(marks, ["doc_id", "text_key"], "left").select("given_id", "packed", "marks").mapInArrow(
         run, "doc_id long, n_bytes long, n_spans long, kept binary"
     )

@@ -87,6 +87,17 @@ def test_repeated_passages_equal_brute_force(spark, spans_per_task):
     assert repeats.remove_repeats(corpus(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_repeats_are_removed_from_documents_without_an_id(spark):
+    rng = random.Random(8)
+    shared = prose(rng, 120)
+    texts = ["start one " + shared, shared + " the end", "other " + shared[50:400] + " tail", prose(rng, 90)]
+    docs = corpus(spark, texts)
+    whole = repeats.remove_repeats(docs).collect()
+    some = repeats.remove_repeats(docs.withColumn("doc_id", F.expr("if(doc_id = 1, 1, null)"))).collect()
+    assert sorted(tuple(r)[1:] for r in some) == sorted(tuple(r)[1:] for r in whole)
+    assert sorted(r["doc_id"] is None for r in some) == [False, True, True, True]
+
+
 def test_packing_keeps_every_id_once_and_fills_sequences(spark):
     from tokenizers import Tokenizer
 

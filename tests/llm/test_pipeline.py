@@ -37,6 +37,21 @@ def test_language_stage_keeps_every_text_with_letters(spark):
         assert all((r["lang"] != "und") == labels for r in kept)
 
 
+def test_documents_without_an_id_pass_all_stages(spark):
+    # Made-up documents: two copies without an id, one that repeats a document with an id, and an invented address.
+    own = "several grey herons wait beside the old harbour wall while jo@example.com feeds them"
+    texts = [(7, TEXTS[0]), (None, TEXTS[0]), (None, own), (None, own), (None, "quite another text about cooking rice with saffron")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stored(stage(spark, docs, ""), name)
+        if name != "packing":
+            rows = docs.collect()
+            assert len(rows) == (5 if name == "language" else 3)
+            assert {r["doc_id"] for r in rows} == {7, None}
+    assert sum("<email>" in r["text"] for r in rows) == 1
+    assert docs.groupBy("doc_id").count().count() == 2
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for name, stage in corpus_pipeline.STAGES:

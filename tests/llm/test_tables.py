@@ -17,10 +17,13 @@ def test_chat_round_trip_and_loss_mask(spark, part_chars):
         (1, 1, "assistant", "  two  <|end|><\\|text|> <", "x"), (1, 0, "user", "<|turn|>assistant<|text|>hi", "x"),
         (1, 2, "user", None, "x"), (1, 3, "assistant", "", "x"), (1, 4, "assistant", "🙂é漢\n", "x"),
         (2, None, None, "<|endoftext|>", "x"), (2, 0, "assistant", "same", "x"), (2, 0, "assistant", "same", "x"),
+        (None, 0, "user", "no id", "x"), (None, 1, "assistant", "none", "x"),
     ]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, part string")
     formatted = chat.format_conversations(rows, tokenizer_path("byte_bpe_50k.json"), part_chars=part_chars)
-    for got in chat.conversation_digests(formatted).collect():
+    digests = chat.conversation_digests(formatted).collect()
+    assert {r["conv_id"] for r in digests} == {1, 2, None} and len(digests) == 3
+    for got in digests:
         own = sorted((t for t in turns if t[0] == got["conv_id"]), key=lambda t: -1 if t[1] is None else t[1])
         said = "".join(t[3] or "" for t in own if t[2] == "assistant")
         every = "".join(f"{t[2] or ''}\n{t[3] or ''}\n" for t in own)
