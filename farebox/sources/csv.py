@@ -52,9 +52,11 @@ def read_csv_typed(spark: SparkSession, paths: Sequence[str] | str, schema: Stru
         F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz").alias("arrived_at"),
     )
     headers = (
-        lines.where("block = 0").groupBy("file_name", "arrived_at").agg(F.min_by("line", "place").alias("header"))
+        lines.where("block = 0")
+        .groupBy("file_name", "arrived_at")
+        .agg(F.min_by("line", "place").alias("header"), F.min("place").alias("header_place"))
     )
-    named = lines.join(headers.select("file_name", "header"), "file_name").where("line <> header")
+    named = lines.join(headers.select("file_name", "header_place"), "file_name").where("place <> header_place")
     data = named.select("file_name", F.lit(2).cast("long").alias("line_no"), "line", "arrived_at")
     return delivered.typed_rows(delivered.parse_delivered_lines(data, schema, headers), schema)
 

@@ -83,3 +83,11 @@ def test_csv_columns_bind_by_each_files_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text(",".join(swapped) + "\nB2,,,8,7,,\n   \n\n")
     rows = {r[0]: tuple(r)[3:5] for r in read_csv_typed(spark, str(tmp_path), FHV_TRIPS).select(names).collect()}
     assert rows == {"B1": (7, 8), "B2": (7, 8), "   ": (None, None)}
+
+
+def test_only_the_first_line_of_a_csv_file_is_its_header(spark, tmp_path):
+    # Made-up files; one repeats its header in the middle.
+    (tmp_path / "a.csv").write_text("id,name\n1,x\nid,name\n2,y\n")
+    (tmp_path / "b.csv").write_text("name,id\nz,3\n")
+    got = read_csv_strings(spark, str(tmp_path), ["id", "name"]).collect()
+    assert sorted(map(tuple, got)) == [("1", "x"), ("2", "y"), ("3", "z"), ("id", "name")]
