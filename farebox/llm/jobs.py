@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, warc
+from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, token_counts, warc
 from farebox.session import run_dir
 from farebox.sources import read_table
 
@@ -90,3 +90,9 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of all documents, marking those with more than ``limit`` tokens."""
+    counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
