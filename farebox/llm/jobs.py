@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, token_counts, warc
+from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, token_counts, vector_codes, warc
+from farebox.llm.common import stored
 from farebox.session import run_dir
 from farebox.sources import read_table
 
@@ -96,3 +97,14 @@ def document_token_counts(spark: SparkSession, root: str, limit: int = 512) -> D
     """Bytes and tokens of all documents, marking those with more than ``limit`` tokens."""
     counts = token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all embeddings in 16 bytes each; one row per vector with its error and that of its label."""
+    rows = read_table(spark, root, "embeddings")
+    coded, codebooks = vector_codes.compress_vectors(rows, carry=["label"])
+    coded = stored(coded, "coded-vectors")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(stored(labels, "label-errors"), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
