@@ -59,13 +59,13 @@ def assign(parts: np.ndarray, entries: np.ndarray, keep: int) -> tuple[np.ndarra
 def reassign(
     parts: np.ndarray, entries: np.ndarray, moves: np.ndarray, keep: int, state: tuple[np.ndarray, ...]
 ) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """What :func:`assign` returns, found from the ``state`` before the entries moved by ``moves``.
+    """What :func:`assign` returns, found from the codes and bounds before the entries moved by ``moves``.
 
     Of the kept entries only the first ``keep`` stay. Also returns how many of them
     had bounds that did not rule them out; one more than there are means all entries
     had to be compared.
     """
-    code, _, near, bounds, outer = state
+    code, near, bounds, outer = state
     bounds = np.maximum(bounds - moves[near] * (1 + SLACK), 0)
     outer = np.maximum(outer - moves.max(initial=0) * (1 + SLACK), 0)
     # From the outside in, no bound exceeds the one after it: so they are in order again.
@@ -144,10 +144,10 @@ class _Rounds:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _slices(batches):
                 numbers = self._read(batch, "numbers").astype(np.int64)
-                code, squares, near, bounds, outer = (self._read(batch, c) for c in list(self.COLUMNS)[1:])
+                code, near, bounds, outer = (self._read(batch, c) for c in ("code", "near", "bounds", "outer"))
                 states, needed = [], np.zeros(len(numbers), dtype=int)
                 for p in range(self.parts):
-                    own = (code[:, p, 0], squares[:, p, 0], near[:, p], bounds[:, p].astype(float), outer[:, p, 0].astype(float))
+                    own = (code[:, p, 0], near[:, p], bounds[:, p].astype(float), outer[:, p, 0].astype(float))
                     found, looked = reassign(numbers[:, p], codebooks[p], moves[p], keep, own)
                     states.append(found)
                     needed = np.maximum(needed, looked)
@@ -199,7 +199,8 @@ def compress_vectors(
 
     Vectors that are null or hold null or non-finite components are left out; zero
     vectors are kept; shorter vectors count as padded with zeros, up to a multiple
-    of ``parts``. Components beyond what exact distances allow (2^27 for 64 of them)
+    of ``parts``. The table is computed when it is read; store it before reading it
+    twice. Components beyond what exact distances allow (2^27 for 64 of them)
     count as that limit. With fewer than ``entries`` vectors, codebooks are that much
     smaller. Repeated rows each give a row; an empty table gives no rows.
     """
@@ -218,13 +219,14 @@ def compress_vectors(
         row[: len(vector)] = vector
     codebooks = np.ascontiguousarray(whole_components(start, scale).reshape(-1, parts, dims // parts).swapaxes(0, 1))
 
-    keep = max(entries // 8, 1)
-    state = stored(table.first(kept, codebooks, scale, keep), "vector-codes")
+    keep = max(entries // 16, 1)
+    state = table.first(kept, codebooks, scale, keep)
     for _ in range(rounds):
-        before, codebooks = codebooks, table.averaged(state, codebooks)
-        state = stored(table.next(state, before, codebooks, keep), "vector-codes")
+        state = stored(state.drop("squares"), "vector-codes")
         # Keep as many entries as nine in ten vectors needed for all their parts.
         keep = min(keep, max(state.agg(F.percentile_approx("needed", 0.9)).first()[0] or 0, 1))
+        before, codebooks = codebooks, table.averaged(state, codebooks)
+        state = table.next(state, before, codebooks, keep)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
