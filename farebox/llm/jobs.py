@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, token_counts, vector_codes, warc
+from farebox.llm import alignment, embedding_dedup, hash_forest, language, mixing, packing, personal_data, repeats, simhash, token_counts, vector_codes, warc
 from farebox.llm.common import stored
 from farebox.session import run_dir
 from farebox.sources import read_table
@@ -108,3 +108,9 @@ def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return coded.join(stored(labels, "label-errors"), F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
     )
+
+
+def align_document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align the tokens of two tokenizers over all documents; one row per document."""
+    docs = read_table(spark, root, "documents")
+    return alignment.align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))

@@ -13,6 +13,8 @@ from collections.abc import Iterable
 # How byte-level tokenizers cut a text before they merge: contractions, then runs
 # of letters, digits, other signs and white space, each with one space before it.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Piece tokenizers write a space as this sign.
+SPACE = "\u2581"
 # Texts above this many characters are read word by word instead of as one list.
 LONG_TEXT = 1_000_000
 # Longer words are hardly ever repeated, and would fill the cache.
@@ -67,6 +69,58 @@ class ByteLevelTokenizer:
     def encode(self, word: str) -> tuple[int, ...]:
         return tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        # Printable Latin-1 signs stand for themselves; the other bytes, in order, for the signs from U+0100.
+        plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        signs = {chr(b): b for b in plain}
+        signs |= {chr(0x100 + i): b for i, b in enumerate(b for b in range(256) if chr(b) not in signs)}
+        return [
+            bytes(map(signs.__getitem__, token)) if set(token) <= signs.keys() else token.encode()
+            for token in map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        ]
+
+
+class PieceTokenizer:
+    """A BPE tokenizer of the ``sentencepiece`` library, from its model file.
+
+    It puts a space before every text, so :meth:`words` takes texts with that space in front.
+    """
+
+    def __init__(self, path: str):
+        import re
+
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+        with open(path, "rb") as f:
+            model = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+        rules = model.normalizer_spec
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix:
+            raise ValueError(f"{path} changes texts before it encodes them")
+        if any(SPACE in piece.piece.lstrip(SPACE) for piece in model.pieces):
+            raise ValueError(f"{path} has pieces that go on after a space")
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pattern = re.compile(" *[^ ]+| +")
+
+    def words(self, text: str) -> Iterable[str]:
+        """The parts of ``text`` that are encoded on their own; all of it if it holds the sign that stands for a space."""
+        if SPACE in text:
+            return [text]
+        if len(text) <= LONG_TEXT:
+            return self.pattern.findall(text)
+        return (found[0] for found in self.pattern.finditer(text))
+
+    def encode(self, word: str) -> tuple[int, ...]:
+        # An empty text gets no space in front, so a word of one space cannot come from one.
+        return tuple(self.model.encode(word[1:], num_threads=1)) if word != " " else (self.model.piece_to_id(SPACE),)
+
+    def token_bytes(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        return [
+            bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(SPACE, " ").encode()
+            for i, piece in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))
+        ]
+
 
 class Remembered(dict):
     """word -> ``compute(word)``, kept for up to ``most`` words beside those given at the start."""
