@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from farebox.llm.subwords import ByteLevelTokenizer, PieceTokenizer, Remembered
 
 # Texts of one task are numbered from its partition's number times 2^33.
 TASK_TEXTS_BITS = 33
+# Words that a worker remembers for each tokenizer.
+CACHED_WORDS = 500_000
 
 
 class Unfaithful(ValueError):
@@ -51,15 +54,15 @@ def cut_merge(a_ends: np.ndarray, b_ends: np.ndarray, work: int) -> np.ndarray:
 
 
 class TokenPair:
-    """Two tokenizers, opened once for each task."""
+    """Two tokenizers with the words they have met, up to ``CACHED_WORDS`` each."""
 
-    def __init__(self, a_file: str, b_file: str, cached_words: int = 0):
+    def __init__(self, a_file: str, b_file: str):
         self.tokenizers = ByteLevelTokenizer(a_file, plain_specials=True), PieceTokenizer(b_file)
         self.bytes = [t.token_bytes() for t in self.tokenizers]
         # Two bytes an id where that is enough.
         self.kind = np.dtype("<u2" if max(map(len, self.bytes)) <= 1 << 16 else "<u4")
         self.lengths = [np.array([len(b) for b in own], dtype=np.int64) for own in self.bytes]
-        self.ids = [Remembered(lambda word, side=side: self._packed(side, word), cached_words) for side in (0, 1)]
+        self.ids = [Remembered(lambda word, side=side: self._packed(side, word), CACHED_WORDS) for side in (0, 1)]
 
     def _packed(self, side: int, word: str) -> bytes:
         ids = self.tokenizers[side].encode(word)
@@ -85,17 +88,23 @@ class TokenPair:
         return a.astype(np.int64) * len(self.lengths[1]) + b
 
 
+@lru_cache(maxsize=1)
+def opened(a_file: str, b_file: str) -> TokenPair:
+    """The tokenizers of this worker; its later tasks find them open and their words encoded."""
+    return TokenPair(a_file, b_file)
+
+
 PIECE = "text long, doc_id long, piece int, pieces int, a binary, b binary, a_start long, b_start long"
 
 
-def token_pieces(docs: DataFrame, a_file: str, b_file: str, work: int, cached_words: int) -> DataFrame:
+def token_pieces(docs: DataFrame, a_file: str, b_file: str, work: int) -> DataFrame:
     """Both tokenizers' ids of every document, in pieces of about ``work`` token ends.
 
     A piece that is not the last also holds the next token of both sides, which may reach into it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both, number = TokenPair(a_file, b_file, cached_words), TaskContext.get().partitionId() << TASK_TEXTS_BITS
+        both, number = opened(a_file, b_file), TaskContext.get().partitionId() << TASK_TEXTS_BITS
         names, kinds = zip(*[(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]]) for c in PIECE.split(", ")])
         for batch in batches:
             rows, size = [], 0
@@ -169,7 +178,7 @@ def pair_counts(pieces: DataFrame, a_file: str, b_file: str) -> DataFrame:
     """How many texts link each pair of ids: pair, n."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, pieces_ in _pieces(batches, TokenPair(a_file, b_file)):
+        for rows, pieces_ in _pieces(batches, opened(a_file, b_file)):
             found = [np.unique(piece.links) for piece in pieces_]
             offsets = np.concatenate(([0], np.cumsum([len(f) for f in found])))
             pairs = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))
@@ -188,7 +197,7 @@ def _digests(pieces: DataFrame, a_file: str, b_file: str) -> DataFrame:
     ordered = pieces.where("pieces > 1").repartition("text").sortWithinPartitions("text", "piece")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = TokenPair(a_file, b_file)
+        both = opened(a_file, b_file)
         groups = GroupText(list(map(len, both.bytes)))
         for rows, found in _pieces(batches, both):
             done = []
@@ -221,7 +230,6 @@ def align_tokenizers(
     b_file: str,
     work: int = 65_536,
     frequent_pairs: int = 524_288,
-    cached_words: int = 500_000,
 ) -> DataFrame:
     """Align the tokens of a byte-level (A) and a piece tokenizer (B) over every document (``doc_id``, ``text``).
 
@@ -233,8 +241,8 @@ def align_tokenizers(
     links) and groups_sha256 (of all groups as ``a1,a2|b1;a3|b2``, ids in decimal).
 
     Counts of the ``frequent_pairs`` most frequent pairs are sent to all tasks; the
-    others, each in few documents, are joined. ``work``, ``frequent_pairs`` and
-    ``cached_words`` do not change the result. The files must be at the same path on
+    others, each in few documents, are joined. ``work`` and
+    ``frequent_pairs`` do not change the result. The files must be at the same path on
     every machine.
 
     Null and empty texts, and texts that either tokenizer does not spell exactly, have
@@ -242,7 +250,7 @@ def align_tokenizers(
     repeated rows each give a row and count as documents of their own; other columns
     are ignored; an empty table gives no rows.
     """
-    pieces = stored(token_pieces(docs, a_file, b_file, work, cached_words), "token-pieces")
+    pieces = stored(token_pieces(docs, a_file, b_file, work), "token-pieces")
     b_size = len(PieceTokenizer(b_file).token_bytes())
     # One A id has at most as many pairs as B has ids.
     highest = F.max("n").over(Window.partitionBy(F.floor(F.col("pair") / b_size)))
@@ -251,7 +259,7 @@ def align_tokenizers(
     frequent = docs.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = TokenPair(a_file, b_file)
+        both = opened(a_file, b_file)
         groups = GroupText(list(map(len, both.bytes)))
         pairs, n, best = frequent.value
         for rows, found in _pieces(batches, both):

@@ -77,7 +77,7 @@ def test_alignment_equals_brute_force(spark, work, frequent):
     if work < 100:
         rows = [(i, t) for i, t in rows if len(t or "") < 100_000]
         docs = docs.where("coalesce(length(text), 0) < 100000")
-    got = alignment.align_tokenizers(docs, tokenizer_path(A_FILE), tokenizer_path(B_FILE), work, frequent, cached_words=50)
+    got = alignment.align_tokenizers(docs, tokenizer_path(A_FILE), tokenizer_path(B_FILE), work, frequent)
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
