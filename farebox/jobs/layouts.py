@@ -9,7 +9,7 @@ from farebox.jobs.inputs import DATABASE, raw_green, raw_lines, raw_yellow
 from farebox.plans import cleaning
 from farebox.session import ensure_database, run_dir
 from farebox.sinks import files as file_sinks
-from farebox.sinks import tables
+from farebox.sinks import curve, tables
 from farebox.sinks.tables import load_partitions
 
 
@@ -118,6 +118,19 @@ def monthly_clustered_trips(
     return tables.partitioned_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", "pickup_period", *cluster_by)
 
 
+def yellow_search_table(
+    spark: SparkSession, root: str, files: int | None = None, name: str = "yellow_trips_searchable"
+) -> DataFrame:
+    """Yellow trips in a managed table that a search by pickup date, pickup or dropoff location alone reads in part.
+
+    ``files`` defaults to the number of shuffle partitions; files of some hundred megabytes suit large tables.
+    """
+    df = raw_yellow(spark, root).withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = ["pickup_date", "PULocationID", "DOLocationID"]
+    return curve.curve_clustered_table(df, f"{ensure_database(spark, DATABASE)}.{name}", columns, files)
+
+
 def external_table_parquet(spark: SparkSession, root: str, name: str = "green_trips_external") -> DataFrame:
     """The green trip Parquet files named as an unmanaged table; nothing is copied."""
     from farebox.sources import table_path

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import operators as ops
+from farebox.functions.columns import safe_long
 from farebox.jobs.inputs import raw_fhv, raw_green, raw_yellow, raw_zones, store_table
 from farebox.plans import bases, demand, facts, funnel, marts, revenue, staging, zones
 
@@ -128,7 +129,7 @@ def seed_load(spark: SparkSession, root: str, name: str = "taxi_zone_lookup") ->
 def zone_pickup_counts(spark: SparkSession, root: str) -> DataFrame:
     """For-hire pickups per zone name; the lookup key is text compared as an integer."""
     z = raw_zones(spark, root).select(
-        F.col("LocationID").try_cast("bigint").alias("locationid"), F.col("Zone").alias("zone")
+        safe_long(F.btrim("LocationID")).alias("locationid"), F.col("Zone").alias("zone")
     )
     trips = raw_fhv(spark, root).select(F.col("PUlocationID").cast("bigint").alias("pu"))
     joined = trips.join(ops.bounded_broadcast(z), F.col("pu") == F.col("locationid"), "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farebox.jobs.inputs import raw_persons, store_table
 from farebox.jobs.layouts import DATABASE
 from farebox.session import ensure_database, quoted, run_dir
-from farebox.sinks import people
+from farebox.sinks import history, people
 from farebox.sources.records import read_records
 
 # Columns a person table always has, whatever the records hold.
@@ -74,6 +74,17 @@ def people_merge_upsert(spark: SparkSession, root: str, buckets: int | None = No
     return _stored(spark, name, persons)
 
 
+def people_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each person record, with the batches from and to which it held."""
+    persons = raw_persons(spark, root)
+    name, versions = _new_table(spark, "people_history"), run_dir(spark, "people-history")
+    values = ["name", "age", "city", "occupation"]
+    numbers = _batch_numbers(persons)
+    for b in numbers or [1]:
+        history.extend_history(spark, name, persons.where(F.col("batch") == b), b, "id", values, people_order(), versions)
+    return history.read_history(spark, name)
+
+
 def people_age_totals(spark: SparkSession, root: str) -> DataFrame:
     """Records and summed ages of the person table, loaded by appending and by merging on id."""
     loads = {"append": people_append_evolve(spark, root), "merge": people_merge_upsert(spark, root)}

@@ -46,7 +46,7 @@ def minutes_between(start: str, end: str) -> Column:
     """Minutes from ``start`` to ``end`` on the wall clock, fractions kept."""
     gap = F.col(end) - F.col(start)
     days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
-    return (days * 86400 + hours * 3600 + minutes * 60 + seconds).cast("double") / 60
+    return (days.cast("long") * 86400 + hours * 3600 + minutes * 60 + seconds).cast("double") / 60
 
 
 def zone_travel_times(facts: DataFrame) -> DataFrame:

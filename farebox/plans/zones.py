@@ -13,7 +13,7 @@ def load_zone_seed(raw: DataFrame) -> DataFrame:
     fails the job whatever the session's ANSI setting. The other columns are
     kept exactly.
     """
-    text = F.trim(F.col("LocationID"))
+    text = F.regexp_replace("LocationID", r"(?U)^\s+|\s+$", "")
     key = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
     checked = F.when(
         text.isNotNull() & key.isNull(),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ def run_incremental_ingest(
     transform: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int | None = None,
     rejected_dir: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Parse and ``transform`` the deliveries that arrived since the last run; append the result.
 
@@ -49,8 +50,8 @@ def run_incremental_ingest(
     header wait for it. Output, ledger and waiting lines are written per
     micro-batch under the batch's id, so a batch replayed after a crash overwrites
     its own partial output. Values that do not parse become NULL; with
-    ``rejected_dir`` their lines go there instead, with a reason. Returns the
-    output read back.
+    ``rejected_dir`` their lines go there instead, with a reason. The output is
+    stored by the transformed columns in ``partition_by``. Returns it read back.
     """
     ledger_dir = f"{checkpoint_dir.rstrip('/')}/processed_files"
     waiting_dir = f"{checkpoint_dir.rstrip('/')}/waiting_lines"
@@ -82,7 +83,7 @@ def run_incremental_ingest(
         if rejected_dir:
             delivered.quarantined(parsed).write.mode("overwrite").parquet(f"{rejected_dir}/{part}")
         keep = delivered.valid_rows if rejected_dir else delivered.typed_rows
-        transform(keep(parsed, schema)).write.mode("overwrite").parquet(f"{output_dir}/{part}")
+        transform(keep(parsed, schema)).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{output_dir}/{part}")
         # The marker row keeps a batch without waiting lines from looking like one that never ran.
         unheaded = accepted.join(headers, key, "left_anti").select(*LINE_SCHEMA.fieldNames())
         marker = spark.createDataFrame([(None, None, None, None)], LINE_SCHEMA)
@@ -98,9 +99,6 @@ def run_incremental_ingest(
         .start()
     )
     query.awaitTermination()
-    return read_output(spark, output_dir)
-
-
-def read_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The appended output without its batch partition column."""
-    return spark.read.parquet(output_dir).drop(BATCH_COLUMN)
+    # Read by its known schema, since a partitioned output without rows has no files.
+    output_schema = transform(spark.createDataFrame([], schema)).schema
+    return spark.read.schema(output_schema).parquet(output_dir).select(*output_schema.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from farebox.operators import add_constants
 from farebox.plans import facts, marts, staging
@@ -13,12 +14,12 @@ from farebox.sinks.tables import load_partitions
 from farebox.sources.tables import read_if_present
 from farebox.streaming.incremental_ingest import BATCH_COLUMN, run_incremental_ingest
 
-# The mart's partition column: 'yyyy-MM', or this for trips without a pickup time.
-PERIOD_COLUMN, NO_PERIOD = "revenue_period", "none"
+# Partition column of the stored trips and the mart: 201901 for January 2019, 0 without a pickup time.
+PERIOD_COLUMN = "revenue_period"
 
 
 def _period(time: str):
-    return F.coalesce(F.substring(F.col(time).cast("string"), 1, 7), F.lit(NO_PERIOD))
+    return F.coalesce(F.year(time) * 100 + F.month(time), F.lit(0))
 
 
 def run_incremental_revenue(
@@ -33,20 +34,28 @@ def run_incremental_revenue(
 ) -> DataFrame:
     """Ingest the green files that arrived since the last run and refresh their months of ``table``.
 
-    Valid trips are kept raw under ``trips_dir`` and lines that do not parse under
-    ``rejected_dir``. A touched month is computed again from all its raw trips, so
+    Valid trips are kept raw under ``trips_dir``, by month, and lines that do not parse under
+    ``rejected_dir``. A touched month is computed again from all its raw trips and no others, so
     repeats across files collapse by the staging rule, whatever came first. What
     was refreshed is recorded last: after a stop, the next run refreshes the same
     months again. Returns the mart.
     """
     run_incremental_ingest(
-        spark, landing_dir, checkpoint_dir, trips_dir, GREEN_TRIPS, lambda rows: rows, max_files_per_trigger, rejected_dir
+        spark,
+        landing_dir,
+        checkpoint_dir,
+        trips_dir,
+        GREEN_TRIPS,
+        lambda rows: rows.withColumn(PERIOD_COLUMN, _period("lpep_pickup_datetime")),
+        max_files_per_trigger,
+        rejected_dir,
+        [PERIOD_COLUMN],
     )
     refreshed_dir = f"{checkpoint_dir.rstrip('/')}/refreshed_batches"
-    trips = read_if_present(spark, trips_dir)
+    stored = StructType([*GREEN_TRIPS, StructField(PERIOD_COLUMN, IntegerType()), StructField(BATCH_COLUMN, IntegerType())])
+    trips = read_if_present(spark, trips_dir, stored)
     if trips is None:
-        trips = spark.createDataFrame([], GREEN_TRIPS).withColumn(BATCH_COLUMN, F.lit(0))
-    trips = trips.withColumn(PERIOD_COLUMN, _period("lpep_pickup_datetime"))
+        trips = spark.createDataFrame([], stored)
     refreshed = read_if_present(spark, refreshed_dir)
     last = refreshed.agg(F.max(BATCH_COLUMN)).first()[0] if refreshed is not None else -1
     fresh = trips.where(F.col(BATCH_COLUMN) > last)
@@ -61,7 +70,7 @@ def run_incremental_revenue(
     filled = {r[0] for r in months.select(PERIOD_COLUMN).distinct().collect()}
     for period in touched:
         if period not in filled:
-            spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({PERIOD_COLUMN} = '{period}')")
+            spark.sql(f"ALTER TABLE {quoted(table)} DROP IF EXISTS PARTITION ({PERIOD_COLUMN} = {int(period)})")
     if seen:
         newest = max(r[BATCH_COLUMN] for r in seen)
         spark.createDataFrame([(newest,)], f"{BATCH_COLUMN} long").write.mode("append").parquet(refreshed_dir)

@@ -161,7 +161,7 @@ def test_zone_seed_rejects_non_integer_keys(spark):
                                 "LocationID string, Borough string, Zone string, service_zone string")
     with pytest.raises(Exception, match="not integer text"):
         zones.load_zone_seed(bad).collect()
-    ok = spark.createDataFrame([(" 7 ", "B", "Z", None)], "LocationID string, Borough string, Zone string, service_zone string")
+    ok = spark.createDataFrame([("\t7\u2003\r\n", "B", "Z", None)], "LocationID string, Borough string, Zone string, service_zone string")
     assert zones.load_zone_seed(ok).first()["locationid"] == 7
 
 
