@@ -6,75 +6,67 @@ by its longest character n-grams that are known, falling back to shorter ones.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
+
+
+class LogFrequencies:
+    """Log frequency of every counted item in each language, from rows of item, lang, n."""
+
+    def __init__(self, counts: DataFrame, languages: list[str], smoothing: float = 0.5):
+        table = counts.toArrow()
+        items = table.column(0).combine_chunks().dictionary_encode()
+        if isinstance(items, pa.ChunkedArray):
+            items = items.combine_chunks()
+        self.rows = {item: i for i, item in enumerate(items.dictionary.to_pylist())}
+        sums = np.full((len(self.rows), len(languages)), smoothing)
+        at = {lang: i for i, lang in enumerate(languages)}
+        langs = np.fromiter(map(at.__getitem__, table.column(1).to_pylist()), dtype=np.int64, count=len(table))
+        np.add.at(sums, (items.indices.to_numpy(), langs), table.column(2).to_numpy())
+        self.logs = np.log(sums / sums.sum(axis=0)).astype(np.float32)
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and of n-grams of words written as ``<word>``."""
+    """What is known of each language: its words, and n-grams of words written as ``<word>``."""
 
     languages: list[str]
-    words: dict[str, tuple[float, ...]] = field(default_factory=dict)
-    grams: dict[str, tuple[float, ...]] = field(default_factory=dict)
+    words: LogFrequencies | None = None
+    grams: LogFrequencies | None = None
     longest: int = 4
 
     def score_word(self, word: str) -> np.ndarray:
-        if (known := self.words.get(word)) is not None:
-            return np.array(known)
+        if (known := self.words.rows.get(word)) is not None:
+            return self.words.logs[known]
         marked = f"<{word}>"
         for n in range(min(self.longest, len(marked)), 0, -1):
-            found = [g for i in range(len(marked) - n + 1) if (g := self.grams.get(marked[i : i + n]))]
-            if found:
-                return np.mean(found, axis=0)
+            parts = (self.grams.rows.get(marked[i : i + n]) for i in range(len(marked) - n + 1))
+            if found := [row for row in parts if row is not None]:
+                return self.grams.logs[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
-def _log_frequencies(rows: list, languages: list[str], smoothing: float = 0.5) -> dict[str, tuple[float, ...]]:
-    """Rows of (item, lang, n) as log((n + s) / (total + s * items)) per language."""
-    counts: dict[str, list[float]] = defaultdict(lambda: [smoothing] * len(languages))
-    at = {lang: i for i, lang in enumerate(languages)}
-    for item, lang, n in rows:
-        counts[item][at[lang]] += n
-    if not counts:
-        return {}
-    logs = np.log(np.array(list(counts.values())))
-    logs -= np.log(np.exp(logs).sum(axis=0))
-    return dict(zip(counts, map(tuple, logs.tolist())))
-
-
 def _gram_at(n: int):
     return lambda i: F.substring(F.col("marked"), i, F.lit(n))
 
 
-def _frequent(counts: DataFrame, item: str, most: int) -> list:
-    """(item, lang, n) of the ``most`` items with the highest counts over all languages."""
-    top = counts.groupBy(item).agg(F.sum("n").alias("all")).orderBy(F.desc("all"), item).limit(most)
-    return [tuple(r) for r in counts.join(F.broadcast(top.select(item)), item).select(item, "lang", "n").collect()]
-
-
 def train(
-    labelled: DataFrame,
-    docs_per_language: int = 2000,
-    max_words: int = 60_000,
-    max_grams: int = 60_000,
-    longest: int = 4,
+    labelled: DataFrame, docs_per_language: int = 2000, longest: int = 4
 ) -> LanguageModel:
     """Learn from about ``docs_per_language`` rows (``doc_id``, ``text``, ``lang``) of each language.
 
     The sample is chosen by a hash of the id, so it is the same on every run. The
-    driver holds the ``max_words`` most frequent words and ``max_grams`` n-grams.
-    Rows without text or language are left out.
+    driver holds all its words and their n-grams, so the sample bounds the model. Rows
+    without text or language are left out.
     """
     rows = labelled.where("text is not null and lang is not null").select(
         F.pmod(F.xxhash64(F.lit("train"), F.col("doc_id")), F.lit(2**30)).alias("place"), "text", "lang"
@@ -107,8 +99,8 @@ def train(
     )
     model = LanguageModel(
         languages,
-        _log_frequencies(_frequent(words, "word", max_words), languages),
-        _log_frequencies(_frequent(counted, "gram", max_grams), languages),
+        LogFrequencies(words.select("word", "lang", "n"), languages),
+        LogFrequencies(counted.select("gram", "lang", "n"), languages),
         longest,
     )
     words.unpersist()

@@ -1,18 +1,19 @@
 """Harmonic packing of tokenized documents into training sequences.
 
-A document is its token ids plus an end id. It is cut into pieces whose lengths
-are reciprocals of the capacity (capacity / k with k a power of two), longest
-first, down to a shortest class; what is left after that is its tail. Each
-task fills the bins of a class with exactly k pieces, independently of all
-other tasks and without a shuffle, so a bin is always full. Tails share bins of
-their own that are cut at the boundary. Bins still open when a task ends are
-split into sequences whose lengths are powers of two. No sequence needs padding.
+A document is its token ids plus an end id. One that takes between 1/(k+1) and 1/k
+of a sequence belongs to class k, whose bins hold exactly k whole documents. Each task
+fills its own bins, independently of all others and without a shuffle. The room that a
+full bin has left is topped up with pieces of documents set aside for this: first those
+longer than a sequence, which have to be cut anyway, then the next one that comes. What
+is open when a task ends is laid end to end, in sequences whose lengths are powers of
+two. No sequence needs padding.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -82,72 +83,71 @@ class WordIds(dict):
 
 
 class Bins:
-    """The open sequences of one task. A piece is [doc_id, start, ids, doc_tokens]."""
+    """The open sequences of one task. A piece is (doc_id, start, ids, doc_tokens)."""
 
-    def __init__(self, capacity: int, shortest: int, task: int):
-        if capacity & (capacity - 1) or shortest & (shortest - 1) or not 0 < shortest <= capacity:
-            raise ValueError("capacity and shortest must be powers of two, shortest at most capacity")
-        self.capacity, self.shortest = capacity, shortest
+    def __init__(self, capacity: int, task: int):
+        if capacity & (capacity - 1) or capacity < 1:
+            raise ValueError("capacity must be a power of two")
+        self.capacity = capacity
         self.next_sequence = task << TASK_SEQUENCES_BITS
-        self.open: dict[int, list] = {}
-        self.tails: list = []
-        self.tail_tokens = 0
-
-    def _close(self, pieces: list) -> Iterator[tuple]:
+        self.open: dict[int, list[tuple]] = {}
+        # Bins with all their documents, and the room that they have left together.
+        self.full: deque[list[tuple]] = deque()
+        self.room = 0
+        # Documents that may be cut, and how many tokens they have left together.
+        self.spare: deque[tuple] = deque()
+        self.held = 0
+
+    def _close(self, pieces: list[tuple], length: int) -> Iterator[tuple]:
+        """Give out a sequence of ``length`` tokens, topped up from the spare documents."""
         offset = 0
-        for doc_id, start, ids, doc_tokens in pieces:
+        while offset < length:
+            if pieces:
+                doc_id, start, ids, doc_tokens = pieces.pop()
+            else:
+                doc_id, start, ids, doc_tokens = self.spare.popleft()
+                if len(ids) > length - offset:
+                    cut = length - offset
+                    self.spare.appendleft((doc_id, start + cut, ids[cut:], doc_tokens))
+                    ids = ids[:cut]
+                self.held -= len(ids)
             yield doc_id, start, len(ids), ids.tobytes(), doc_tokens, self.next_sequence, offset
             offset += len(ids)
         self.next_sequence += 1
 
     def add(self, doc_id: int, ids: np.ndarray) -> Iterator[tuple]:
-        at, total = 0, len(ids)
-        size = self.capacity
-        while size >= self.shortest:
-            while total - at >= size:
-                pieces = self.open.setdefault(size, [])
-                pieces.append((doc_id, at, ids[at : at + size], total))
-                at += size
-                if len(pieces) * size == self.capacity:
-                    yield from self._close(self.open.pop(size))
-            size //= 2
-        while at < total:
-            taken = min(total - at, self.capacity - self.tail_tokens)
-            self.tails.append((doc_id, at, ids[at : at + taken], total))
-            self.tail_tokens += taken
-            at += taken
-            if self.tail_tokens == self.capacity:
-                yield from self._close(self.tails)
-                self.tails, self.tail_tokens = [], 0
+        piece, total = (doc_id, 0, ids, len(ids)), len(ids)
+        if total > self.capacity or self.room > self.held:
+            self.spare.append(piece)
+            self.held += total
+        else:
+            count = self.capacity // total
+            pieces = self.open.setdefault(count, [])
+            pieces.append(piece)
+            if len(pieces) == count:
+                self.full.append(self.open.pop(count))
+                self.room += self.capacity - sum(len(p[2]) for p in pieces)
+        while self.full and self.room <= self.held:
+            pieces = self.full.popleft()
+            self.room -= self.capacity - sum(len(p[2]) for p in pieces)
+            yield from self._close(pieces, self.capacity)
+        # What is left of long documents fills sequences of its own.
+        while self.held >= self.room + 2 * self.capacity:
+            yield from self._close([], self.capacity)
 
     def finish(self) -> Iterator[tuple]:
-        """Close what is open as sequences whose lengths are powers of two."""
-        for size, pieces in sorted(self.open.items(), reverse=True):
-            while pieces:
-                count = 1 << (len(pieces).bit_length() - 1)
-                yield from self._close(pieces[:count])
-                pieces = pieces[count:]
-        pieces, left = self.tails, self.tail_tokens
-        while left:
-            room = length = 1 << (left.bit_length() - 1)
-            filled = []
-            while room:
-                doc_id, start, ids, doc_tokens = pieces.pop(0)
-                if len(ids) > room:
-                    pieces.insert(0, (doc_id, start + room, ids[room:], doc_tokens))
-                    ids = ids[:room]
-                filled.append((doc_id, start, ids, doc_tokens))
-                room -= len(ids)
-            yield from self._close(filled)
-            left -= length
-        self.open, self.tails, self.tail_tokens = {}, [], 0
+        """Lay what is open end to end, largest documents first; the last sequences have powers of two as lengths."""
+        for pieces in [*self.full, *(pieces for _, pieces in sorted(self.open.items()))]:
+            self.spare.extend(pieces)
+            self.held += sum(len(p[2]) for p in pieces)
+        while self.held:
+            yield from self._close([], min(self.capacity, 1 << (self.held.bit_length() - 1)))
 
 
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
     capacity: int = 4096,
-    shortest: int = 64,
     end_id: int = 2,
     rows_per_batch: int = 4096,
 ) -> DataFrame:
@@ -155,8 +155,9 @@ def pack_documents(
 
     Returns one row per piece: doc_id, start (ids of its document before it),
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and
-    offset in the sequence, gapless from 0. A sequence shorter than the
-    capacity has a power of two as its length. ``tokenizer_file`` must exist on
+    offset in the sequence, gapless from 0. Documents that fit a sequence stay whole,
+    but for those that top up others. A sequence shorter than the capacity has a power of
+    two as its length. ``tokenizer_file`` must exist on
     every executor and belong to a tokenizer that drops white space.
 
     A null or blank text is a document holding only the end id; repeated rows
@@ -166,7 +167,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_file)
-        bins = Bins(capacity, shortest, TaskContext.get().partitionId())
+        bins = Bins(capacity, TaskContext.get().partitionId())
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 

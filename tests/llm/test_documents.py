@@ -121,6 +121,15 @@ def test_packing_keeps_every_id_once_and_fills_sequences(spark):
         assert total <= 1024 and total & (total - 1) == 0
 
 
+def test_most_documents_that_fit_stay_whole(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, rng.choice([20, 90, 150, 300, 600])) for _ in range(1200)] + [prose(rng, 6000)]
+    rows = packing.pack_documents(corpus(spark, texts).coalesce(2), tokenizer_path("word_bpe_49k.json"), capacity=4096).collect()
+    fits = {r["doc_id"] for r in rows if r["doc_tokens"] <= 4096}
+    cut = {r["doc_id"] for r in rows if r["length"] < r["doc_tokens"]} & fits
+    assert len(fits) > 1000 and len(cut) < 0.2 * len(fits)
+
+
 def test_base_patterns_equal_plain_expressions():
     # Made-up identifiers; none belongs to anyone.
     text = "a@b.c@d.e x.@@y@z.com 1.2.3.4.5 300.1.1.1, 4111 1111-1111 1111 +1 (203) 555-0100, 4111111111111112 @q.com"
@@ -175,9 +184,11 @@ def test_language_of_held_out_texts(spark):
     langs = [("aa", "bb")[i % 2] for i in range(80)]
     texts = [" ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(30)) for lang in langs]
     model = language.train(corpus(spark, texts[:40], langs[:40]))
-    got = {r["doc_id"]: r for r in language.identify(corpus(spark, [*texts[40:], None, "12 !", ""]), model).collect()}
+    got = {r["doc_id"]: r for r in language.identify(corpus(spark, [*texts[40:], None, "12 !", "5² ½ Ⅷ", ""]), model).collect()}
     assert [got[i]["lang_pred"] for i in range(40)] == langs[40:]
-    assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (40, 41, 42))
+    assert all(got[i]["lang_pred"] == "und" and got[i]["score"] == 0 for i in (40, 41, 42, 43))
+    # Every word and n-gram of the sample counts, rare ones as well.
+    assert model.words.rows.keys() == {w for t in texts[:40] for w in t.split()}
     nothing = language.train(corpus(spark, ["x"]).limit(0))
     assert language.identify(corpus(spark, ["abc"]), nothing).first()["lang_pred"] == "und"
 
