@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,12 @@ class WordIds(dict):
         return np.array(ids, dtype="<u4")
 
 
+@lru_cache(maxsize=1)
+def opened_words(tokenizer_file: str) -> WordIds:
+    """The words this worker has met; its later tasks go on with them."""
+    return WordIds(tokenizer_file)
+
+
 class Bins:
     """The open sequences of one task. A piece is (doc_id, start, ids, doc_tokens)."""
 
@@ -166,7 +173,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = opened_words(tokenizer_file)
         bins = Bins(capacity, TaskContext.get().partitionId())
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
