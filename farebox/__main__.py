@@ -8,22 +8,26 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
+import pkgutil
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from farebox import jobs
 
 
-def job_names() -> list[str]:
-    """Public jobs: functions of (spark, root) in :mod:`farebox.jobs`."""
-    names = []
-    for name in jobs.__all__:
-        fn = getattr(jobs, name)
-        if callable(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
-            names.append(name)
-    return names
+def all_jobs() -> dict[str, Callable]:
+    """Public functions of (spark, root) in the modules of :mod:`farebox.jobs`, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
+        for name, fn in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            own = fn.__module__ == module.name and not name.startswith(("_", "raw_"))
+            if own and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+                found[name] = fn
+    return dict(sorted(found.items()))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,16 +38,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        for name in job_names():
-            doc = getattr(jobs, name).__doc__ or ""
+        for name, job in all_jobs().items():
+            doc = job.__doc__ or ""
             print(f"{name}: {doc.strip().splitlines()[0] if doc.strip() else ''}")
         return 0
-    if args.job not in job_names():
+    if args.job not in all_jobs():
         parser.error(f"unknown job {args.job!r}")
     if not args.root:
         parser.error("the folder of tables is required")
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.root)
+    result = all_jobs()[args.job](spark, args.root)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
