@@ -42,7 +42,7 @@ class WordIds(dict):
     straight to the tokenizer's merge model; all others take its full path.
     """
 
-    def __init__(self, tokenizer_file: str, max_words: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, max_words: int = 800_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
