@@ -37,5 +37,9 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trip_csv_lines")
 
 
+def raw_yellow_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "yellow_csv_lines")
+
+
 def raw_persons(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "person_batches")

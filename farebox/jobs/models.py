@@ -176,23 +176,35 @@ def trip_load_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.trip_load_funnel(raw, staged, zones.zone_dimension(raw_zones(spark, root)))
 
 
-def build_all_models(spark: SparkSession, root: str) -> DataFrame:
-    """Build every model once, each after those it reads; one row per model with its stored size.
+def build_models(green: DataFrame, yellow: DataFrame, for_hire: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    """Build every model from raw trips and the zone lookup, each after those it reads.
 
     Staged models become views; the dimension, facts and mart become tables that
-    replace earlier ones.
+    replace earlier ones. Returns the stored models by name.
     """
-    green, yellow, for_hire = (stage(spark, root) for stage in (stage_green_trips, stage_yellow_trips, stage_fhv_trips))
-    dimension = zone_dimension(spark, root)
+    staged = {
+        "stg_green_tripdata": staging.stage_green(green),
+        "stg_yellow_tripdata": staging.stage_yellow(yellow),
+        "stg_fhv_tripdata": staging.stage_fhv(for_hire),
+    }
+    for view, df in staged.items():
+        df.createOrReplaceTempView(view)
+    green, yellow, for_hire = staged.values()
+    dimension = store_table(zones.zone_dimension(lookup), "dim_zones")
     trips = store_table(facts.trip_facts(green, yellow, dimension), "fact_trips")
-    models = {
-        "stage_green_trips": ("view", spark.table("stg_green_tripdata")),
-        "stage_yellow_trips": ("view", spark.table("stg_yellow_tripdata")),
-        "stage_fhv_trips": ("view", spark.table("stg_fhv_tripdata")),
-        "zone_dimension": ("table", dimension),
-        "trip_facts": ("table", trips),
-        "fhv_facts": ("table", store_table(facts.fhv_facts(for_hire, dimension), "fact_fhv_trips")),
-        "monthly_zone_revenue": ("table", store_table(marts.monthly_zone_revenue(trips), "dm_monthly_zone_revenue")),
+    return {
+        "stage_green_trips": green,
+        "stage_yellow_trips": yellow,
+        "stage_fhv_trips": for_hire,
+        "zone_dimension": dimension,
+        "trip_facts": trips,
+        "fhv_facts": store_table(facts.fhv_facts(for_hire, dimension), "fact_fhv_trips"),
+        "monthly_zone_revenue": store_table(marts.monthly_zone_revenue(trips), "dm_monthly_zone_revenue"),
     }
-    sizes = [(model, kind, stored.count()) for model, (kind, stored) in models.items()]
+
+
+def build_all_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build every model once from the raw tables; one row per model with its stored size."""
+    models = build_models(raw_green(spark, root), raw_yellow(spark, root), raw_fhv(spark, root), raw_zones(spark, root))
+    sizes = [(m, "view" if m.startswith("stage_") else "table", stored.count()) for m, stored in models.items()]
     return spark.createDataFrame(sizes, "model string, materialized string, row_count bigint")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farebox.jobs.inputs import raw_persons, store_table
 from farebox.jobs.layouts import DATABASE
+from farebox.plans import matching
 from farebox.session import ensure_database, quoted, run_dir
 from farebox.sinks import history, people
 from farebox.sources.records import read_records
@@ -85,6 +86,11 @@ def people_history(spark: SparkSession, root: str) -> DataFrame:
     return history.read_history(spark, name)
 
 
+def people_name_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Ids that seem to repeat a person held under a smaller id, with a misspelt or extended name."""
+    return matching.match_people(raw_persons(spark, root))
+
+
 def people_age_totals(spark: SparkSession, root: str) -> DataFrame:
     """Records and summed ages of the person table, loaded by appending and by merging on id."""
     loads = {"append": people_append_evolve(spark, root), "merge": people_merge_upsert(spark, root)}

@@ -43,6 +43,30 @@ GREEN_TRIPS = _schema(
     ]
 )
 
+# Yellow trip files as delivered.
+YELLOW_TRIPS = _schema(
+    [
+        ("VendorID", LongType()),
+        ("tpep_pickup_datetime", TimestampNTZType()),
+        ("tpep_dropoff_datetime", TimestampNTZType()),
+        ("passenger_count", LongType()),
+        ("trip_distance", DoubleType()),
+        ("RatecodeID", LongType()),
+        ("store_and_fwd_flag", StringType()),
+        ("PULocationID", LongType()),
+        ("DOLocationID", LongType()),
+        ("payment_type", LongType()),
+        ("fare_amount", DoubleType()),
+        ("extra", DoubleType()),
+        ("mta_tax", DoubleType()),
+        ("tip_amount", DoubleType()),
+        ("tolls_amount", DoubleType()),
+        ("improvement_surcharge", DoubleType()),
+        ("total_amount", DoubleType()),
+        ("congestion_surcharge", DoubleType()),
+    ]
+)
+
 # For-hire trip files; base numbers are licence text such as 'B00001', not integers.
 FHV_TRIPS = _schema(
     [

@@ -9,7 +9,7 @@ name, and typed. Files may list their columns in different orders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,41 +70,58 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("file_name", "arrived_at", F.col("line").alias("header"))
 
 
-def parse_delivered_lines(lines: DataFrame, schema: StructType, headers: DataFrame | None = None) -> DataFrame:
+def _tidy(name: Column) -> Column:
+    """A column name in lower case without surrounding white space."""
+    return F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+
+
+def parse_delivered_lines(
+    lines: DataFrame,
+    schema: StructType,
+    headers: DataFrame | None = None,
+    exact_names: bool = True,
+    texts: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Bind and type every non-empty data line by its file's header.
 
     Returns file_name, line_no, line, arrived_at, ``reason`` (NULL for a good
     line, else 'field_count' or 'bad_value') and the ``schema`` columns. Fields
     bind by header name; an empty field, a field that does not parse, and a
-    missing trailing field are NULL; fields beyond the header are ignored.
+    missing trailing field are NULL; fields beyond the header are ignored. Of a
+    name that the header holds twice, the first field counts.
 
     Headers are the deliveries' first lines; pass them as ``headers`` (file_name,
-    arrived_at, header) where ``lines`` may not hold them.
+    arrived_at, header) where ``lines`` may not hold them. Without
+    ``exact_names``, case and surrounding white space of header names are ignored.
+    ``texts`` adds columns that hold a field as written: new name to schema column.
 
-    The header-to-field map is built once per line and each field is parsed
-    once, so the generated code stays small.
+    Where each column stands is worked out once per header and each field is
+    parsed once, so the generated code stays small.
     """
     if headers is None:
         headers = header_lines(lines)
-    headers = headers.select("file_name", "arrived_at", F.split("header", ",", -1).alias("__header"))
+    names = F.split("header", ",", -1)
+    known = names if exact_names else F.transform(names, _tidy)
+    wanted = [f.name if exact_names else f.name.lower() for f in schema.fields]
+    headers = headers.select(
+        "file_name",
+        "arrived_at",
+        F.size(names).alias("__width"),
+        F.array(*[F.array_position(known, name).cast("int") - 1 for name in wanted]).alias("__at"),
+    )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     joined = data.join(bounded_broadcast(headers), ["file_name", "arrived_at"], "inner")
     base = ["file_name", "line_no", "line", "arrived_at"]
-    fields = F.split(F.col("line"), ",", -1)
-    pairs = F.filter(
-        F.arrays_zip(F.col("__header").alias("k"), fields.alias("v")), lambda e: e["k"].isNotNull()
-    )
-    mapped = joined.select(
+    split = joined.select(*base, "__width", "__at", F.split("line", ",", -1).alias("__fields"))
+    fields = split.select(
         *base,
-        (F.size(fields) != F.size(F.col("__header"))).alias("__short"),
-        F.map_from_entries(pairs).alias("__map"),
-    )
-    texts = mapped.select(
-        *base,
-        "__short",
-        *[F.nullif(F.try_element_at("__map", F.lit(f.name)), F.lit("")).alias(f"__t{i}") for i, f in enumerate(schema.fields)],
+        (F.size("__fields") != F.col("__width")).alias("__short"),
+        *[
+            F.nullif(F.get("__fields", F.col("__at")[i]), F.lit("")).alias(f"__t{i}")
+            for i in range(len(schema.fields))
+        ],
     )
-    typed = texts.select(
+    typed = fields.select(
         *base,
         "__short",
         *[F.col(f"__t{i}") for i in range(len(schema.fields))],
@@ -115,7 +132,8 @@ def parse_delivered_lines(lines: DataFrame, schema: StructType, headers: DataFra
         if not isinstance(f.dataType, StringType):
             any_bad = any_bad | (F.col(f"__t{i}").isNotNull() & F.col(f.name).isNull())
     reason = F.when(F.col("__short"), F.lit(FIELD_COUNT)).when(any_bad, F.lit(BAD_VALUE))
-    return typed.select(*base, reason.alias("reason"), *schema.fieldNames())
+    written = [F.col(f"__t{schema.fieldNames().index(c)}").alias(alias) for alias, c in (texts or {}).items()]
+    return typed.select(*base, reason.alias("reason"), *schema.fieldNames(), *written)
 
 
 def typed_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
