@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import stored
 from farebox.llm.components import connected_components
-from farebox.llm.vectors import matrix, runs, usable, width
+from farebox.llm.vectors import matrix, runs, unusable, usable, width
 
 # Single precision decides similarities farther than this from the threshold.
 SINGLE_MARGIN = 1e-4
@@ -191,8 +191,10 @@ def near_duplicate_vectors(
 
     Null vectors, zero vectors and those with null or non-finite components link
     with nothing; vectors of different lengths compare as if padded with zeros;
-    other columns are ignored; an empty table gives no rows. ``vec_id`` is
-    expected to be unique. The driver holds at most ``max_pivots`` vectors.
+    other columns are ignored; an empty table gives no rows. Every row counts as
+    a vector of its own and gets its own result, also where rows repeat; different
+    vectors under one ``vec_id`` share their links. Rows without a ``vec_id`` link
+    with nothing. The driver holds at most ``max_pivots`` vectors.
     """
     good = usable(vectors)
     groups = stored(
@@ -217,12 +219,6 @@ def near_duplicate_vectors(
         ),
         "vector-labels",
     )
-    linked = good.join(labelled, "vector").select(F.col("vec_id").alias("member"), "n_links", "component_id")
-    every = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    component = F.coalesce("component_id", "vec_id")
-    return every.join(linked, F.col("vec_id") == F.col("member"), "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        (F.col("vec_id") == component).alias("kept"),
-    )
+    linked = good.join(labelled, "vector").select("vec_id", F.col("n_links").cast("long").alias("n_links"), "component_id")
+    alone = unusable(vectors).select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -96,16 +96,17 @@ def nearest_neighbours(
     raises recall and cost.
 
     Null vectors, zero vectors and those with null or non-finite components take
-    no part; shorter vectors count as padded with zeros; other columns are ignored;
-    empty tables give no rows.
+    no part, nor do rows without a ``vec_id``; shorter vectors count as padded with
+    zeros; other columns are ignored; empty tables give no rows. A ``vec_id`` given
+    several times counts once, with its smallest vector.
     """
-    index, asked = usable(vectors), usable(queries)
+    index, asked = usable(vectors), usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows, longest = index.agg(F.count("*"), F.max(F.size("vector"))).first()
     dims = max(longest or 0, width(asked))
     blocks = max(1, -(-rows // vectors_per_block))
     placed = index.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(0).alias("asking"), "vec_id", "vector")
     sent = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), F.lit(1).alias("asking"), "vec_id", "vector")
-    ordered = placed.union(sent).repartition("block").sortWithinPartitions("block", "asking")
+    ordered = placed.union(sent).repartition("block").sortWithinPartitions("block", "asking", "vec_id", "vector")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, parts, forest = None, [], None
@@ -118,7 +119,10 @@ def nearest_neighbours(
                     parts.append(part)
                     continue
                 if forest is None and parts:
-                    forest = Forest(*(np.concatenate(x) for x in zip(*parts)), trees, seed)
+                    ids, stored_vectors = (np.concatenate(x) for x in zip(*parts))
+                    # Rows of one vec_id share a block, smallest vector first.
+                    ids, first = np.unique(ids, return_index=True)
+                    forest = Forest(ids, stored_vectors[first], trees, seed)
                 for start in range(0, rows.num_rows, 256) if forest else ():
                     found = list(forest.search(part[0][start : start + 256], part[1][start : start + 256], k, candidate_share))
                     yield pa.RecordBatch.from_arrays(

@@ -16,10 +16,20 @@ def is_usable(vector: str) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def usable(vectors: DataFrame) -> DataFrame:
-    """vec_id and vector (double) of the usable rows of ``vec_id``, ``embedding``."""
+def _split(vectors: DataFrame, good: bool) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
-    return rows.where(is_usable("vector"))
+    takes_part = F.col("vec_id").isNotNull() & is_usable("vector")
+    return rows.where(takes_part if good else ~takes_part)
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """vec_id and vector (double) of the rows of ``vec_id``, ``embedding`` with an id and a usable vector."""
+    return _split(vectors, True)
+
+
+def unusable(vectors: DataFrame) -> DataFrame:
+    """The rows that :func:`usable` leaves out."""
+    return _split(vectors, False)
 
 
 def width(vectors: DataFrame) -> int:

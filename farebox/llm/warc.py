@@ -41,10 +41,10 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def record_urn(page_id: Column) -> Column:
-    """A stable record id for a page."""
+    """A stable record id for a page; null without one."""
     h = F.md5(page_id.cast("string").cast("binary"))
     groups = [F.substring(h, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
-    return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">"))
+    return F.when(page_id.isNotNull(), F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *groups), F.lit(">")))
 
 
 def resolve_revisits(pages: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     ``pages`` has page_id, url and html. Returns page_id, url, digest, refers_to
     and html (null on revisits). Only headers are brought together by digest;
     payloads move by page id, so one payload that very many pages share never
-    gathers in a task.
+    gathers in a task. A page without an id revisits a page with one if it can, and
+    is a response otherwise.
     """
     keyed = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
@@ -66,8 +67,8 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
         headers.groupBy(F.col("digest").alias("payload")).agg(F.min("page_id").alias("original")), "original-pages"
     )
     same_payload = F.col("digest") == F.col("payload")
-    responses = keyed.join(originals, same_payload & (F.col("page_id") == F.col("original")), "left_semi")
-    revisits = headers.join(originals, same_payload & (F.col("page_id") != F.col("original")))
+    responses = keyed.join(originals, same_payload & F.col("page_id").eqNullSafe(F.col("original")), "left_semi")
+    revisits = headers.join(originals, same_payload & ~F.col("page_id").eqNullSafe(F.col("original")))
     return responses.select("page_id", "url", "digest", F.lit(None).cast("long").alias("refers_to"), "html").union(
         revisits.select("page_id", "url", "digest", "original", F.lit(None).cast("string"))
     )
@@ -79,11 +80,12 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None, records
     ``date`` (ISO 8601, UTC) goes into every header; the default is now. A null
     html is an empty payload, a null url becomes ``urn:page:<id>``, and line
     breaks in a url are dropped. Page ids are expected to be unique: of repeated
-    rows each gets its own record, and rows without an id get none. An empty table writes an archive without records.
+    rows each gets its own record. Rows without an id get records with random ids.
+    An empty table writes an archive without records.
     """
     resolved = resolve_revisits(pages)
     stamp = F.lit(date) if date else F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    uri = F.coalesce(F.translate("url", CRLF, ""), F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")))
+    uri = F.coalesce(F.translate("url", CRLF, ""), F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("none"))))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}Content-Length: "),
         F.octet_length("html").cast("string"),
@@ -94,11 +96,11 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None, records
     header = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(F.col("refers_to").isNull(), "response").otherwise("revisit")),
-        F.concat(F.lit("WARC-Record-ID: "), record_urn(F.col("page_id"))),
+        F.concat(F.lit("WARC-Record-ID: "), F.coalesce(record_urn(F.col("page_id")), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         F.concat(F.lit("WARC-Date: "), stamp),
         F.concat(F.lit("WARC-Target-URI: "), uri),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
-        # concat_ws leaves out the two lines below where they are null.
+        # concat_ws leaves out the three lines below where they are null.
         F.concat(F.lit("WARC-Refers-To: "), record_urn(F.col("refers_to"))),
         F.when(F.col("refers_to").isNotNull(), F.lit(f"WARC-Profile: {REVISIT_PROFILE}")),
         F.concat(F.lit("X-Page-ID: "), F.col("page_id").cast("string")),
@@ -145,7 +147,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         matches = base64.b32encode(hashlib.sha1(payload).digest()).decode() == digest
                     rows.append(
                         {
-                            "page_id": int(h["x-page-id"]),
+                            "page_id": int(h["x-page-id"]) if "x-page-id" in h else None,
                             "record_type": h["warc-type"],
                             "target_uri": h["warc-target-uri"],
                             "payload_digest": digest,

@@ -47,6 +47,33 @@ def test_archives_store_equal_payloads_once(spark):
     assert {k: v[2] for k, v in got.items() if v[3] is None} == {6: "response", 5: "response", 4: "response"}
 
 
+def test_pages_without_an_id_are_archived(spark):
+    rows = [(None, "a"), (3, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "c")]
+    pages = spark.createDataFrame([(i, None, h) for i, h in rows], "page_id long, url string, html string")
+    for table in (pages, pages.limit(0)):
+        path = tempfile.mkdtemp(prefix="farebox-warc-") + "/archives"
+        warc.write_archives(table, path)
+        records = warc.read_archives(spark, path)
+        if table is pages:
+            assert records.select("record_id").distinct().count() == 5
+            assert records.where("(record_type = 'revisit') = isnull(refers_to_record)").count() == 0
+            got = [(r["page_id"], r["record_type"], r["refers_to"]) for r in warc.with_payloads(records).collect()]
+            lone = [(None, "response", None)] * 2
+            assert sorted(got, key=str) == sorted([*lone, (None, "revisit", 3), (3, "response", None), *[(5, "response", None)] * 2], key=str)
+        else:
+            assert warc.with_payloads(records).count() == 0
+
+
+def test_repeated_vectors_and_vectors_without_an_id(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (None, [1.0, 0.0]), (None, None), (4, None), (4, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in embedding_dedup.near_duplicate_vectors(table).collect()]
+    linked = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
+    assert sorted(got, key=str) == sorted([*linked, *[(4, 0, 4, True)] * 2, *[(None, 0, None, True)] * 2], key=str)
+    near = hash_forest.nearest_neighbours(table, table.where("vec_id = 1 or vec_id is null"), k=5, candidate_share=1.0)
+    assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in near.orderBy("rank").collect()] == [(1, 1, 2, 2.0), (1, 2, 3, 0.0)]
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, None if v is None else [None if x is None else float(x) for x in v], "-") for i, v in enumerate(rows)], "vec_id long, embedding array<float>, id string")
 
