@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Birth years that are filed together when profiles are compared.
+PERIOD_YEARS = 4
+
 
 def tidy_name(name: str | Column) -> Column:
     """A name in lower case, its words separated by single spaces."""
@@ -40,7 +43,9 @@ def match_people(records: DataFrame) -> DataFrame:
     holds its smallest id, so a common name costs no more than a rare one. Such
     profiles meet under each text that is left when one character of the name is
     taken out. Names under one such text differ only by a character put back, which
-    bounds every group by the length of the name times the size of the alphabet.
+    bounds every group by the length of the name times the size of the alphabet and
+    the years filed together. Each profile is filed in one form for both sides of the
+    meeting, so its rows are shuffled once, and only smaller ids leave a meeting.
     """
     words = F.split(tidy_name("name"), " ")
     full = F.array_join(words, " ")
@@ -53,33 +58,37 @@ def match_people(records: DataFrame) -> DataFrame:
             "name",
             (F.year("loaded_at") - F.col("age")).alias("born"),
             tidy_name("city").alias("town"),
-            full.alias("full"),
             F.explode(forms).alias("form"),
         )
-        .where("full <> '' AND town <> '' AND born IS NOT NULL")
+        .where("form <> '' AND town <> '' AND born IS NOT NULL")
     )
     profile = ["form", "born", "town"]
-    profiles = held.groupBy(*profile).agg(F.min(F.struct("id", "name", "full")).alias("first"))
-    # Birth years one apart share one of the two years that each profile is filed under.
+    profiles = held.groupBy(*profile).agg(F.min(F.struct("id", "name")).alias("first"))
     places = F.sequence(F.lit(0), F.length("form"))
     left_out = F.transform(
         places, lambda i: F.concat(F.col("form").substr(F.lit(1), i - 1), F.col("form").substr(i + 1, F.length("form")))
     )
-    filed = profiles.withColumn("year", F.explode(F.array("born", F.col("born") + 1))).withColumn(
-        "rest", F.explode(F.array_distinct(left_out))
+    # Years one apart share a period, since the last year of each is also filed under the next.
+    periods = F.array_distinct(F.array(F.floor(F.col("born") / PERIOD_YEARS), F.floor((F.col("born") + 1) / PERIOD_YEARS)))
+    # The hash only brings profiles together; what they hold is compared in full.
+    filed = (
+        profiles.withColumn("period", F.explode(periods))
+        .withColumn("rest", F.explode(F.array_distinct(left_out)))
+        .select(F.xxhash64("rest", "period").alias("place"), "town", "born", F.struct("first.id", "first.name", "form").alias("person"))
     )
-    mine = filed.select("rest", "year", "town", "form", "born")
-    theirs = filed.select("rest", "year", "town", F.col("form").alias("other"), "first")
-    close = (
-        mine.join(theirs, ["rest", "year", "town"])
-        .where(one_slip_apart(F.col("form"), F.col("other")))
-        .groupBy(*profile)
-        .agg(F.min(F.struct("first.id", "first.name", "first.full", "other")).alias("match"))
+    mine, theirs = filed.alias("mine"), filed.alias("theirs")
+    smaller = (
+        mine.join(theirs, ["place", "town"])
+        .where("abs(mine.born - theirs.born) <= 1 AND theirs.person < mine.person")
+        .where(one_slip_apart(F.col("mine.person.form"), F.col("theirs.person.form")))
+        .select(F.col("mine.person.form").alias("form"), "mine.born", "town", F.col("theirs.person").alias("match"))
     )
+    own = profiles.select(*profile, F.struct("first.id", "first.name", "form").alias("match"))
+    close = smaller.union(own).groupBy(*profile).agg(F.min("match").alias("match"))
     found = held.join(close, profile).where(F.col("match.id") < F.col("id"))
     evidence = (
-        F.when(F.col("full") == F.col("match.full"), "name")
-        .when(F.col("form") == F.col("match.other"), "extended")
+        F.when(tidy_name("name") == tidy_name("match.name"), "name")
+        .when(F.col("form") == F.col("match.form"), "extended")
         .otherwise("misspelt")
     )
     best = F.min(F.struct(F.col("match.id").alias("same_as"), evidence.alias("evidence"), F.col("match.name").alias("same_as_name"), "name"))

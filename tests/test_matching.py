@@ -65,3 +65,27 @@ def test_equals_comparing_all_pairs(spark, small_root):
     near = a.join(b, F.expr("a.town = b.town AND abs(a.born - b.born) <= 1 AND b.id < a.id"))
     plain = near.where(one_slip_apart(F.col("a.n"), F.col("b.n"))).groupBy("a.id").agg(F.min("b.id").alias("same_as"))
     assert {tuple(r) for r in match_people(people).select("id", "same_as").collect()} == {tuple(r) for r in plain.collect()}
+
+
+def test_profiles_are_shuffled_once_for_both_sides_of_the_comparison(spark, capsys):
+    people = spark.createDataFrame([(1, "Karo Roha", 51, "Tessby", LOADED)], SCHEMA)
+    # Without adaptive execution the plan shows, before it runs, which shuffles are used twice.
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        match_people(people).explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
+def test_years_one_apart_match_wherever_they_fall(spark):
+    years = range(1960, 1973)
+    rows = [(y, "Karo Roha", 2019 - y, f"Town {y}", LOADED) for y in years]
+    rows += [(10_000 * (gap + 3) + y, "Karo Rohan", 2019 - y - gap, f"Town {y}", LOADED) for y in years for gap in (-2, 1, 2)]
+    got = {(r["id"], r["same_as"]) for r in match_people(spark.createDataFrame(rows, SCHEMA)).collect()}
+    # The third record is also a year from the second.
+    assert got == {(40_000 + y, y) for y in years} | {(50_000 + y, 40_000 + y) for y in years}
