@@ -11,8 +11,10 @@ together again, in order.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +23,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import stored, utf8
-from farebox.llm.subwords import ByteLevelTokenizer, PieceTokenizer, Remembered
+from farebox.llm.subwords import LONG_TEXT, LONGEST_CACHED, SPACE, ByteLevelTokenizer, PieceTokenizer
 
 # Texts of one task are numbered from its partition's number times 2^33.
 TASK_TEXTS_BITS = 33
-# Words that a worker remembers for each tokenizer.
+# Words that a worker remembers.
 CACHED_WORDS = 500_000
+# Words of a long text that are looked up together.
+WORDS_AT_ONCE = 100_000
+# White space, then what follows it up to a space: no token of either kind reaches across such a cut.
+# (Old Unicode versions class U+180E as white space.)
+WORDS = re.compile(r"[\s\u180E]*+(?:[^\s\u180E]++(?:(?! )[\s\u180E]++)?+)++|[\s\u180E]++")
 
 
 class Unfaithful(ValueError):
-    """The tokens of a word do not spell the word."""
+    """The tokens of a text do not spell the text."""
 
 
 def cut_merge(a_ends: np.ndarray, b_ends: np.ndarray, work: int) -> np.ndarray:
@@ -54,7 +61,7 @@ def cut_merge(a_ends: np.ndarray, b_ends: np.ndarray, work: int) -> np.ndarray:
 
 
 class TokenPair:
-    """Two tokenizers with the words they have met, up to ``CACHED_WORDS`` each."""
+    """Two tokenizers with the ids of the words they have met, up to ``CACHED_WORDS``."""
 
     def __init__(self, a_file: str, b_file: str):
         self.tokenizers = ByteLevelTokenizer(a_file, plain_specials=True), PieceTokenizer(b_file)
@@ -62,20 +69,51 @@ class TokenPair:
         # Two bytes an id where that is enough.
         self.kind = np.dtype("<u2" if max(map(len, self.bytes)) <= 1 << 16 else "<u4")
         self.lengths = [np.array([len(b) for b in own], dtype=np.int64) for own in self.bytes]
-        self.ids = [Remembered(lambda word, side=side: self._packed(side, word), CACHED_WORDS) for side in (0, 1)]
-
-    def _packed(self, side: int, word: str) -> bytes:
-        ids = self.tokenizers[side].encode(word)
-        if b"".join(map(self.bytes[side].__getitem__, ids)) != word.encode():
-            raise Unfaithful(word)
-        return np.array(ids, dtype=self.kind).tobytes()
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+
+    def _ids(self, side: int, text: str) -> np.ndarray:
+        ids = self.tokenizers[side].encode(text)
+        if b"".join(map(self.bytes[side].__getitem__, ids)) != text.encode():
+            raise Unfaithful(text)
+        return np.array(ids, dtype=self.kind)
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one go, as a text that has them in a row."""
+        text, ends = "".join(words), np.cumsum([len(word.encode()) for word in words])
+        both = [self._ids(side, text) for side in (0, 1)]
+        for side, ids in enumerate(both):
+            packed = ids.tobytes()
+            cuts = ((np.searchsorted(self.ends(side, ids), ends) + 1) * self.kind.itemsize).tolist()
+            self.known[side].update(zip(words, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
+
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        new = set(words).difference(self.known[0])
+        if new:
+            if len(self.known[0]) + len(new) > CACHED_WORDS:
+                for known in self.known:
+                    known.clear()
+                new = set(words)
+            # Only a text's last word may end in white space, which would join that of a next one.
+            self._learn(sorted(new, key=words[-1].__eq__))
+        ids = [b"".join(map(known.__getitem__, words)) for known in self.known]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                for known in self.known:
+                    del known[word]
+        return ids
 
     def encode(self, text: str) -> list[np.ndarray]:
         """Ids of both tokenizers over a space and ``text``; none if either does not spell that."""
         if text:
+            text = " " + text
             try:
-                joined = (b"".join(map(own.__getitem__, t.words(" " + text))) for own, t in zip(self.ids, self.tokenizers))
-                return [np.frombuffer(ids, dtype=self.kind) for ids in joined]
+                if SPACE in text:
+                    return [self._ids(side, text) for side in (0, 1)]
+                if len(text) <= LONG_TEXT:
+                    parts = [self._encode_words(WORDS.findall(text))]
+                else:
+                    parts = map(self._encode_words, batched((found[0] for found in WORDS.finditer(text)), WORDS_AT_ONCE))
+                return [np.frombuffer(b"".join(ids), dtype=self.kind) for ids in zip(*parts)]
             except Unfaithful:
                 pass
         return [np.array([], dtype=self.kind)] * 2

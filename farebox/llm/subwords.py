@@ -1,8 +1,8 @@
-"""Subword tokenizers that encode a text word by word and remember the words.
+"""Subword tokenizers whose texts can be encoded word by word, and a memory for the words.
 
 A tokenizer never joins characters across certain boundaries, so the tokens of a
-text are those of its parts between them. Both classes find such boundaries,
-encode each part once and keep it in a bounded cache.
+text are those of its parts between them. Each part is encoded once and kept in a
+bounded cache.
 """
 
 from __future__ import annotations
@@ -84,12 +84,10 @@ class ByteLevelTokenizer:
 class PieceTokenizer:
     """A BPE tokenizer of the ``sentencepiece`` library, from its model file.
 
-    It puts a space before every text, so :meth:`words` takes texts with that space in front.
+    It puts a space before every text, so :meth:`encode` takes texts with that space in front.
     """
 
     def __init__(self, path: str):
-        import re
-
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         with open(path, "rb") as f:
@@ -100,15 +98,6 @@ class PieceTokenizer:
         if any(SPACE in piece.piece.lstrip(SPACE) for piece in model.pieces):
             raise ValueError(f"{path} has pieces that go on after a space")
         self.model = SentencePieceProcessor(model_file=path)
-        self.pattern = re.compile(" *[^ ]+| +")
-
-    def words(self, text: str) -> Iterable[str]:
-        """The parts of ``text`` that are encoded on their own; all of it if it holds the sign that stands for a space."""
-        if SPACE in text:
-            return [text]
-        if len(text) <= LONG_TEXT:
-            return self.pattern.findall(text)
-        return (found[0] for found in self.pattern.finditer(text))
 
     def encode(self, word: str) -> tuple[int, ...]:
         # An empty text gets no space in front, so a word of one space cannot come from one.

@@ -98,3 +98,26 @@ def test_merge_is_cut_into_even_pieces():
         assert np.diff(cuts.sum(axis=1)).max() <= 17
         for i, j in cuts[1:-1]:
             assert max(a[i - 1] if i else 0, b[j - 1] if j else 0) < min(a[i], b[j])
+
+
+def test_new_words_of_a_text_are_encoded_together(monkeypatch):
+    both, calls = alignment.TokenPair(tokenizer_path(A_FILE), tokenizer_path(B_FILE)), []
+    for tokenizer in both.tokenizers:
+        monkeypatch.setattr(tokenizer, "encode", lambda text, encode=tokenizer.encode: calls.append(text) or encode(text))
+    text = "It's  a made-up\n text,\twith  12 words\u3000 and   gaps \n " * 3
+    first = [ids.tolist() for ids in both.encode(text)]
+    assert len(calls) == 2
+    assert [ids.tolist() for ids in both.encode(text)] == first and len(calls) == 2
+    whole = both.tokenizers[0].tokenizer.encode(" " + text, add_special_tokens=False).ids, both.tokenizers[1].model.encode(text)
+    assert first == list(map(list, whole))
+
+
+def test_long_texts_and_forgotten_words_keep_their_tokens(monkeypatch):
+    both = alignment.TokenPair(tokenizer_path(A_FILE), tokenizer_path(B_FILE))
+    # Made-up texts: gaps, a word too long to remember, and the sign that pieces write for a space.
+    texts = ["one two  three\n\n four " * 5 + "x" * 150 + end for end in ("", " ", "\n  ", " \u2581 y")]
+    plain = [[ids.tolist() for ids in both.encode(text)] for text in texts]
+    for name, value in {"LONG_TEXT": 20, "WORDS_AT_ONCE": 3, "CACHED_WORDS": 4}.items():
+        monkeypatch.setattr(alignment, name, value)
+    assert [[ids.tolist() for ids in both.encode(text)] for text in texts] == plain
+    assert len(both.known[0]) <= 4
