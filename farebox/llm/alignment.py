@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,19 @@ from farebox.llm.subwords import LONG_TEXT, LONGEST_CACHED, SPACE, ByteLevelToke
 TASK_TEXTS_BITS = 33
 # Words that a worker remembers.
 CACHED_WORDS = 500_000
-# Words of a long text that are looked up together.
+# Words of a long text that are looked up together; short texts share a lookup.
 WORDS_AT_ONCE = 100_000
 # White space, then what follows it up to a space: no token of either kind reaches across such a cut.
 # (Old Unicode versions class U+180E as white space.)
 WORDS = re.compile(r"[\s\u180E]*+(?:[^\s\u180E]++(?:(?! )[\s\u180E]++)?+)++|[\s\u180E]++")
-
-
-class Unfaithful(ValueError):
-    """The tokens of a text do not spell the text."""
+# Byte-level tokenizers, and nearly all piece tokenizers, also cut between a Latin letter and an ASCII sign or digit.
+LETTER, SIGN = "A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F", r"!-@\[-`{-~"
+SHORT_WORDS = re.compile(
+    rf" [{LETTER}]++(?=[ {SIGN}])"
+    rf"|(?!\Z)[\s\u180E]*+(?:[^\s\u180E{LETTER}]++|[{LETTER}]++(?![{SIGN}])|(?! )[\s\u180E]++)*+[{LETTER}]*+"
+)
+# A word that such a cut can follow.
+LETTER_WORD = " a"
 
 
 def cut_merge(a_ends: np.ndarray, b_ends: np.ndarray, work: int) -> np.ndarray:
@@ -69,54 +73,107 @@ class TokenPair:
         # Two bytes an id where that is enough.
         self.kind = np.dtype("<u2" if max(map(len, self.bytes)) <= 1 << 16 else "<u4")
         self.lengths = [np.array([len(b) for b in own], dtype=np.int64) for own in self.bytes]
+        # A word that a tokenizer does not spell has no ids.
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
-
-    def _ids(self, side: int, text: str) -> np.ndarray:
-        ids = self.tokenizers[side].encode(text)
-        if b"".join(map(self.bytes[side].__getitem__, ids)) != text.encode():
-            raise Unfaithful(text)
-        return np.array(ids, dtype=self.kind)
+        short = self._ids(LETTER_WORD) and not self.tokenizers[1].joins(f"[{LETTER}][{SIGN}]")
+        self.words = SHORT_WORDS if short else WORDS
+
+    def _ids(self, text: str) -> list[np.ndarray] | None:
+        """Ids of both tokenizers over ``text``; None if either does not spell it."""
+        both = []
+        for tokenizer, own in zip(self.tokenizers, self.bytes):
+            ids = tokenizer.encode(text)
+            if b"".join(map(own.__getitem__, ids)) != text.encode():
+                return None
+            both.append(np.array(ids, dtype=self.kind))
+        return both
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one go, as a text that has them in a row."""
-        text, ends = "".join(words), np.cumsum([len(word.encode()) for word in words])
-        both = [self._ids(side, text) for side in (0, 1)]
-        for side, ids in enumerate(both):
-            packed = ids.tobytes()
-            cuts = ((np.searchsorted(self.ends(side, ids), ends) + 1) * self.kind.itemsize).tolist()
-            self.known[side].update(zip(words, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
-
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        new = set(words).difference(self.known[0])
-        if new:
-            if len(self.known[0]) + len(new) > CACHED_WORDS:
+        # Words without a space in front follow a letter, as they do in texts.
+        row = [part for word in words for part in ((word,) if word[0] == " " else (LETTER_WORD, word))]
+        both = self._ids("".join(row))
+        if both:
+            ends = np.cumsum([len(word.encode()) for word in row])
+            for side, ids in enumerate(both):
+                packed = ids.tobytes()
+                cuts = ((np.searchsorted(self.ends(side, ids), ends) + 1) * self.kind.itemsize).tolist()
+                self.known[side].update(zip(row, [packed[a:b] for a, b in zip([0, *cuts], cuts)]))
+        elif len(words) > 1:
+            self._learn(words[: len(words) // 2])
+            self._learn(words[len(words) // 2 :])
+        else:
+            for known in self.known:
+                known[words[0]] = b""
+
+    def _encode_words(self, words: Sequence[str]) -> list[pa.LargeBinaryArray]:
+        """Both tokenizers' ids of every word."""
+        coded = pa.array(words, pa.large_string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        needed = {LETTER_WORD, *distinct}
+        new = needed.difference(self.known[0])
+        if (surplus := len(self.known[0]) + len(new) - CACHED_WORDS) > 0:
+            # Forget the words that were learned first, a quarter at a time.
+            for word in list(islice((w for w in self.known[0] if w not in needed), surplus + CACHED_WORDS // 4)):
                 for known in self.known:
-                    known.clear()
-                new = set(words)
-            # Only a text's last word may end in white space, which would join that of a next one.
-            self._learn(sorted(new, key=words[-1].__eq__))
-        ids = [b"".join(map(known.__getitem__, words)) for known in self.known]
+                    del known[word]
+        # Only a text's last word may end in white space, which would join that of a next one.
+        gaps = [word for word in new if word[-1].isspace() or word[-1] == "\u180E"]
+        for group in (list(new.difference(gaps)) + gaps[:1], *([word] for word in gaps[1:])):
+            if group:
+                self._learn(group)
+        ids = [pa.array(map(known.__getitem__, distinct), pa.large_binary()).take(coded.indices) for known in self.known]
         for word in new:
             if len(word) > LONGEST_CACHED:
                 for known in self.known:
                     del known[word]
         return ids
 
+    def _encode_together(self, texts: list[str]) -> Iterator[list[np.ndarray]]:
+        words = [self.words.findall(" " + text) if text else [] for text in texts]
+        cuts = np.cumsum([0, *map(len, words)])
+        both = [self._unpacked(ids) for ids in self._encode_words(list(chain.from_iterable(words)))]
+        unspelled = np.flatnonzero(np.diff(both[0][1]) == 0)
+        without = set((np.searchsorted(cuts, unspelled, "right") - 1).tolist())
+        bounds = [ends[cuts].tolist() for _, ends in both]
+        for i in range(len(texts)):
+            yield [ids[:0] if i in without else ids[own[i] : own[i + 1]] for (ids, _), own in zip(both, bounds)]
+
+    def _unpacked(self, ids: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where those of each word start and end."""
+        _, ends, packed = ids.buffers()
+        ends = np.frombuffer(ends, dtype=np.int64)[: len(ids) + 1] // self.kind.itemsize
+        return np.frombuffer(packed or b"", dtype=self.kind, count=ends[-1]), ends
+
+    def _encode_alone(self, text: str) -> list[np.ndarray]:
+        """Ids over a long text, or one with the sign that pieces write for a space."""
+        if SPACE in text:
+            return self._ids(" " + text) or [np.array([], dtype=self.kind)] * 2
+        parts = []
+        for words in batched((found[0] for found in self.words.finditer(" " + text)), WORDS_AT_ONCE):
+            parts.append([self._unpacked(ids) for ids in self._encode_words(words)])
+            if (np.diff(parts[-1][0][1]) == 0).any():
+                return [np.array([], dtype=self.kind)] * 2
+        return [np.concatenate([ids for ids, _ in side]) for side in zip(*parts)]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[np.ndarray]]:
+        """Ids of both tokenizers over a space and each text; none if either does not spell that."""
+        together, size = [], 0
+        for text in texts:
+            alone = len(text) > LONG_TEXT or SPACE in text
+            if together and (alone or size + len(text) > LONG_TEXT):
+                yield from self._encode_together(together)
+                together, size = [], 0
+            if alone:
+                yield self._encode_alone(text)
+            else:
+                together.append(text)
+                size += len(text)
+        if together:
+            yield from self._encode_together(together)
+
     def encode(self, text: str) -> list[np.ndarray]:
-        """Ids of both tokenizers over a space and ``text``; none if either does not spell that."""
-        if text:
-            text = " " + text
-            try:
-                if SPACE in text:
-                    return [self._ids(side, text) for side in (0, 1)]
-                if len(text) <= LONG_TEXT:
-                    parts = [self._encode_words(WORDS.findall(text))]
-                else:
-                    parts = map(self._encode_words, batched((found[0] for found in WORDS.finditer(text)), WORDS_AT_ONCE))
-                return [np.frombuffer(b"".join(ids), dtype=self.kind) for ids in zip(*parts)]
-            except Unfaithful:
-                pass
-        return [np.array([], dtype=self.kind)] * 2
+        return next(self.encode_all([text]))
 
     def ends(self, side: int, ids: np.ndarray, start: int = 0) -> np.ndarray:
         return start + np.cumsum(self.lengths[side][ids])
@@ -146,8 +203,8 @@ def token_pieces(docs: DataFrame, a_file: str, b_file: str, work: int) -> DataFr
         names, kinds = zip(*[(c.split()[0], {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[c.split()[1]]) for c in PIECE.split(", ")])
         for batch in batches:
             rows, size = [], 0
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                a, b = both.encode(text.as_py().decode("utf-8", "replace"))
+            texts = (text.as_py().decode("utf-8", "replace") for text in batch.column(1))
+            for doc_id, (a, b) in zip(batch.column(0).to_pylist(), both.encode_all(texts)):
                 if len(a) + len(b) <= work:
                     rows.append((number, doc_id, 0, 1, a.tobytes(), b.tobytes(), 0, 0))
                 else:
@@ -189,19 +246,20 @@ class GroupText:
 
     def __init__(self, sizes: list[int]):
         self.b_from = 2 * sizes[0]
-        self.parts = [b"%d%s" % (i, end) for size, ends in zip(sizes, (b",|", b",;")) for i in range(size) for end in (ends[:1], ends[1:])]
+        self.parts = pa.array([b"%d%s" % (i, end) for size, ends in zip(sizes, (b",|", b",;")) for i in range(size) for end in (ends[:1], ends[1:])])
 
     def write(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> bytes:
         """The text of groups that end at these places, each with ``;`` after it."""
-        out = np.empty(len(a) + len(b), dtype=np.int64)
-        a_place, b_place = np.arange(len(a)), np.arange(len(b))
-        b_before = np.concatenate(([0], b_last + 1))
-        a_group, b_group = np.searchsorted(a_last, a_place), np.searchsorted(b_last, b_place)
         codes = a.astype(np.int64) * 2, b.astype(np.int64) * 2 + self.b_from
         codes[0][a_last] += 1
         codes[1][b_last] += 1
-        out[a_place + b_before[a_group]], out[b_place + a_last[b_group] + 1] = codes
-        return b"".join(map(self.parts.__getitem__, out.tolist()))
+        # The tokens of a group stand together, those of A first.
+        sizes = np.column_stack((np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1))).ravel()
+        of_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
+        out = np.empty(len(of_b), dtype=np.int64)
+        out[~of_b], out[of_b] = codes
+        # The values of an Arrow array lie next to each other.
+        return self.parts.take(pa.array(out)).buffers()[2].to_pybytes()
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], both: TokenPair) -> Iterator[tuple[list[dict], list[Piece]]]:

@@ -8,6 +8,7 @@ bounded cache.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterable
 
 # How byte-level tokenizers cut a text before they merge: contractions, then runs
@@ -99,6 +100,11 @@ class PieceTokenizer:
             raise ValueError(f"{path} has pieces that go on after a space")
         self.model = SentencePieceProcessor(model_file=path)
 
+    def joins(self, signs: str) -> bool:
+        """Whether a piece that texts can give holds a match of the pattern ``signs``."""
+        special = self.model.is_control, self.model.is_unknown, self.model.is_byte
+        return any(re.search(signs, self.model.id_to_piece(i)) and not any(of(i) for of in special) for i in range(self.model.get_piece_size()))
+
     def encode(self, word: str) -> tuple[int, ...]:
         # An empty text gets no space in front, so a word of one space cannot come from one.
         return tuple(self.model.encode(word[1:], num_threads=1)) if word != " " else (self.model.piece_to_id(SPACE),)

@@ -121,3 +121,36 @@ def test_long_texts_and_forgotten_words_keep_their_tokens(monkeypatch):
         monkeypatch.setattr(alignment, name, value)
     assert [[ids.tolist() for ids in both.encode(text)] for text in texts] == plain
     assert len(both.known[0]) <= 4
+
+
+def test_words_of_several_texts_are_encoded_once_without_their_signs(monkeypatch):
+    both, lengths = alignment.TokenPair(tokenizer_path(A_FILE), tokenizer_path(B_FILE)), []
+    for tokenizer in both.tokenizers:
+        monkeypatch.setattr(tokenizer, "encode", lambda text, encode=tokenizer.encode: lengths.append(len(text)) or encode(text))
+    # Made-up texts with the same few words before many signs.
+    texts = [f"tokens{a} aligned{b} tokens{b}{a}" for a in ".,;:!?" for b in ".,;:!?"]
+    got = [[ids.tolist() for ids in pair] for pair in both.encode_all(texts)]
+    assert len(lengths) == 2 and max(lengths) < 300
+    a_model, b_model = both.tokenizers[0].tokenizer, both.tokenizers[1].model
+    assert got == [[a_model.encode(" " + t, add_special_tokens=False).ids, b_model.encode(t)] for t in texts]
+
+
+@pytest.mark.parametrize("extra", ["s,", "zzz"])
+def test_pieces_across_signs_and_unspelled_texts(tmp_path, extra):
+    from sentencepiece import sentencepiece_model_pb2 as pb
+
+    with open(tokenizer_path(B_FILE), "rb") as f:
+        model = pb.ModelProto.FromString(f.read())
+    # A made-up model without bytes for rare signs, and with one more piece.
+    model.trainer_spec.byte_fallback = False
+    for i, piece in enumerate(model.pieces):
+        if piece.type == piece.BYTE:
+            piece.piece, piece.type = chr(0xE000 + i), piece.UNUSED
+    model.pieces.add(piece=extra, score=0, type=pb.ModelProto.SentencePiece.USER_DEFINED)
+    file = tmp_path / "pieces.model"
+    file.write_bytes(model.SerializeToString())
+    both = alignment.TokenPair(tokenizer_path(A_FILE), str(file))
+    texts = ["words, zzz words", "a rare \U0001F9FF, sign", "", "words, again"]
+    got = [ids.tolist() for _, ids in both.encode_all(texts)]
+    assert got == [both.tokenizers[1].model.encode(texts[0]), [], [], both.tokenizers[1].model.encode(texts[3])]
+    assert len(model.pieces) - 1 in got[0]
